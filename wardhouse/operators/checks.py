@@ -74,3 +74,24 @@ def ensure_unique(df: DataFrame, keys: Sequence[str], table_name: str, loaded: D
         clash = keys_already_loaded(df, loaded, keys).select(*keys).limit(5).collect()
         if clash:
             raise DataQualityError(f"{table_name}: key values already loaded {[tuple(r) for r in clash]}")
+
+
+def ensure_batch(df: DataFrame, required: Sequence[str], keys: Sequence[str], table_name: str,
+                 loaded: DataFrame | None = None) -> None:
+    """Required-column and key checks of a batch in one pass, plus a semi join against
+    already loaded rows when there are any. Raises DataQualityError."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct(F.struct(*keys)).alias("_keys"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in required],
+    ).first()
+    bad = {c: row[c] for c in required if row[c]}
+    if bad:
+        raise DataQualityError(f"{table_name}: NULL in required columns {bad}")
+    if row["_rows"] != row["_keys"]:
+        dup = repeated_keys(df, keys).limit(5).collect()
+        raise DataQualityError(f"{table_name}: repeated key values {[tuple(r) for r in dup]}")
+    if loaded is not None:
+        clash = keys_already_loaded(df, loaded, keys).select(*keys).limit(5).collect()
+        if clash:
+            raise DataQualityError(f"{table_name}: key values already loaded {[tuple(r) for r in clash]}")

@@ -97,9 +97,12 @@ def procedure_fact_rows(candidates: DataFrame, dim_patient: DataFrame, start, en
     return derived.select(*schemas.names(schemas.FACT_PROCEDURE), "patient_id", "key_clash")
 
 
+def procedure_reject_reason() -> F.Column:
+    return F.when(F.col("key_clash"), F.lit(KEY_CLASH)).when(F.col("dim_patient_key").isNull(), F.lit(NO_PATIENT))
+
+
 def split_procedures(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    reason = F.when(F.col("key_clash"), F.lit(KEY_CLASH)).when(F.col("dim_patient_key").isNull(), F.lit(NO_PATIENT))
-    flagged = rows.withColumn("reason", reason)
+    flagged = rows.withColumn("reason", procedure_reject_reason())
     facts = flagged.where(F.col("reason").isNull()).select(*schemas.names(schemas.FACT_PROCEDURE))
     return facts, flagged.where(F.col("reason").isNotNull())
 
