@@ -37,11 +37,12 @@ def day_of(c) -> Column:
 def on_day(c, day) -> Column:
     """True when the timestamp falls on the given date, written as a half-open range so
     the Parquet scan can push it down."""
-    d = as_date(day)
-    lo = dt.datetime.combine(d, dt.time())
-    hi = lo + dt.timedelta(days=1)
-    col = _col(c)
-    return (col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz"))
+    return in_days(c, day, day)
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def in_days(c, start, end) -> Column:
@@ -49,7 +50,7 @@ def in_days(c, start, end) -> Column:
     lo = dt.datetime.combine(as_date(start), dt.time())
     hi = dt.datetime.combine(as_date(end), dt.time()) + dt.timedelta(days=1)
     col = _col(c)
-    return (col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz"))
+    return (col >= ntz_literal(lo)) & (col < ntz_literal(hi))
 
 
 def elapsed_micros(start, stop) -> Column:

@@ -13,6 +13,7 @@ from wardhouse.operators import scd2
 from wardhouse.operators.pit import active, valid_on
 from wardhouse.plans import dims
 from wardhouse.sources.tables import read_table
+from wardhouse.jobs import sqltext
 
 
 def patient_history(spark: SparkSession, folder: str, end=RUN_END, append_only: bool = False) -> DataFrame:
@@ -166,3 +167,8 @@ def integrity_problems(dim: DataFrame, natural_key: str = "patient_id") -> DataF
 def scd2_integrity_check(spark: SparkSession, folder: str, end=RUN_END) -> DataFrame:
     """Broken-history report over the insert-only patient dimension."""
     return integrity_problems(patient_history(spark, folder, end, append_only=True))
+
+
+# Reference SQL (DuckDB) for the default parameters.
+DIM_PATIENT_SQL = sqltext.dim_patient("2022-01-12")
+DIM_PAYER_SQL = sqltext.dim_payer("2022-01-12")

@@ -12,6 +12,7 @@ from wardhouse.operators.pit import lookup_as_of
 from wardhouse.plans import facts, gold, mart
 from wardhouse.plans.silver import silver_encounters, silver_procedures
 from wardhouse.sources.tables import Sources, read_table
+from wardhouse.jobs import sqltext
 
 
 def gold_between(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> gold.Gold:
@@ -86,3 +87,10 @@ def admission_patient_version(spark: SparkSession, folder: str, start=RUN_START,
     hist = dims.history_between(read_table(spark, folder, "patients"), dims.PATIENT, RUN_START, end)
     looked = lookup_as_of(admitted, hist, "patient_id", "patient_id", "dim_patient_key", "admit_date")
     return looked.select("encounter_id", "admit_date", "patient_id", "dim_patient_key")
+
+
+# Reference SQL (DuckDB) for the default run date.
+FACT_ENCOUNTER_SQL = sqltext.fact_encounter_rows("2022-01-05", "2022-01-05")
+FACT_PROCEDURE_SQL = sqltext.fact_procedure_rows("2022-01-05", "2022-01-05")
+DAILY_ENCOUNTER_SQL = sqltext.daily_encounter("2022-01-05", "2022-01-05")
+DAILY_ENCOUNTER_FAN_OUT_SQL = sqltext.daily_encounter("2022-01-05", "2022-01-05", fan_out=True)

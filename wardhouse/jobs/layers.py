@@ -15,6 +15,7 @@ from wardhouse.plans import loads
 from wardhouse.session import scratch_root
 from wardhouse.sources.tables import Sources
 from wardhouse.sources.warehouse import Warehouse
+from wardhouse.jobs import sqltext
 
 
 def landed(spark: SparkSession, folder: str, day=RUN_DATE, with_silver: bool = False) -> Warehouse:
@@ -75,3 +76,8 @@ def silver_encounters(spark: SparkSession, folder: str, day=RUN_DATE) -> DataFra
 def silver_procedures(spark: SparkSession, folder: str, day=RUN_DATE) -> DataFrame:
     """Cleaned and renamed procedure increment of `day`."""
     return _silver(spark, folder, day, "procedures", schemas.SILVER_PROCEDURES)
+
+
+# Reference SQL (DuckDB) for the cleaned patient snapshot of the default run date.
+SILVER_PATIENTS_SQL = ("SELECT * EXCLUDE (load_date) FROM (" + sqltext.silver_patients_select()
+                       + ") WHERE load_date = DATE '2022-01-05'")

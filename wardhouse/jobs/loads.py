@@ -13,6 +13,7 @@ from wardhouse.plans import loads
 from wardhouse.session import scratch_root
 from wardhouse.sources.tables import Sources
 from wardhouse.sources.warehouse import Warehouse
+from wardhouse.jobs import sqltext
 
 MART_COLUMNS = schemas.names(schemas.DAILY_ENCOUNTER)
 
@@ -55,3 +56,46 @@ def resume_backfill(spark: SparkSession, folder: str, start=RUN_START, end=RUN_E
     except loads.LoadInterrupted:
         pass
     return loads.backfill_range(wh, src, s, end).select(*MART_COLUMNS)
+
+
+def fact_encounter_upsert(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END, cutoff=None,
+                          batches: int = 3) -> DataFrame:
+    """Apply the encounter feed (rows loaded up to `cutoff`, all by default) as upserts
+    in `batches` batches in arbitrary order, then replay the first batch; returns the
+    merged encounter fact, one current row per finished encounter."""
+    from pyspark.sql import functions as F
+    from wardhouse.plans import gold
+    from wardhouse.sources.warehouse import SnapshotTable
+    wh = new_warehouse(spark, "upsert")
+    src = Sources.read(spark, folder)
+    feed = src.encounters
+    if cutoff is not None:
+        feed = feed.where(F.col("loaded_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))
+    dim_patient, dim_payer = gold.build_dimensions(src, RUN_START, end)
+    dim_patient, dim_payer = dim_patient.persist(), dim_payer.persist()
+    latest = SnapshotTable(spark, f"{wh.root}/state/encounter_latest", schemas.ENCOUNTERS)
+    bucket = F.pmod(F.xxhash64("id", "loaded_at"), F.lit(batches))
+    order = list(range(batches - 1, -1, -1)) + [batches - 1]
+    for b in order:
+        loads.upsert_encounter_facts(wh, latest, feed.where(bucket == b), dim_patient, dim_payer, start, end)
+    return wh.fact_encounter.read(None).where(
+        F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end)))).select(*schemas.names(schemas.FACT_ENCOUNTER))
+
+
+def restate_late_days(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
+    """Build the warehouse from the rows that had arrived by the last run of the window,
+    then restate the dates that missed late rows; returns the restated mart rows."""
+    from pyspark.sql import functions as F
+    from wardhouse.functions.temporal import run_time
+    wh = new_warehouse(spark, "restate")
+    full = Sources.read(spark, folder)
+    cut = F.lit(run_time(end).isoformat(sep=" ")).cast("timestamp_ntz")
+    arrived = Sources(full.patients, full.payers, full.encounters.where(F.col("loaded_at") <= cut),
+                      full.procedures.where(F.col("loaded_at") <= cut))
+    loads.backfill_range(wh, arrived, start, end)
+    return loads.restate_late_days(wh, full, start, end).select(*MART_COLUMNS)
+
+
+# Reference SQL (DuckDB): the mart of the default run date, and of the whole window.
+LOAD_DAY_SQL = sqltext.daily_encounter("2022-01-05", "2022-01-05")
+BACKFILL_RANGE_SQL = sqltext.daily_encounter("2022-01-01", "2022-01-12")

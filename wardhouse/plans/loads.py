@@ -243,3 +243,86 @@ __all__ = [
     "DataQualityError", "LoadInterrupted", "LoadRefused", "backfill_range", "completed_dates", "gap_free",
     "interrupted_dates", "load_day", "STEPS",
 ]
+
+
+# --- late data: upserts and restatements ------------------------------------------------
+
+def run_time(date_col: F.Column) -> F.Column:
+    """When the daily run of a date happens: the next day at 01:00."""
+    return F.date_add(date_col, 1).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+
+
+def upsert_encounter_facts(wh: Warehouse, latest_table, batch: DataFrame, dim_patient: DataFrame,
+                           dim_payer: DataFrame, start, end) -> list[dt.date]:
+    """Merge a batch of encounter versions into the encounter fact, by encounter id.
+
+    `latest_table` (a SnapshotTable of raw encounter rows) keeps the newest version seen
+    per id. Ids whose newest version changed are re-derived: their old fact rows are
+    removed from the dates they were on and their new rows written to the dates they now
+    stop on, rewriting only those date partitions. Versions older than the stored one,
+    and replays of rows already applied, change nothing. Returns the rewritten dates.
+    """
+    from wardhouse.operators.latest import latest_versions
+    from wardhouse.functions.temporal import day_of
+    current = latest_table.read()
+    incoming = latest_versions(batch, "id", "loaded_at")
+    known = current.select("id", F.col("loaded_at").alias("_known_at"), day_of("STOP").alias("_old_date"))
+    newer = incoming.join(known, "id", "left").where(
+        F.col("_known_at").isNull() | (F.col("loaded_at") > F.col("_known_at"))).persist()
+    changed = newer.select(*[c for c in incoming.columns]).persist()
+    s, e = as_date(start), as_date(end)
+    new_rows = facts.encounter_fact_rows(
+        facts.silver_encounters(changed).withColumn("date", F.to_date("stop_time")).where(
+            F.col("date").between(F.lit(s), F.lit(e))),
+        dim_patient, dim_payer, s, e)
+    new_facts = facts.split_encounters(new_rows)[0].persist()
+    old_days = {r["_old_date"] for r in newer.select("_old_date").distinct().collect() if r["_old_date"]}
+    new_days = {r["date"] for r in new_facts.select("date").distinct().collect()}
+    days = sorted(d for d in old_days | new_days if s <= d <= e)
+    if days:
+        changed_ids = facts.silver_encounters(changed).select("encounter_id")
+        kept = wh.fact_encounter.read(days).join(changed_ids, "encounter_id", "left_anti")
+        wh.fact_encounter.write(kept.unionByName(new_facts.select(*kept.columns)), days)
+    if newer.limit(1).count():
+        merged = current.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+        latest_table.write(merged, (latest_table.current_version() or 0) + 1)
+    for df in (newer, changed, new_facts):
+        df.unpersist()
+    return days
+
+
+def stale_dates(src: Sources, start, end) -> DataFrame:
+    """Dates of [start, end] whose mart missed rows: an encounter whose latest version
+    stops on the date had some version loaded after the date's run, or a procedure
+    stopping on the date was loaded after it."""
+    from wardhouse.operators.latest import latest_versions
+    from wardhouse.functions.temporal import day_of, in_days
+    s, e = as_date(start), as_date(end)
+    enc = src.encounters
+    last_seen = enc.groupBy("id").agg(F.max("loaded_at").alias("_last_loaded"))
+    latest = latest_versions(enc.join(enc.where(in_days("STOP", s, e)).select("id").distinct(), "id", "left_semi"),
+                             "id", "loaded_at")
+    enc_late = latest.join(last_seen, "id").select(day_of("STOP").alias("date"), "_last_loaded").where(
+        F.col("date").between(F.lit(s), F.lit(e)) & (F.col("_last_loaded") > run_time(F.col("date"))))
+    proc_late = src.procedures.where(in_days("STOP", s, e)).select(day_of("STOP").alias("date"), "loaded_at").where(
+        F.col("loaded_at") > run_time(F.col("date")))
+    return enc_late.select("date").unionByName(proc_late.select("date")).distinct()
+
+
+def restate_late_days(wh: Warehouse, src: Sources, start, end) -> DataFrame:
+    """Recompute the facts and mart of the stale dates on all rows now known, replacing
+    their partitions; other dates are left untouched. Returns the new mart rows."""
+    done = set(completed_dates(wh))
+    days = sorted(r["date"] for r in stale_dates(src, start, end).collect() if r["date"] in done)
+    if not days:
+        return wh.daily_encounter.read([])
+    patient = wh.dim_patient.read([max(wh.dim_patient.committed_dates())])
+    payer = wh.dim_payer.read([max(wh.dim_payer.committed_dates())])
+    patient = patient.drop("as_of").persist()
+    payer = payer.drop("as_of").persist()
+    for d in days:
+        load_facts(wh, src, patient, payer, [d], replace=True)
+    load_mart(wh, days, replace=True)
+    patient.unpersist()
+    payer.unpersist()
+    return wh.daily_encounter.read(days)

@@ -100,6 +100,40 @@ class DatedTable:
         return last, self.read([last])
 
 
+class SnapshotTable:
+    """A whole table rewritten copy-on-write as numbered versions (for example one per
+    streaming micro-batch). A version is visible once its commit marker exists; the
+    greatest committed version is current, and replaying a version replaces it."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _versions(self) -> dict[int, str]:
+        latest: dict[int, str] = {}
+        for name in fs.list_names(self.spark, f"{self.root}/{COMMITS}"):
+            v, _, wid = name.partition("_")
+            if wid > latest.get(int(v), ""):
+                latest[int(v)] = wid
+        return latest
+
+    def write(self, df: DataFrame, version: int) -> None:
+        wid = new_write_id()
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(
+            f"{self.root}/v={version:012d}/{WRITE_ID}={wid}")
+        fs.touch(self.spark, f"{self.root}/{COMMITS}/{version:012d}_{wid}")
+
+    def current_version(self) -> int | None:
+        v = self._versions()
+        return max(v) if v else None
+
+    def read(self) -> DataFrame:
+        v = self._versions()
+        if not v:
+            return self.spark.createDataFrame([], self.schema)
+        top = max(v)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={top:012d}/{WRITE_ID}={v[top]}")
+
+
 def _with_date(schema: T.StructType, date_col: str) -> T.StructType:
     if date_col in schema.names:
         return schema
