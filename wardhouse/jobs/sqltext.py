@@ -159,3 +159,193 @@ SELECT e.date, e.dim_patient_key, e.dim_payer_key, count(DISTINCT e.encounter_id
   CAST(sum(e.patient_pay_amount) AS DECIMAL(18,2)) AS total_patient_pay_amount
 FROM fe e LEFT JOIN pc ON pc.encounter_id = e.encounter_id AND pc.date = e.date
 GROUP BY ALL"""
+
+
+def _dates_sql(start: str, end: str, name: str = "date") -> str:
+    return f"SELECT CAST(d AS DATE) AS {name} FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"
+
+
+def bronze_snapshot(table: str, day: str) -> str:
+    return f"SELECT * FROM {table} WHERE extract_date = DATE '{day}'"
+
+
+def bronze_increment(table: str, day: str) -> str:
+    return f"SELECT * FROM {table} WHERE CAST(START AS DATE) = DATE '{day}' OR CAST(STOP AS DATE) = DATE '{day}'"
+
+
+def encounter_latest_versions() -> str:
+    return latest_encounters()
+
+
+def late_arrivals(start: str, end: str) -> str:
+    return f"""SELECT DISTINCT id, loaded_at, CAST(STOP AS DATE) AS stop_date,
+  CAST(trunc(epoch(loaded_at - (CAST(STOP AS DATE) + INTERVAL 1 DAY + INTERVAL 1 HOUR)) / 3600) AS BIGINT) AS hours_late
+FROM encounters
+WHERE CAST(STOP AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'
+  AND loaded_at > CAST(STOP AS DATE) + INTERVAL 1 DAY + INTERVAL 1 HOUR"""
+
+
+def open_encounters(end: str) -> str:
+    cut = f"(DATE '{end}' + INTERVAL 1 DAY)"
+    return f"""SELECT id, PATIENT, START, ENCOUNTERCLASS, CAST(trunc(epoch({cut} - START) / 86400) AS INTEGER) AS open_days
+FROM ({latest_encounters()}) WHERE STOP IS NULL AND START < {cut}"""
+
+
+def procedure_code_daily(start: str, end: str) -> str:
+    return f"""SELECT CAST(STOP AS DATE) AS date, CODE AS code, count(*) AS procedures, count(DISTINCT ENCOUNTER) AS encounters,
+  CAST(sum(BASE_COST) AS DECIMAL(18,2)) AS total_cost
+FROM (SELECT DISTINCT * FROM procedures) WHERE CAST(STOP AS DATE) BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY ALL"""
+
+
+def snapshot_key_conflicts() -> str:
+    parts = []
+    for t in ("patients", "payers"):
+        parts.append(f"""SELECT '{t}' AS table_name, extract_date, id, count(*) AS total_rows,
+  count(DISTINCT t) AS distinct_rows FROM (SELECT extract_date, id, {t} AS t FROM {t} AS {t})
+GROUP BY extract_date, id HAVING count(*) >= 2""")
+    return " UNION ALL ".join(parts)
+
+
+def snapshot_missing_keys(start: str, end: str) -> str:
+    parts = []
+    for t in ("patients", "payers"):
+        parts.append(f"""SELECT '{t}' AS table_name, coalesce(a.d, b.d) AS extract_date, coalesce(a.id, b.id) AS id,
+  CASE WHEN a.id IS NULL THEN 'dropped' ELSE 'added' END AS change
+FROM (SELECT DISTINCT extract_date AS d, id FROM {t}) a
+FULL OUTER JOIN (SELECT DISTINCT CAST(extract_date + INTERVAL 1 DAY AS DATE) AS d, id FROM {t}) b
+  ON a.d = b.d AND a.id = b.id
+WHERE (a.id IS NULL OR b.id IS NULL) AND coalesce(a.d, b.d) BETWEEN DATE '{start}' + INTERVAL 1 DAY AND DATE '{end}'""")
+    return " UNION ALL ".join(parts)
+
+
+def free_text_values(first_only: bool = False) -> str:
+    fn = clean_first if first_only else clean
+    return f"""SELECT v AS source_value, {fn('v')} AS cleaned_value FROM (
+  SELECT DESCRIPTION AS v FROM encounters UNION SELECT REASONDESCRIPTION FROM encounters
+  UNION SELECT DESCRIPTION FROM procedures UNION SELECT REASONDESCRIPTION FROM procedures) WHERE v IS NOT NULL"""
+
+
+def check_unique_key(start: str, end: str) -> str:
+    enc = silver_encounters_select("SELECT * FROM encounters")
+    proc = silver_procedures_select("SELECT * FROM procedures")
+    return f"""SELECT 'fact_encounter' AS table_name, encounter_id, CAST(NULL AS VARCHAR) AS code, count(*) AS occurrences,
+  min(CAST(stop_time AS DATE)) AS first_date, max(CAST(stop_time AS DATE)) AS last_date
+FROM (SELECT DISTINCT * FROM ({enc}) WHERE CAST(stop_time AS DATE) BETWEEN DATE '{start}' AND DATE '{end}')
+GROUP BY encounter_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'fact_procedure', encounter_id, code, count(*), min(CAST(stop_time AS DATE)), max(CAST(stop_time AS DATE))
+FROM (SELECT DISTINCT * FROM ({proc}) WHERE CAST(stop_time AS DATE) BETWEEN DATE '{start}' AND DATE '{end}')
+GROUP BY encounter_id, code HAVING count(*) >= 2"""
+
+
+def orphan_procedures() -> str:
+    proc = silver_procedures_select("SELECT DISTINCT * FROM procedures")
+    enc = silver_encounters_select("SELECT * FROM encounters")
+    return f"""WITH p AS ({proc}),
+e AS (SELECT encounter_id, patient_id FROM ({enc}) QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY loaded_at DESC) = 1)
+SELECT p.encounter_id, p.code, p.start_time, p.stop_time, p.patient_id,
+  CASE WHEN e.encounter_id IS NULL THEN 'no_encounter' ELSE 'other_patient' END AS reason
+FROM p LEFT JOIN e ON e.encounter_id = p.encounter_id
+WHERE e.encounter_id IS NULL OR e.patient_id IS DISTINCT FROM p.patient_id"""
+
+
+def daily_census(start: str, end: str) -> str:
+    enc = silver_encounters_select(latest_encounters())
+    return f"""WITH e AS ({enc}), d AS ({_dates_sql(start, end)})
+SELECT d.date, count(e.encounter_id) AS in_progress,
+  count(DISTINCT CASE WHEN trim(e.encounter_class) = 'INPATIENT' THEN e.patient_id END) AS inpatients
+FROM d LEFT JOIN e ON e.start_time < d.date + INTERVAL 1 DAY
+  AND (e.stop_time IS NULL OR e.stop_time >= d.date + INTERVAL 1 DAY)
+GROUP BY d.date"""
+
+
+def readmissions(days: int = 30) -> str:
+    enc = silver_encounters_select(latest_encounters())
+    return f"""WITH s AS (SELECT * FROM ({enc}) WHERE trim(encounter_class) = 'INPATIENT' AND stop_time IS NOT NULL
+  AND stop_time >= start_time),
+pairs AS (SELECT e.encounter_id, e.patient_id, p.encounter_id AS prev_id, p.stop_time AS prev_stop, e.start_time
+  FROM s e JOIN s p ON p.patient_id = e.patient_id AND p.encounter_id <> e.encounter_id AND p.stop_time <= e.start_time
+  QUALIFY row_number() OVER (PARTITION BY e.encounter_id ORDER BY p.stop_time DESC, p.encounter_id DESC) = 1)
+SELECT encounter_id, patient_id, prev_id AS previous_encounter_id,
+  CAST(trunc(epoch(start_time - prev_stop) / 3600) AS BIGINT) AS hours_since_discharge
+FROM pairs WHERE start_time - prev_stop <= INTERVAL {days} DAY"""
+
+
+def care_episodes(gap_hours: int = 24) -> str:
+    enc = silver_encounters_select(latest_encounters())
+    return f"""WITH s AS (SELECT encounter_id, patient_id, start_time, stop_time FROM ({enc})
+  WHERE stop_time IS NOT NULL AND stop_time >= start_time),
+f AS (SELECT *, max(stop_time) OVER (PARTITION BY patient_id ORDER BY start_time, encounter_id
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM s),
+g AS (SELECT *, sum(CASE WHEN prev_max IS NULL OR start_time > prev_max + INTERVAL {gap_hours} HOUR THEN 1 ELSE 0 END)
+  OVER (PARTITION BY patient_id ORDER BY start_time, encounter_id ROWS UNBOUNDED PRECEDING) AS ep FROM f)
+SELECT patient_id, min(start_time) AS episode_start, max(stop_time) AS episode_end, count(*) AS encounters,
+  arg_min(encounter_id, (start_time, encounter_id)) AS first_encounter_id
+FROM g GROUP BY patient_id, ep"""
+
+
+def gold_rollups(start: str, end: str, which: str) -> str:
+    fe, fp = fact_encounter_rows(start, end), fact_procedure_rows(start, end)
+    de = daily_encounter(start, end)
+    dp, dy = dim_patient(end), dim_payer(end)
+    if which == "count_on_day":
+        return f"""WITH fe AS ({fe}), fp AS ({fp}), de AS ({de}), d AS ({_dates_sql(start, end)}),
+t AS (SELECT 'fact_encounter' AS table_name, date FROM fe UNION ALL SELECT 'fact_procedure', date FROM fp
+  UNION ALL SELECT 'daily_encounter', date FROM de),
+n AS (SELECT * FROM (VALUES ('fact_encounter'), ('fact_procedure'), ('daily_encounter')) v(table_name))
+SELECT n.table_name, d.date, (SELECT count(*) FROM t WHERE t.table_name = n.table_name AND t.date = d.date) AS row_count
+FROM n, d"""
+    if which == "encounter_class_daily":
+        return f"""WITH fe AS ({fe}) SELECT date, encounter_class, count(*) AS encounters,
+  CAST(sum(length_of_stay_num) AS BIGINT) AS total_stay_days, max(length_of_stay_num) AS max_stay_days,
+  CAST(sum(claim_amount) AS DECIMAL(18,2)) AS claim_amount FROM fe GROUP BY ALL"""
+    if which == "payer_daily_totals":
+        return f"""WITH de AS ({de}), dy AS ({dy})
+SELECT de.date, dy.payer_id, CAST(sum(total_encounter_num) AS BIGINT) AS encounters,
+  CAST(sum(total_claim_amount) AS DECIMAL(18,2)) AS claim_amount,
+  CAST(sum(total_coverage_amount) AS DECIMAL(18,2)) AS coverage_amount,
+  CAST(sum(total_patient_pay_amount) AS DECIMAL(18,2)) AS patient_pay_amount,
+  CAST(CASE WHEN sum(total_claim_amount) = 0 THEN NULL
+    ELSE round(sum(total_coverage_amount) / sum(total_claim_amount), 4) END AS DECIMAL(9,4)) AS coverage_ratio
+FROM de JOIN dy ON dy.dim_payer_key = de.dim_payer_key GROUP BY ALL"""
+    if which == "patient_window_totals":
+        return f"""WITH fe AS ({fe}), fp AS ({fp}), dp AS ({dp}),
+e AS (SELECT dp.patient_id, count(*) AS encounters, CAST(sum(claim_amount) AS DECIMAL(18,2)) AS claim_amount,
+  CAST(sum(patient_pay_amount) AS DECIMAL(18,2)) AS patient_pay_amount, min(date) AS first_date, max(date) AS last_date
+  FROM fe JOIN dp USING (dim_patient_key) GROUP BY ALL),
+p AS (SELECT dp.patient_id, count(*) AS procedures FROM fp JOIN dp USING (dim_patient_key) GROUP BY ALL)
+SELECT e.patient_id, e.encounters, coalesce(p.procedures, 0) AS procedures, e.claim_amount, e.patient_pay_amount,
+  e.first_date, e.last_date FROM e LEFT JOIN p USING (patient_id)"""
+    if which == "top_patients_by_patient_pay":
+        return f"""WITH fe AS ({fe}), dp AS ({dp}),
+s AS (SELECT dp.patient_id, CAST(sum(patient_pay_amount) AS DECIMAL(18,2)) AS patient_pay_amount
+  FROM fe JOIN dp USING (dim_patient_key) GROUP BY ALL HAVING sum(patient_pay_amount) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY patient_pay_amount DESC, patient_id) AS INTEGER) AS rank, patient_id,
+  patient_pay_amount FROM s QUALIFY rank <= 10"""
+    if which == "mart_reconciliation":
+        return f"""WITH fe AS ({fe}), fp AS ({fp}), de AS ({de}), d AS ({_dates_sql(start, end)}),
+r AS (SELECT d.date,
+  (SELECT count(*) FROM fe WHERE fe.date = d.date) AS fact_encounters,
+  (SELECT coalesce(sum(total_encounter_num), 0) FROM de WHERE de.date = d.date) AS mart_encounters,
+  (SELECT CAST(coalesce(sum(claim_amount), 0) AS DECIMAL(18,2)) FROM fe WHERE fe.date = d.date) AS fact_claim,
+  (SELECT CAST(coalesce(sum(total_claim_amount), 0) AS DECIMAL(18,2)) FROM de WHERE de.date = d.date) AS mart_claim,
+  (SELECT count(*) FROM fp WHERE fp.date = d.date AND fp.encounter_id IN (SELECT encounter_id FROM fe WHERE fe.date = d.date))
+    AS fact_procedures,
+  (SELECT coalesce(sum(total_procedure_num), 0) FROM de WHERE de.date = d.date) AS mart_procedures
+FROM d)
+SELECT *, fact_encounters = mart_encounters AND fact_claim = mart_claim AND fact_procedures = mart_procedures AS matches
+FROM r"""
+    raise ValueError(which)
+
+
+def dim_views(end: str, which: str, as_of: str = "") -> str:
+    dp = dim_patient(end)
+    if which == "current_patients":
+        return f"SELECT * FROM ({dp}) WHERE is_active"
+    if which == "patients_as_of":
+        return f"SELECT * FROM ({dp}) p WHERE {valid('p', f'DATE {chr(39)}{as_of}{chr(39)}')}"
+    if which == "patient_version_counts":
+        return f"""SELECT patient_id, count(*) AS versions, min(start_date) AS first_start_date,
+  max(start_date) AS last_start_date, max(CASE WHEN is_active THEN dim_patient_key END) AS current_key
+FROM ({dp}) GROUP BY patient_id"""
+    raise ValueError(which)
