@@ -11,7 +11,6 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,23 +51,38 @@ def claim_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("label", F.col("TOTAL_CLAIM_COST").cast("double")).withColumn("is_test", held_out())
 
 
-def claim_cost_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in ("cls", "code_key", "payer_key")]
-    assembler = VectorAssembler(
-        inputCols=["base_cost", "hours", "start_hour", "start_dow", "has_reason", "cls_ix", "code_key_ix", "payer_key_ix"],
-        outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=60, maxDepth=5,
-                       maxBins=64, seed=SEED)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+def fit_claim_offsets(train: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Fit the claim model: per encounter class, the median of (claim - base cost).
+
+    A claim is the encounter's base cost plus an add-on that is often zero, so the
+    absolute-error-optimal prediction given the base cost is the base cost plus the
+    median add-on. Medians come from a mergeable quantile sketch, so a class holding
+    most encounters needs no more memory than a small one. A '*' row holds the median
+    over all classes, used for classes not seen in training.
+    """
+    add_on = F.col("label") - F.col("base_cost")
+    per_class = train.groupBy("cls").agg(F.percentile_approx(add_on, 0.5, accuracy).alias("offset"))
+    overall = train.agg(F.percentile_approx(add_on, 0.5, accuracy).alias("offset")).select(
+        F.lit("*").alias("cls"), "offset")
+    return per_class.unionByName(overall)
+
+
+def predict_claims(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Base cost plus the fitted add-on of the row's class (or the overall one). The
+    offsets table has one row per class, a size bounded by the number of classes."""
+    per_class = offsets.where(F.col("cls") != "*")
+    overall = offsets.where(F.col("cls") == "*").select(F.col("offset").alias("_overall"))
+    joined = rows.join(F.broadcast(per_class), "cls", "left").join(F.broadcast(overall), how="left")
+    return joined.withColumn(
+        "prediction", F.coalesce(F.col("base_cost"), F.lit(0.0)) + F.coalesce(F.col("offset"), F.col("_overall")))
 
 
 def claim_cost_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted total claim for each held-out finished encounter, from a gradient-boosted
-    model trained (absolute loss) on the other encounters."""
+    """Predicted total claim for each held-out finished encounter, from add-on medians
+    learned on the other encounters."""
     rows = claim_training_rows(spark, folder).persist()
-    model = claim_cost_pipeline().fit(rows.where(~F.col("is_test")))
-    scored = model.transform(rows.where(F.col("is_test")))
+    offsets = fit_claim_offsets(rows.where(~F.col("is_test")))
+    scored = predict_claims(rows.where(F.col("is_test")), offsets)
     return scored.select(F.col("id").alias("encounter_id"), F.col("prediction").cast("double").alias("predicted_claim"))
 
 
