@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.session import checkpoint_dir, default_parallelism
+from wardhouse.session import checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -19,19 +20,24 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str, start: i
     A global row_number would sort everything in one task. Instead the rows are
     range-partitioned and sorted in parallel, each partition's size is counted, and a
     row's number is its position in its partition plus the sizes of all earlier
-    partitions. The ranged rows are checkpointed to the shared checkpoint folder, so
-    positions cannot shift if a task is recomputed after an executor is lost.
+    partitions. The ranged rows are written once as a Parquet table in the shared
+    checkpoint folder, which cuts the lineage: positions cannot shift if a task is
+    recomputed after an executor is lost, and the input is computed only once.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or default_parallelism(spark)
-    ranged = (
-        df.repartitionByRange(n, *order_cols)
+    staged = df.persist()
+    path = f"{checkpoint_dir(spark).rstrip('/')}/wardhouse/keys-{uuid.uuid4().hex}"
+    (
+        # Without a fixed count, adaptive execution sizes the ranges to the data (merging
+        # only neighbouring ranges, so the order holds).
+        (staged.repartitionByRange(partitions, *order_cols) if partitions else staged.repartitionByRange(*order_cols))
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    staged.unpersist()
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: bounded by the partition count, never by the data.
     offsets = sizes.select(

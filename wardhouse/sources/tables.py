@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse import schemas
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores (one big
+    row group, say) so the per-row cleaning after it runs in parallel. Large inputs,
+    split into many file chunks by the scan, are left as they are."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet` with the declared schema (never inferred)."""
-    return spark.read.schema(schemas.SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.schema(schemas.SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 @dataclass(frozen=True)
