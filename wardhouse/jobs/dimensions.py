@@ -172,3 +172,12 @@ def scd2_integrity_check(spark: SparkSession, folder: str, end=RUN_END) -> DataF
 # Reference SQL (DuckDB) for the default parameters.
 DIM_PATIENT_SQL = sqltext.dim_patient("2022-01-12")
 DIM_PAYER_SQL = sqltext.dim_payer("2022-01-12")
+DIM_PATIENT_APPEND_ONLY_SQL = sqltext.dim_patient_append_only("2022-01-12")
+CURRENT_PATIENTS_SQL = sqltext.dim_views("2022-01-12", "current_patients")
+PATIENTS_AS_OF_SQL = sqltext.dim_views("2022-01-12", "patients_as_of", "2022-01-05")
+PATIENT_VERSION_COUNTS_SQL = sqltext.dim_views("2022-01-12", "patient_version_counts")
+SCD2_INTEGRITY_CHECK_SQL = sqltext.integrity_problems(DIM_PATIENT_APPEND_ONLY_SQL)
+DIM_LAST_LOAD_DATE_SQL = sqltext.last_load_dates("2022-01-01", "2022-01-12")
+GUARD_MONOTONIC_LOAD_SQL = sqltext.guard_monotonic("2022-01-05", "2022-01-05")
+PATIENT_CHANGES_SQL = sqltext.patient_changes("2022-01-05", "2022-01-04")
+SUPERSEDED_VERSIONS_SQL = sqltext.superseded_versions("2022-01-05", "2022-01-04")

@@ -94,3 +94,6 @@ FACT_ENCOUNTER_SQL = sqltext.fact_encounter_rows("2022-01-05", "2022-01-05")
 FACT_PROCEDURE_SQL = sqltext.fact_procedure_rows("2022-01-05", "2022-01-05")
 DAILY_ENCOUNTER_SQL = sqltext.daily_encounter("2022-01-05", "2022-01-05")
 DAILY_ENCOUNTER_FAN_OUT_SQL = sqltext.daily_encounter("2022-01-05", "2022-01-05", fan_out=True)
+ORPHAN_ENCOUNTERS_SQL = sqltext.orphan_encounters("2022-01-01", "2022-01-12")
+ORPHAN_PROCEDURES_SQL = sqltext.orphan_procedures()
+ADMISSION_PATIENT_VERSION_SQL = sqltext.admission_patient_version("2022-01-01", "2022-01-12")

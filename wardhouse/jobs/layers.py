@@ -81,3 +81,12 @@ def silver_procedures(spark: SparkSession, folder: str, day=RUN_DATE) -> DataFra
 # Reference SQL (DuckDB) for the cleaned patient snapshot of the default run date.
 SILVER_PATIENTS_SQL = ("SELECT * EXCLUDE (load_date) FROM (" + sqltext.silver_patients_select()
                        + ") WHERE load_date = DATE '2022-01-05'")
+
+BRONZE_PATIENTS_SQL = sqltext.bronze_snapshot("patients", "2022-01-05")
+BRONZE_PAYERS_SQL = sqltext.bronze_snapshot("payers", "2022-01-05")
+BRONZE_ENCOUNTERS_SQL = sqltext.bronze_increment("encounters", "2022-01-05")
+BRONZE_PROCEDURES_SQL = sqltext.bronze_increment("procedures", "2022-01-05")
+SILVER_PAYERS_SQL = ("SELECT * EXCLUDE (load_date) FROM (" + sqltext.silver_payers_select()
+                     + ") WHERE load_date = DATE '2022-01-05'")
+SILVER_ENCOUNTERS_SQL = sqltext.silver_encounters_select(BRONZE_ENCOUNTERS_SQL)
+SILVER_PROCEDURES_SQL = sqltext.silver_procedures_select(BRONZE_PROCEDURES_SQL)

@@ -17,6 +17,7 @@ from wardhouse.operators.checks import null_counts_by
 from wardhouse.plans import dims, facts
 from wardhouse.plans.silver import silver_encounters, silver_procedures
 from wardhouse.sources.tables import Sources, read_table
+from wardhouse.jobs import sqltext
 
 GOLD_TABLES = ["fact_encounter", "fact_procedure", "daily_encounter"]
 
@@ -189,3 +190,15 @@ def clean_text_values(spark: SparkSession, folder: str) -> DataFrame:
 def clean_text_first_only(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct free-text value with only its first disallowed character removed."""
     return _free_text_values(spark, folder).withColumn("cleaned_value", text.clean_text_first_only("source_value"))
+
+
+# Reference SQL (DuckDB) for the default parameters.
+GUARD_DAY_LOADED_SQL = sqltext.guard_day_loaded("2022-01-05", "2022-01-05")
+CHECK_NOT_NULL_SQL = sqltext.check_not_null("2022-01-01", "2022-01-12")
+CHECK_UNIQUE_KEY_SQL = sqltext.check_unique_key("2022-01-01", "2022-01-12")
+COUNT_ON_DAY_SQL = sqltext.gold_rollups("2022-01-01", "2022-01-12", "count_on_day")
+MART_RECONCILIATION_SQL = sqltext.gold_rollups("2022-01-01", "2022-01-12", "mart_reconciliation")
+SNAPSHOT_KEY_CONFLICTS_SQL = sqltext.snapshot_key_conflicts()
+SNAPSHOT_MISSING_KEYS_SQL = sqltext.snapshot_missing_keys("2022-01-01", "2022-01-12")
+CLEAN_TEXT_VALUES_SQL = sqltext.free_text_values()
+CLEAN_TEXT_FIRST_ONLY_SQL = sqltext.free_text_values(first_only=True)

@@ -15,6 +15,7 @@ from wardhouse.jobs.window import RUN_END, RUN_START
 from wardhouse.operators.episodes import episodes, previous_event
 from wardhouse.operators.latest import latest_versions
 from wardhouse.sources.tables import read_table
+from wardhouse.jobs import sqltext
 
 
 def _midnight_after(day) -> dt.datetime:
@@ -170,3 +171,17 @@ def procedure_code_daily(spark: SparkSession, folder: str, start=RUN_START, end=
         F.count_distinct("ENCOUNTER").alias("encounters"),
         _sum_money("BASE_COST").alias("total_cost"),
     )
+
+
+# Reference SQL (DuckDB) for the default parameters.
+ENCOUNTER_LATEST_VERSIONS_SQL = sqltext.encounter_latest_versions()
+LATE_ARRIVALS_SQL = sqltext.late_arrivals("2022-01-01", "2022-01-12")
+OPEN_ENCOUNTERS_SQL = sqltext.open_encounters("2022-01-12")
+PAYER_DAILY_TOTALS_SQL = sqltext.gold_rollups("2022-01-01", "2022-01-12", "payer_daily_totals")
+PATIENT_WINDOW_TOTALS_SQL = sqltext.gold_rollups("2022-01-01", "2022-01-12", "patient_window_totals")
+ENCOUNTER_CLASS_DAILY_SQL = sqltext.gold_rollups("2022-01-01", "2022-01-12", "encounter_class_daily")
+TOP_PATIENTS_BY_PATIENT_PAY_SQL = sqltext.gold_rollups("2022-01-01", "2022-01-12", "top_patients_by_patient_pay")
+DAILY_CENSUS_SQL = sqltext.daily_census("2022-01-01", "2022-01-12")
+READMISSIONS_WITHIN_30_DAYS_SQL = sqltext.readmissions(30)
+CARE_EPISODES_SQL = sqltext.care_episodes(24)
+PROCEDURE_CODE_DAILY_SQL = sqltext.procedure_code_daily("2022-01-01", "2022-01-12")

@@ -52,9 +52,26 @@ PATIENT_COLS = ["patient_id", "patient_fullname", "birth_date", "death_date", "m
 PAYER_COLS = ["payer_id", "payer_name", "address", "city", "zip"]
 
 
-def scd2_history(silver: str, key: str, cols: list[str], required: str, surrogate: str, start: str, end: str) -> str:
-    """Type-2 history over the silver rows of dates [start, end], by lag/lead windows."""
+def scd2_history(silver: str, key: str, cols: list[str], required: str, surrogate: str, start: str, end: str,
+                 append_only: bool = False) -> str:
+    """Type-2 history over the silver rows of dates [start, end], by lag/lead windows
+    (or, append-only, the first date of each distinct row per id, never closed)."""
     attrs = ", ".join(cols)
+    if append_only:
+        return f"""WITH s AS (
+  SELECT DISTINCT * REPLACE ({zip_int('zip')} AS zip) FROM ({silver}) WHERE load_date BETWEEN DATE '{start}' AND DATE '{end}'
+), ok AS (
+  SELECT * EXCLUDE (n) FROM (SELECT *, count(*) OVER (PARTITION BY load_date, {key}) AS n FROM s)
+  WHERE n = 1 AND {required} IS NOT NULL
+), h AS (
+  SELECT *, {md5_of(cols)} AS row_hash FROM ok
+), v AS (
+  SELECT {attrs}, load_date AS start_date FROM h
+  QUALIFY row_number() OVER (PARTITION BY {key}, row_hash ORDER BY load_date) = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY start_date, {key}) AS BIGINT) AS {surrogate}, {attrs},
+  start_date, CAST(NULL AS DATE) AS end_date, true AS is_active
+FROM v"""
     return f"""WITH s AS (
   SELECT DISTINCT * REPLACE ({zip_int('zip')} AS zip) FROM ({silver}) WHERE load_date BETWEEN DATE '{start}' AND DATE '{end}'
 ), ok AS (
@@ -349,3 +366,131 @@ def dim_views(end: str, which: str, as_of: str = "") -> str:
   max(start_date) AS last_start_date, max(CASE WHEN is_active THEN dim_patient_key END) AS current_key
 FROM ({dp}) GROUP BY patient_id"""
     raise ValueError(which)
+
+
+def dim_patient_append_only(end: str) -> str:
+    return scd2_history(silver_patients_select(), "patient_id", PATIENT_COLS, "patient_fullname", "dim_patient_key",
+                        "2022-01-01", end, append_only=True)
+
+
+def integrity_problems(dim_sql: str) -> str:
+    return f"""WITH d AS ({dim_sql}),
+v AS (SELECT patient_id, count(*) AS versions, count(*) FILTER (WHERE is_active) AS actives FROM d GROUP BY 1),
+o AS (SELECT DISTINCT a.patient_id FROM d a JOIN d b ON a.patient_id = b.patient_id AND a.dim_patient_key <> b.dim_patient_key
+  AND a.start_date < coalesce(b.end_date, DATE '9999-12-31') AND b.start_date < coalesce(a.end_date, DATE '9999-12-31')
+  AND a.start_date < coalesce(a.end_date, DATE '9999-12-31') AND b.start_date < coalesce(b.end_date, DATE '9999-12-31')),
+p AS (
+  SELECT patient_id, 'many_active' AS problem FROM v WHERE actives >= 2
+  UNION SELECT patient_id, 'overlap' FROM o
+  UNION SELECT patient_id, 'open_inactive' FROM d WHERE NOT coalesce(is_active, false) AND end_date IS NULL
+  UNION SELECT patient_id, 'closed_active' FROM d WHERE coalesce(is_active, false) AND end_date IS NOT NULL
+  UNION SELECT patient_id, 'empty_range' FROM d WHERE end_date <= start_date)
+SELECT p.patient_id, p.problem, v.versions FROM p JOIN v USING (patient_id)"""
+
+
+def last_load_dates(start: str, end: str) -> str:
+    parts = []
+    for name, hist in (("dim_patient", dim_patient(end)), ("dim_payer", dim_payer(end))):
+        parts.append(f"""SELECT '{name}' AS table_name, l.loaded_through,
+  (SELECT max(start_date) FROM ({hist}) h WHERE h.start_date <= l.loaded_through
+     AND (h.end_date IS NULL OR h.end_date > l.loaded_through)) AS last_date
+FROM ({_dates_sql(start, end, 'loaded_through')}) l""")
+    return " UNION ALL ".join(parts)
+
+
+def guard_monotonic(loaded: str, run: str) -> str:
+    parts = []
+    for name, hist in (("dim_patient", dim_patient(loaded)), ("dim_payer", dim_payer(loaded))):
+        parts.append(f"""SELECT '{name}' AS table_name, DATE '{run}' AS run_date,
+  (SELECT greatest(max(start_date), max(end_date)) FROM ({hist}) WHERE is_active) AS last_change_date,
+  DATE '{loaded}' AS loaded_through, DATE '{run}' > DATE '{loaded}' AS allowed""")
+    return " UNION ALL ".join(parts)
+
+
+def guard_day_loaded(loaded: str, run: str) -> str:
+    fe, fp, de = (fact_encounter_rows("2022-01-01", loaded), fact_procedure_rows("2022-01-01", loaded),
+                  daily_encounter("2022-01-01", loaded))
+    parts = []
+    for name, q in (("fact_encounter", fe), ("fact_procedure", fp), ("daily_encounter", de)):
+        parts.append(f"""SELECT '{name}' AS table_name, DATE '{run}' AS run_date, count(*) AS rows_on_day,
+  count(*) = 0 AS allowed FROM ({q}) WHERE date = DATE '{run}'""")
+    return " UNION ALL ".join(parts)
+
+
+def check_not_null(start: str, end: str) -> str:
+    dp, dy = dim_patient(end), dim_payer(end)
+    return f"""WITH dp AS ({dp}), dy AS ({dy}),
+pat AS (SELECT DISTINCT * FROM ({silver_patients_select()}) WHERE load_date BETWEEN DATE '{start}' AND DATE '{end}'),
+se AS (SELECT *, CAST(stop_time AS DATE) AS date FROM ({silver_encounters_select(latest_encounters())})
+  WHERE CAST(stop_time AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'),
+fe AS (SELECT se.date, se.encounter_id, p.dim_patient_key, y.dim_payer_key, se.encounter_class FROM se
+  LEFT JOIN dp p ON p.patient_id = se.patient_id AND {valid('p', 'se.date')}
+  LEFT JOIN dy y ON y.payer_id = se.payer_id AND {valid('y', 'se.date')}),
+sp AS (SELECT *, CAST(stop_time AS DATE) AS date FROM ({silver_procedures_select('SELECT DISTINCT * FROM procedures')})
+  WHERE CAST(stop_time AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'),
+fp AS (SELECT sp.date, sp.encounter_id, sp.code, p.dim_patient_key FROM sp
+  LEFT JOIN dp p ON p.patient_id = sp.patient_id AND {valid('p', 'sp.date')}),
+d AS ({_dates_sql(start, end, 'run_date')}),
+counts AS (
+  SELECT 'dim_patient' AS t, 'patient_id' AS c, load_date AS run_date, count(*) FILTER (WHERE patient_id IS NULL) AS n FROM pat GROUP BY ALL
+  UNION ALL SELECT 'dim_patient', 'patient_fullname', load_date, count(*) FILTER (WHERE patient_fullname IS NULL) FROM pat GROUP BY ALL
+  UNION ALL SELECT 'fact_encounter', 'encounter_id', date, count(*) FILTER (WHERE encounter_id IS NULL) FROM fe GROUP BY ALL
+  UNION ALL SELECT 'fact_encounter', 'dim_patient_key', date, count(*) FILTER (WHERE dim_patient_key IS NULL) FROM fe GROUP BY ALL
+  UNION ALL SELECT 'fact_encounter', 'dim_payer_key', date, count(*) FILTER (WHERE dim_payer_key IS NULL) FROM fe GROUP BY ALL
+  UNION ALL SELECT 'fact_encounter', 'encounter_class', date, count(*) FILTER (WHERE encounter_class IS NULL) FROM fe GROUP BY ALL
+  UNION ALL SELECT 'fact_procedure', 'encounter_id', date, count(*) FILTER (WHERE encounter_id IS NULL) FROM fp GROUP BY ALL
+  UNION ALL SELECT 'fact_procedure', 'code', date, count(*) FILTER (WHERE code IS NULL) FROM fp GROUP BY ALL
+  UNION ALL SELECT 'fact_procedure', 'dim_patient_key', date, count(*) FILTER (WHERE dim_patient_key IS NULL) FROM fp GROUP BY ALL),
+spine AS (SELECT * FROM (VALUES ('dim_patient', 'patient_id'), ('dim_patient', 'patient_fullname'),
+  ('fact_encounter', 'encounter_id'), ('fact_encounter', 'dim_patient_key'), ('fact_encounter', 'dim_payer_key'),
+  ('fact_encounter', 'encounter_class'), ('fact_procedure', 'encounter_id'), ('fact_procedure', 'code'),
+  ('fact_procedure', 'dim_patient_key')) v(t, c), d)
+SELECT spine.t AS table_name, spine.c AS column_name, spine.run_date, coalesce(counts.n, 0) AS null_count
+FROM spine LEFT JOIN counts USING (t, c, run_date)"""
+
+
+def patient_changes(day: str, prior_day: str) -> str:
+    dp, prev = dim_patient("2022-01-12"), dim_patient(prior_day)
+    return f"""WITH h AS ({dp}), p AS ({prev}),
+cur AS (SELECT patient_id, {md5_of(PATIENT_COLS)} AS previous_hash FROM p WHERE is_active)
+SELECT h.patient_id, CASE WHEN cur.previous_hash IS NULL THEN 'new' ELSE 'changed' END AS change_type,
+  {md5_of(['h.' + c for c in PATIENT_COLS])} AS row_hash, cur.previous_hash, h.start_date
+FROM h LEFT JOIN cur USING (patient_id) WHERE h.start_date = DATE '{day}'"""
+
+
+def superseded_versions(day: str, prior_day: str) -> str:
+    return f"""WITH h AS ({dim_patient("2022-01-12")}), p AS ({dim_patient(prior_day)})
+SELECT p.dim_patient_key, p.patient_id, p.start_date, DATE '{day}' AS end_date, false AS is_active
+FROM p JOIN h ON h.patient_id = p.patient_id AND h.start_date = DATE '{day}' WHERE p.is_active"""
+
+
+def orphan_encounters(start: str, end: str) -> str:
+    return f"""WITH dp AS ({dim_patient(end)}), dy AS ({dim_payer(end)}),
+se AS (SELECT *, CAST(stop_time AS DATE) AS date FROM ({silver_encounters_select(latest_encounters())})
+  WHERE CAST(stop_time AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'),
+j AS (SELECT se.encounter_id, se.date, se.patient_id, se.payer_id,
+  (SELECT count(*) FROM dp p WHERE p.patient_id = se.patient_id AND {valid('p', 'se.date')}) AS np,
+  (SELECT count(*) FROM dy y WHERE y.payer_id = se.payer_id AND {valid('y', 'se.date')}) AS ny FROM se)
+SELECT encounter_id, date, patient_id, payer_id,
+  CASE WHEN np = 0 AND ny = 0 THEN 'no_patient_no_payer' WHEN np = 0 THEN 'no_patient' ELSE 'no_payer' END AS reason
+FROM j WHERE np = 0 OR ny = 0"""
+
+
+def admission_patient_version(start: str, end: str) -> str:
+    return f"""WITH dp AS ({dim_patient(end)}),
+se AS (SELECT *, CAST(start_time AS DATE) AS admit_date FROM ({silver_encounters_select(latest_encounters())})
+  WHERE CAST(start_time AS DATE) BETWEEN DATE '{start}' AND DATE '{end}')
+SELECT se.encounter_id, se.admit_date, se.patient_id, p.dim_patient_key FROM se
+LEFT JOIN dp p ON p.patient_id = se.patient_id AND {valid('p', 'se.admit_date')}"""
+
+
+def increments_all_dates() -> str:
+    return """SELECT *, CAST(START AS DATE) AS load_date FROM encounters
+UNION ALL SELECT *, CAST(STOP AS DATE) FROM encounters WHERE STOP IS NOT NULL AND CAST(STOP AS DATE) <> CAST(START AS DATE)"""
+
+
+def stream_daily_counts(hours: int = 48) -> str:
+    return f"""WITH c AS (SELECT * FROM encounters WHERE STOP IS NOT NULL AND loaded_at <= STOP + INTERVAL {hours} HOUR
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1)
+SELECT CAST(STOP AS DATE) AS date, trim(upper(ENCOUNTERCLASS)) AS class, count(DISTINCT id) AS encounters,
+  CAST(sum(TOTAL_CLAIM_COST) AS DECIMAL(18,2)) AS claim_amount FROM c GROUP BY ALL"""

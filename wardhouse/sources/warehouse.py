@@ -74,7 +74,9 @@ class DatedTable:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields if f.name != self.date_col]
         out = df.select(*cols, F.col(self.date_col).cast("date"), F.lit(wid).alias(WRITE_ID))
         out = out.where(F.col(self.date_col).isin(dates))
-        out.write.mode("append").partitionBy(self.date_col, WRITE_ID).parquet(self.root)
+        # Rebalance by date: adaptive execution merges small outputs into few files and
+        # splits a large date over several tasks, so file sizes follow the data.
+        out.hint("rebalance", self.date_col).write.mode("append").partitionBy(self.date_col, WRITE_ID).parquet(self.root)
         for d in dates:
             fs.touch(self.spark, f"{self.commits_path}/{d.isoformat()}_{wid}")
         return wid
