@@ -26,3 +26,17 @@ def test_parse_and_quarantine(spark):
     assert str(ok[2].BASE_ENCOUNTER_COST) == "10.50" and ok[2].PAYER_COVERAGE is None
     assert ok[7].STOP is None
     assert bad == {3: "bad_timestamp", 4: "field_count", 5: "field_count", 8: "bad_number"}
+
+
+def test_landing_twice_replaces(spark, small):
+    from wardhouse.jobs.ingest import land_deliveries
+    from wardhouse.session import scratch_root
+    from wardhouse.sources.tables import read_table
+    lines = read_table(spark, small, "encounter_files")
+    root = scratch_root(spark, "test-deliveries")
+    p1, q1 = land_deliveries(lines, root)
+    first = (p1.read().count(), q1.read().count())
+    p2, q2 = land_deliveries(lines, root)
+    assert (p2.read().count(), q2.read().count()) == first
+    non_empty = lines.where("line_no != 1 AND line != ''").count()
+    assert first[0] + first[1] == non_empty

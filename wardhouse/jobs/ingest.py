@@ -1,18 +1,45 @@
-"""Raw CSV delivery ingestion: parsed rows and the quarantine of rejected lines."""
+"""Raw CSV delivery ingestion: parsed rows and the quarantine of rejected lines, written
+side by side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from wardhouse import schemas
+from wardhouse.session import scratch_root
 from wardhouse.sources import csv_lines
 from wardhouse.sources.tables import read_table
+from wardhouse.sources.warehouse import SnapshotTable
+
+PARSED = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+                      + list(schemas.struct(*schemas.ENCOUNTER_CSV_FIELDS).fields))
+QUARANTINE = schemas.struct(("file_name", schemas.S), ("line_no", schemas.L), ("line", schemas.S),
+                            ("reason", schemas.S))
+
+
+def land_deliveries(lines: DataFrame, root: str, version: int = 1) -> tuple[SnapshotTable, SnapshotTable]:
+    """Validate delivery lines once and write the parsed rows and the quarantine next to
+    each other, as version `version` of both tables; rerunning a version replaces it."""
+    spark = lines.sparkSession
+    parsed = SnapshotTable(spark, f"{root}/encounters_parsed", PARSED)
+    quarantine = SnapshotTable(spark, f"{root}/encounters_quarantine", QUARANTINE)
+    validated = csv_lines.validate(lines).persist()
+    parsed.write(csv_lines.parsed(validated), version)
+    quarantine.write(csv_lines.quarantined(validated), version)
+    validated.unpersist()
+    return parsed, quarantine
+
+
+def _landed(spark: SparkSession, folder: str) -> tuple[SnapshotTable, SnapshotTable]:
+    return land_deliveries(read_table(spark, folder, "encounter_files"), scratch_root(spark, "deliveries"))
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid data line of the encounter deliveries, typed with the encounter schema."""
-    return csv_lines.parsed(csv_lines.validate(read_table(spark, folder, "encounter_files")))
+    return _landed(spark, folder)[0].read()
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty data line the parser rejects, with the first failing check."""
-    return csv_lines.quarantined(csv_lines.validate(read_table(spark, folder, "encounter_files")))
+    return _landed(spark, folder)[1].read()
