@@ -28,7 +28,9 @@ def encounter_candidates(encounters: DataFrame, start, end) -> DataFrame:
     """The latest version of every encounter whose latest version stops in [start, end],
     in silver form, dated by its stop date. Only ids with a version stopping in the
     range are gathered, and all their versions are compared."""
-    latest = latest_versions_touching(encounters, "id", "loaded_at", in_days("STOP", start, end))
+    # Only the columns the fact uses travel through the latest-version shuffle.
+    used = encounters.drop("ORGANIZATION")
+    latest = latest_versions_touching(used, "id", "loaded_at", in_days("STOP", start, end))
     rows = silver_encounters(latest)
     return rows.withColumn("date", day_of("stop_time")).where(
         F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end)))
