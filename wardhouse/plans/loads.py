@@ -106,12 +106,15 @@ def load_dimension(wh: Warehouse, spec: dims.DimSpec, days: list[dt.date]) -> Da
     prior_day, prior = table.read_latest_before(days[0])
     rows = wh.table(f"silver_{spec.name.split('_')[1]}s").read(days)
     prepared = dims.prepare(rows, spec)
-    history = scd2.scd2_apply(prepared.rows, spec.natural_key, spec.attrs, spec.surrogate, LOAD_DATE, prior)
+    kept, skipped_rows = prepared.rows.persist(), prepared.skipped.persist()
+    history = scd2.scd2_apply(kept, spec.natural_key, spec.attrs, spec.surrogate, LOAD_DATE, prior)
     history = dims.order_columns(history, spec).persist()
     ensure_no_nulls(history, [spec.natural_key, spec.surrogate] + list(spec.required), spec.name)
     table.write(_states(history, days), days)
-    skipped = prepared.skipped.select(LOAD_DATE, F.col(spec.natural_key).alias("natural_key"), "reason")
+    skipped = skipped_rows.select(LOAD_DATE, F.col(spec.natural_key).alias("natural_key"), "reason")
     wh.table(f"{spec.name}_skipped").write(skipped, days)
+    kept.unpersist()
+    skipped_rows.unpersist()
     return history
 
 
