@@ -65,7 +65,7 @@ def fact_encounter_upsert(spark: SparkSession, folder: str, start=RUN_START, end
     merged encounter fact, one current row per finished encounter."""
     from pyspark.sql import functions as F
     from wardhouse.plans import gold
-    from wardhouse.sources.warehouse import SnapshotTable
+    from wardhouse.sources.warehouse import BucketedTable
     wh = new_warehouse(spark, "upsert")
     src = Sources.read(spark, folder)
     feed = src.encounters
@@ -73,7 +73,7 @@ def fact_encounter_upsert(spark: SparkSession, folder: str, start=RUN_START, end
         feed = feed.where(F.col("loaded_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))
     dim_patient, dim_payer = gold.build_dimensions(src, RUN_START, end)
     dim_patient, dim_payer = dim_patient.persist(), dim_payer.persist()
-    latest = SnapshotTable(spark, f"{wh.root}/state/encounter_latest", schemas.ENCOUNTERS)
+    latest = BucketedTable(spark, f"{wh.root}/state/encounter_latest", schemas.ENCOUNTERS, "id")
     bucket = F.pmod(F.xxhash64("id", "loaded_at"), F.lit(batches))
     order = list(range(batches - 1, -1, -1)) + [batches - 1]
     for b in order:
@@ -99,3 +99,5 @@ def restate_late_days(spark: SparkSession, folder: str, start=RUN_START, end=RUN
 # Reference SQL (DuckDB): the mart of the default run date, and of the whole window.
 LOAD_DAY_SQL = sqltext.daily_encounter("2022-01-05", "2022-01-05")
 BACKFILL_RANGE_SQL = sqltext.daily_encounter("2022-01-01", "2022-01-12")
+FACT_ENCOUNTER_UPSERT_SQL = sqltext.fact_encounter_rows("2022-01-01", "2022-01-12")
+RESTATE_LATE_DAYS_SQL = sqltext.restated_days("2022-01-01", "2022-01-12")

@@ -494,3 +494,18 @@ def stream_daily_counts(hours: int = 48) -> str:
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1)
 SELECT CAST(STOP AS DATE) AS date, trim(upper(ENCOUNTERCLASS)) AS class, count(DISTINCT id) AS encounters,
   CAST(sum(TOTAL_CLAIM_COST) AS DECIMAL(18,2)) AS claim_amount FROM c GROUP BY ALL"""
+
+
+def restated_days(start: str, end: str) -> str:
+    """Mart rows, recomputed on all rows, of the dates that missed late rows."""
+    run_at = "CAST(STOP AS DATE) + INTERVAL 1 DAY + INTERVAL 1 HOUR"
+    return f"""WITH de AS ({daily_encounter(start, end)}),
+le AS ({latest_encounters()}),
+last_load AS (SELECT id, max(loaded_at) AS m FROM encounters GROUP BY id),
+stale AS (
+  SELECT CAST(le.STOP AS DATE) AS d FROM le JOIN last_load USING (id)
+  WHERE CAST(le.STOP AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'
+    AND last_load.m > CAST(le.STOP AS DATE) + INTERVAL 1 DAY + INTERVAL 1 HOUR
+  UNION SELECT CAST(STOP AS DATE) FROM procedures
+  WHERE CAST(STOP AS DATE) BETWEEN DATE '{start}' AND DATE '{end}' AND loaded_at > {run_at})
+SELECT * FROM de WHERE date IN (SELECT d FROM stale)"""

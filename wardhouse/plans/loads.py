@@ -259,16 +259,17 @@ def upsert_encounter_facts(wh: Warehouse, latest_table, batch: DataFrame, dim_pa
                            dim_payer: DataFrame, start, end) -> list[dt.date]:
     """Merge a batch of encounter versions into the encounter fact, by encounter id.
 
-    `latest_table` (a SnapshotTable of raw encounter rows) keeps the newest version seen
-    per id. Ids whose newest version changed are re-derived: their old fact rows are
+    `latest_table` (a BucketedTable of raw encounter rows keyed by id) keeps the newest
+    version seen per id; only the buckets of incoming ids are read and rewritten. Ids whose newest version changed are re-derived: their old fact rows are
     removed from the dates they were on and their new rows written to the dates they now
     stop on, rewriting only those date partitions. Versions older than the stored one,
     and replays of rows already applied, change nothing. Returns the rewritten dates.
     """
     from wardhouse.operators.latest import latest_versions
     from wardhouse.functions.temporal import day_of
-    current = latest_table.read()
-    incoming = latest_versions(batch, "id", "loaded_at")
+    incoming = latest_versions(batch, "id", "loaded_at").persist()
+    buckets = [r["b"] for r in incoming.select(latest_table.bucket_of("id").alias("b")).distinct().collect()]
+    current = latest_table.read(buckets)
     known = current.select("id", F.col("loaded_at").alias("_known_at"), day_of("STOP").alias("_old_date"))
     newer = incoming.join(known, "id", "left").where(
         F.col("_known_at").isNull() | (F.col("loaded_at") > F.col("_known_at"))).persist()
@@ -287,9 +288,8 @@ def upsert_encounter_facts(wh: Warehouse, latest_table, batch: DataFrame, dim_pa
         kept = wh.fact_encounter.read(days).join(changed_ids, "encounter_id", "left_anti")
         wh.fact_encounter.write(kept.unionByName(new_facts.select(*kept.columns)), days)
     if newer.limit(1).count():
-        merged = current.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-        latest_table.write(merged, (latest_table.current_version() or 0) + 1)
-    for df in (newer, changed, new_facts):
+        latest_table.upsert(changed)
+    for df in (incoming, newer, changed, new_facts):
         df.unpersist()
     return days
 

@@ -39,8 +39,21 @@ def new_write_id() -> str:
 
 
 class DatedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, date_col: str):
+    """A table partitioned by a date column (or, with part_type "int", by an integer such
+    as a hash bucket), each partition replaced copy-on-write."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, date_col: str, part_type: str = "date"):
         self.spark, self.root, self.schema, self.date_col = spark, root.rstrip("/"), schema, date_col
+        self.part_type = part_type
+
+    def _parse(self, value: str):
+        return int(value) if self.part_type == "int" else dt.date.fromisoformat(value)
+
+    def _norm(self, value):
+        return int(value) if self.part_type == "int" else as_date(value)
+
+    def _spark_type(self):
+        return T.IntegerType() if self.part_type == "int" else T.DateType()
 
     @property
     def commits_path(self) -> str:
@@ -48,14 +61,15 @@ class DatedTable:
 
     def _full_schema(self) -> T.StructType:
         fields = [f for f in self.schema.fields if f.name != self.date_col]
-        return T.StructType(fields + [T.StructField(self.date_col, T.DateType()), T.StructField(WRITE_ID, T.StringType())])
+        return T.StructType(fields + [T.StructField(self.date_col, self._spark_type()),
+                                      T.StructField(WRITE_ID, T.StringType())])
 
-    def pointers(self) -> dict[dt.date, str]:
+    def pointers(self) -> dict:
         """Latest committed write per date, from the commit markers `<date>_<write id>`."""
         latest: dict[dt.date, str] = {}
         for name in fs.list_names(self.spark, self.commits_path):
             day, _, wid = name.partition("_")
-            d = dt.date.fromisoformat(day)
+            d = self._parse(day)
             if wid > latest.get(d, ""):
                 latest[d] = wid
         return latest
@@ -63,28 +77,30 @@ class DatedTable:
     def committed_dates(self) -> list[dt.date]:
         return sorted(self.pointers())
 
-    def _leaf(self, d: dt.date, wid: str) -> str:
-        return f"{self.root}/{self.date_col}={d.isoformat()}/{WRITE_ID}={wid}"
+    def _leaf(self, d, wid: str) -> str:
+        value = d if self.part_type == "int" else d.isoformat()
+        return f"{self.root}/{self.date_col}={value}/{WRITE_ID}={wid}"
 
     def write(self, df: DataFrame, dates: Iterable) -> str:
         """Write the rows of `dates` (df carries date_col) as one new version of each date,
         then commit it. Dates without rows are committed too and read back empty."""
-        dates = sorted({as_date(d) for d in dates})
+        dates = sorted({self._norm(d) for d in dates})
         wid = new_write_id()
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields if f.name != self.date_col]
-        out = df.select(*cols, F.col(self.date_col).cast("date"), F.lit(wid).alias(WRITE_ID))
+        out = df.select(*cols, F.col(self.date_col).cast(self._spark_type()), F.lit(wid).alias(WRITE_ID))
         out = out.where(F.col(self.date_col).isin(dates))
         # Rebalance by date: adaptive execution merges small outputs into few files and
         # splits a large date over several tasks, so file sizes follow the data.
         out.hint("rebalance", self.date_col).write.mode("append").partitionBy(self.date_col, WRITE_ID).parquet(self.root)
         for d in dates:
-            fs.touch(self.spark, f"{self.commits_path}/{d.isoformat()}_{wid}")
+            value = d if self.part_type == "int" else d.isoformat()
+            fs.touch(self.spark, f"{self.commits_path}/{value}_{wid}")
         return wid
 
     def read(self, dates: Iterable | None = None) -> DataFrame:
         """Committed rows of the given dates (all committed dates by default)."""
         ptr = self.pointers()
-        wanted = ptr if dates is None else {d: ptr[d] for d in (as_date(x) for x in dates) if d in ptr}
+        wanted = ptr if dates is None else {d: ptr[d] for d in (self._norm(x) for x in dates) if d in ptr}
         leaves = [self._leaf(d, w) for d, w in sorted(wanted.items())]
         leaves = [p for p in leaves if fs.exists(self.spark, p)]
         if not leaves:
@@ -102,6 +118,34 @@ class DatedTable:
         return last, self.read([last])
 
 
+class BucketedTable:
+    """A keyed table split into hash buckets of its key; an upsert rewrites only the
+    buckets its rows fall into (copy-on-write per bucket), so a micro-batch that touches
+    a few keys does not rewrite the whole table."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.key, self.buckets, self.schema = key, buckets, schema
+        full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+        self.table = DatedTable(spark, root, full, "bucket", part_type="int")
+
+    def bucket_of(self, key_col: str | None = None) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(key_col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def read(self, buckets=None) -> DataFrame:
+        return self.table.read(buckets).select(*schemas.names(self.schema))
+
+    def upsert(self, rows: DataFrame) -> list[int]:
+        """Replace the stored rows of the keys in `rows` (one row per key) and add new keys."""
+        tagged = rows.withColumn("bucket", self.bucket_of()).persist()
+        touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
+        if touched:
+            current = self.table.read(touched)
+            kept = current.join(tagged.select(self.key), self.key, "left_anti")
+            self.table.write(kept.unionByName(tagged.select(*kept.columns)), touched)
+        tagged.unpersist()
+        return touched
+
+
 class SnapshotTable:
     """A whole table rewritten copy-on-write as numbered versions (for example one per
     streaming micro-batch). A version is visible once its commit marker exists; the
