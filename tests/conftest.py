@@ -15,7 +15,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = get_session("local[*]", app_name="wardhouse-tests", shuffle_partitions=8)
+    s = get_session("local[*]", app_name="wardhouse-tests", shuffle_partitions=8,
+                    extra={"spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-test-ckpt-"))

@@ -6,6 +6,7 @@ independent of partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -80,7 +81,7 @@ def predict_claims(rows: DataFrame, offsets: DataFrame) -> DataFrame:
 def claim_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted total claim for each held-out finished encounter, from add-on medians
     learned on the other encounters."""
-    rows = claim_training_rows(spark, folder).persist()
+    rows = claim_training_rows(spark, folder).persist(StorageLevel.DISK_ONLY)
     offsets = fit_claim_offsets(rows.where(~F.col("is_test")))
     scored = predict_claims(rows.where(F.col("is_test")), offsets)
     return scored.select(F.col("id").alias("encounter_id"), F.col("prediction").cast("double").alias("predicted_claim"))
@@ -121,7 +122,7 @@ def long_stay_rows(spark: SparkSession, folder: str) -> DataFrame:
 def long_stay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """For each held-out emergency or inpatient encounter: the predicted chance that it
     lasts a day or more, the predicted class and the actual outcome."""
-    rows = long_stay_rows(spark, folder).persist()
+    rows = long_stay_rows(spark, folder).persist(StorageLevel.DISK_ONLY)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("cls", "code_key")]
     assembler = VectorAssembler(
         inputCols=["cls_ix", "code_key_ix", "base_cost", "start_hour", "start_dow", "has_reason", "age_years",
@@ -164,7 +165,7 @@ def patient_cost_profiles(spark: SparkSession, folder: str, start=RUN_START, end
 def patient_cost_segments(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Patients clustered (k-means on standardised profiles) into cost segments; segment 0
     is the lowest mean claim, and segments are numbered by rising mean claim."""
-    prof = patient_cost_profiles(spark, folder).persist()
+    prof = patient_cost_profiles(spark, folder).persist(StorageLevel.DISK_ONLY)
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=SEED)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str, start: i
     sorted on the unique order, which is deterministic and needs no staging.
     """
     spark = df.sparkSession
-    staged = df.persist()
+    # Kept on local disk, not the heap: the numbered result may be used long after.
+    staged = df.persist(StorageLevel.DISK_ONLY)
     if staged.count() <= SINGLE_TASK_LIMIT:
         ordered = Window.orderBy(*order_cols)
         return staged.withColumn(out_col, (F.row_number().over(ordered) + F.lit(start - 1)).cast("long"))
