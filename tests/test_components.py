@@ -1,6 +1,6 @@
 import random
 
-from wardhouse.operators.components import connected_components
+from wardhouse.operators.components import connected_components, linked_components
 
 
 def union_find(edges):
@@ -33,3 +33,14 @@ def test_long_chain_and_random_graph(spark):
     df = spark.createDataFrame(edges, "node string, link string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == union_find(edges)
+
+
+def test_chain_of_a_thousand_ids_is_one_cluster(spark):
+    links = [(i, i + 1) for i in range(1000)] + [(5000, 5001), (7, 7), (None, 3)]
+    found = {r.node: r.component for r in linked_components(
+        spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert found == {**{i: 0 for i in range(1001)}, 5000: 5000, 5001: 5000}
+
+
+def test_no_links_give_no_components(spark):
+    assert linked_components(spark.createDataFrame([], "src long, dst long")).count() == 0
