@@ -1,8 +1,9 @@
 """Similarity join of documents on their word n-grams, exact at any threshold.
 
 1. Two similar sets have an element in common among the first few of each, in any fixed order
-   of all elements. Here rare elements come first, so that passages which many documents
-   quote bring few of them together. Documents that share such an element form families.
+   of all elements. Here elements of a single document come first. They match nothing, so a
+   document that has enough of them is like no other, whatever passages it quotes. Of the
+   others, those that share a first element form families.
 2. A signature tree finds the links inside a family. Very large families are cut into tiles.
 3. Links are joined to components.
 Documents with equal sets are represented by one of them throughout.
@@ -16,17 +17,16 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.common import staged, text_bytes, text_rows
 from wardhouse.llm.signature_tree import SignatureTree
 from wardhouse.operators.components import linked_components
 
-SLOTS = 1 << 20  # counters for how common elements are
+SLOTS = 1 << 18  # counters for how common elements are
 TILE = 1_000_000  # elements of the documents that are compared in one task, about
 PILOTS = 16  # documents of a large family that each of its tiles holds, about
-_LOW = np.uint64(1 << 62)  # elements below it, a quarter of all, are counted
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,22 +58,36 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(out ^ (out >> np.uint64(29)))
 
 
-def first_elements(elements: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """The elements of which any similar set has at least one among its own first ones. The
-    order: elements counted as rare, those not counted, those known to be common; then by value."""
-    n = len(elements) - -(-percent * len(elements) // 100) + 1 if len(elements) else 0
-    low = elements < _LOW
+def counted_below(percent: int) -> np.uint64:
+    """Elements below this value, a fixed share of all, are counted. The share is half as much
+    again as the part of a set that has to be looked at."""
+    return np.uint64((1 << 64) * min(1.0, 1.5 * (100 - percent) / 100) - 1025)
+
+
+def first_length(size: int, percent: int) -> int:
+    """So many elements of a set, the first in any order, hold one of every similar set's."""
+    return size - -(-percent * size // 100) + 1 if size else 0
+
+
+def first_elements(elements: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counted elements that aren't known to be common, and what is needed besides if all of
+    them are shared: elements that aren't counted, then common ones."""
+    low = elements < counted_below(percent)
     usual = low & common[(elements % np.uint64(SLOTS)).astype(np.int64)]
-    return np.concatenate((elements[low & ~usual], elements[~low], elements[usual]))[:n]
+    rare = elements[low & ~usual]
+    more = max(first_length(len(elements), percent) - len(rare), 0)
+    return rare, np.concatenate((elements[~low], elements[usual]))[:more]
 
 
-def common_slots(docs: DataFrame, words: int) -> np.ndarray:
+def common_slots(docs: DataFrame, words: int, percent: int) -> np.ndarray:
     """For each slot, whether elements in it are far more frequent than elements are on average.
     Counted over all documents; the result has a fixed size."""
+    limit = counted_below(percent)
+
     def count(batches):
         total = np.zeros(SLOTS, np.int64)
         for _, texts in text_rows(batches):
-            parts = [s[s < _LOW] for s in (shingles(t or b"", words) for t in texts)]
+            parts = [s[s < limit] for s in (shingles(t or b"", words) for t in texts)]
             total += np.bincount((np.concatenate(parts) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         slots = np.flatnonzero(total)
         for at in range(0, len(slots), 1 << 17):
@@ -88,21 +102,37 @@ def common_slots(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _keyed(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """doc_id, n (of distinct elements), a and b (hash of the whole set), first."""
+    """doc_id, n (of distinct elements), a and b (hash of the whole set), rare and more (see
+    first_elements)."""
+    def lists(parts: list[np.ndarray]) -> pa.ListArray:
+        ends = np.cumsum([0, *map(len, parts)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts).view(np.int64)))
+
     def run(batches):
         for ids, texts in text_rows(batches):
             sets = [shingles(t or b"", words) for t in texts]
             # A document without elements has a set of its own.
             marks = [xxhash.xxh3_128_digest(s.tobytes() if len(s) else b"none %d" % (i or 0)) for i, s in zip(ids, sets)]
-            first = [first_elements(s, percent, common) for s in sets]
-            ends = np.cumsum([0, *map(len, first)])
             both = np.frombuffer(b"".join(marks), np.int64).reshape(-1, 2)
+            first = [first_elements(s, percent, common) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(first).view(np.int64)))],
-                ["doc_id", "n", "a", "b", "first"])
+                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(both[:, 0].copy()),
+                 pa.array(both[:, 1].copy()), lists([x for x, _ in first]), lists([x for _, x in first])],
+                ["doc_id", "n", "a", "b", "rare", "more"])
+
+    return docs.mapInArrow(run, "doc_id long, n long, a long, b long, rare array<long>, more array<long>")
+
 
-    return docs.mapInArrow(run, "doc_id long, n long, a long, b long, first array<long>")
+def _shared_elements(unique: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, element): the first elements of every document that others have too, or may have.
+    Documents that begin with enough elements of their own have none."""
+    rare = unique.select("doc_id", F.explode("rare").alias("element"))
+    # Common elements were left out, so only a bounded number of documents shares each of these.
+    twice = rare.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("element"))).where("n > 1")
+    shared = twice.groupBy("doc_id").agg(F.sort_array(F.collect_list("element")).alias("shared"))
+    need = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.size("rare") - F.size("shared"))
+    return unique.join(shared, "doc_id", "left").withColumn("shared", F.coalesce("shared", F.array().cast("array<long>"))).where(
+        (F.col("n") > 0) & (need > 0)).select("doc_id", F.explode(F.slice(F.concat("shared", "more"), 1, need.cast("int"))).alias("element"))
 
 
 def _tile_links(docs: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
@@ -159,11 +189,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     texts have no runs and are linked with nothing. Ids are integers and unique; rows with
     a null id are linked with nothing and have a null component."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_bytes(text))
-    keyed = staged(_keyed(docs, words, percent, common_slots(docs, words)), "jaccard-sets")
+    keyed = staged(_keyed(docs, words, percent, common_slots(docs, words, percent)), "jaccard-sets")
     equal = keyed.where("doc_id is not null").groupBy("a", "b").agg(F.min("doc_id").alias("same"))
     unique = staged(keyed.join(equal.select(F.col("same").alias("doc_id")), "doc_id", "left_semi"), "jaccard-unique")
 
-    shared = unique.select("doc_id", F.explode("first").alias("element"))
+    shared = _shared_elements(unique, percent).checkpoint()
     lowest = shared.groupBy("element").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     families = linked_components(shared.join(lowest.drop("high"), "element").where("doc_id <> low").select("doc_id", "low").distinct(),
                                  "doc_id", "low")

@@ -85,14 +85,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Ma
         F.min(F.struct("turn", *cols)).alias("one"), F.count(F.lit(1)).alias("n")).select(*CALL, "n", "one.*")
     asked = first(calls, ["after", "name", "arguments"]).withColumn("asked", F.lit(True)).checkpoint()
     answered = first(results, ["content"]).select(
-        *CALL, F.col("turn").alias("answer_turn"), F.col("n").alias("answers"), "content", F.lit(True).alias("answered"))
-    same = lambda a, b: a["conv_id"].eqNullSafe(b["conv_id"]) & a["call_id"].eqNullSafe(b["call_id"])
+        F.col("conv_id").alias("answer_conv"), F.col("call_id").alias("answer_call"), F.col("turn").alias("answer_turn"), F.col("n").alias("answers"), "content", F.lit(True).alias("answered"))
     depths = call_depths(asked.where("conv_id is not null and call_id is not null"))
     placed = asked.join(depths.hint("shuffle_hash"), CALL, "left")
-    both = placed.join(answered.hint("shuffle_hash"), same(placed, answered), "full")
+    both = placed.join(answered.hint("shuffle_hash"), F.col("conv_id").eqNullSafe(F.col("answer_conv")) & F.col("call_id").eqNullSafe(
+        F.col("answer_call")), "full")
     parsed = F.try_parse_json("arguments")
     found = both.select(
-        F.coalesce(placed["conv_id"], answered["conv_id"]).alias("conv_id"), F.coalesce(placed["call_id"], answered["call_id"]).alias("call_id"),
+        F.coalesce("conv_id", "answer_conv").alias("conv_id"), F.coalesce("call_id", "answer_call").alias("call_id"),
         F.coalesce("turn", "answer_turn").alias("turn"), "depth", "asked", "answered", "after", "name", "content", parsed.alias("parsed"),
         F.when(F.col("asked"), F.concat(
             argument_problems(tools, F.col("name"), F.col("arguments"), parsed),
