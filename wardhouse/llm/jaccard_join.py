@@ -11,6 +11,7 @@ Documents with equal sets are represented by one of them throughout.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -124,15 +125,22 @@ def _keyed(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> Dat
 
 
 def _shared_elements(unique: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, element): the first elements of every document that others have too, or may have.
-    Documents that begin with enough elements of their own have none."""
+    """(doc_id, element, sizes): the first elements of every document that others have too, or may
+    have, the rarest first. Documents that begin with enough elements of their own have none.
+
+    Similar sets are of similar size, so each element is given for two neighbouring ranges of
+    sizes; similar sets have one of them in common."""
     rare = unique.select("doc_id", F.explode("rare").alias("element"))
     # Common elements were left out, so only a bounded number of documents shares each of these.
     twice = rare.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("element"))).where("n > 1")
-    shared = twice.groupBy("doc_id").agg(F.sort_array(F.collect_list("element")).alias("shared"))
+    shared = twice.groupBy("doc_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("n", "element"))), lambda x: x["element"]).alias("shared"))
     need = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.size("rare") - F.size("shared"))
     return unique.join(shared, "doc_id", "left").withColumn("shared", F.coalesce("shared", F.array().cast("array<long>"))).where(
-        (F.col("n") > 0) & (need > 0)).select("doc_id", F.explode(F.slice(F.concat("shared", "more"), 1, need.cast("int"))).alias("element"))
+        (F.col("n") > 0) & (need > 0)).select(
+        "doc_id", F.floor(F.log("n") / max(1.01 * math.log(100 / percent), 0.01)).alias("size"),
+        F.explode(F.slice(F.concat("shared", "more"), 1, need.cast("int"))).alias("element")).select(
+        "doc_id", "element", F.explode(F.array("size", F.col("size") + 1)).alias("sizes"))
 
 
 def _tile_links(docs: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
@@ -194,8 +202,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     unique = staged(keyed.join(equal.select(F.col("same").alias("doc_id")), "doc_id", "left_semi"), "jaccard-unique")
 
     shared = _shared_elements(unique, percent).checkpoint()
-    lowest = shared.groupBy("element").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    families = linked_components(shared.join(lowest.drop("high"), "element").where("doc_id <> low").select("doc_id", "low").distinct(),
+    lowest = shared.groupBy("element", "sizes").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    families = linked_components(shared.join(lowest.drop("high"), ["element", "sizes"]).where("doc_id <> low").select("doc_id", "low").distinct(),
                                  "doc_id", "low")
     members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(
         unique.select("doc_id", "n"), "doc_id").checkpoint()

@@ -57,7 +57,7 @@ def argument_problems(tools: Mapping[str, Mapping[str, Parameter]], name: Column
               F.when(parsed.isNull() | ~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("no JSON object"))]
     extra = F.array().cast("array<string>")
     for tool, parameters in tools.items():
-        own = name == tool
+        own = (name == tool) & parsed.isNotNull()
         for key, p in parameters.items():
             kind = F.schema_of_variant(F.try_variant_get(parsed, f"$['{key}']", "variant"))
             absent = kind.isNull() | (kind == "VOID")
