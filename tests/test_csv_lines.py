@@ -40,3 +40,31 @@ def test_landing_twice_replaces(spark, small):
     assert (p2.read().count(), q2.read().count()) == first
     non_empty = lines.where("line_no != 1 AND line != ''").count()
     assert first[0] + first[1] == non_empty
+
+
+def test_very_long_quoted_field(spark):
+    text = 'a, ""b"" ' * 12_000
+    df = spark.createDataFrame([("f.csv", 2, line(desc=f'"{text}"'))], "file_name string, line_no long, line string")
+    assert csv_lines.parsed(csv_lines.validate(df)).first().DESCRIPTION == text.replace('""', '"')
+
+
+def test_csv_extract_keeps_every_value(spark, tmp_path):
+    from wardhouse.sources.tables import read_csv_table
+    # Made up for the test: line breaks, quotes, blanks and empty strings in an extract.
+    (tmp_path / "payers.csv").write_text(
+        'EXTRACT_DATE,ID,name,ADDRESS,CITY,STATE_HEADQUARTERED,ZIP,PHONE\n'
+        '2022-01-01,p1,"A, ""B""\nC"," x ",,"",00123,é\n', encoding="utf-8")
+    r = read_csv_table(spark, str(tmp_path / "payers.csv"), "payers").first()
+    assert (r.id, r.NAME, r.ADDRESS, r.CITY, r.STATE_HEADQUARTERED, r.ZIP, r.PHONE) == ("p1", 'A, "B"\nC', " x ", None, "", "00123", "é")
+
+
+def test_csv_value_of_a_wrong_type_stops(spark, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+    from wardhouse import schemas
+    from wardhouse.sources.tables import read_csv_table
+    names = schemas.PROCEDURES.fieldNames()
+    for cost in ("12.345", "many"):
+        (tmp_path / f"{cost}.csv").write_text(",".join(names) + "\n" + ",".join(cost if n == "BASE_COST" else "" for n in names) + "\n")
+        with pytest.raises(PySparkException):
+            read_csv_table(spark, str(tmp_path / f"{cost}.csv"), "procedures").collect()

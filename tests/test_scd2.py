@@ -81,15 +81,9 @@ def test_states_per_day_match_state_as_of(spark):
         assert got == versions(scd2.state_as_of(hist, d))
 
 
-def test_ranged_numbering_equals_window_numbering(spark):
+def test_numbering_follows_the_global_order(spark):
     from wardhouse.operators import keys
     df = spark.range(0, 5000).selectExpr("cast(id * 7919 % 5000 as string) as k", "id % 3 as g")
-    small = {r.k: r.n for r in keys.number_rows(df, ["g", "k"], "n", start=10).collect()}
-    limit = keys.SINGLE_TASK_LIMIT
-    keys.SINGLE_TASK_LIMIT = 10
-    try:
-        ranged = {r.k: r.n for r in keys.number_rows(df, ["g", "k"], "n", start=10, partitions=7).collect()}
-    finally:
-        keys.SINGLE_TASK_LIMIT = limit
-    assert small == ranged
-    assert sorted(small.values()) == list(range(10, 5010))
+    for partitions in (None, 7):
+        got = [r.n for r in keys.number_rows(df, ["g", "k"], "n", start=10, partitions=partitions).orderBy("g", "k").collect()]
+        assert got == list(range(10, 5010))

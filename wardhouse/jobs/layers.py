@@ -18,18 +18,18 @@ from wardhouse.sources.warehouse import Warehouse
 from wardhouse.jobs import sqltext
 
 
-def landed(spark: SparkSession, folder: str, day=RUN_DATE, with_silver: bool = False) -> Warehouse:
-    """A new warehouse holding the bronze (and optionally silver) partitions of `day`."""
+def landed(spark: SparkSession, folder: str, name: str, day=RUN_DATE, with_silver: bool = False) -> Warehouse:
+    """A new warehouse holding one table's bronze (and optionally silver) partition of `day`."""
     wh = Warehouse(spark, scratch_root(spark, "layers"))
     days = [as_date(day)]
-    loads.land_bronze(wh, Sources.read(spark, folder), days)
+    loads.land_bronze(wh, Sources.read(spark, folder), days, [name])
     if with_silver:
-        loads.land_silver(wh, days)
+        loads.land_silver(wh, days, names=[name])
     return wh
 
 
 def _bronze(spark, folder, day, name, schema) -> DataFrame:
-    return landed(spark, folder, day).table(f"bronze_{name}").read([day]).select(*schemas.names(schema))
+    return landed(spark, folder, name, day).table(f"bronze_{name}").read([day]).select(*schemas.names(schema))
 
 
 def bronze_patients(spark: SparkSession, folder: str, day=RUN_DATE) -> DataFrame:
@@ -53,7 +53,7 @@ def bronze_procedures(spark: SparkSession, folder: str, day=RUN_DATE) -> DataFra
 
 
 def _silver(spark, folder, day, name, schema) -> DataFrame:
-    wh = landed(spark, folder, day, with_silver=True)
+    wh = landed(spark, folder, name, day, with_silver=True)
     return wh.table(f"silver_{name}").read([day]).select(*schemas.names(schema))
 
 

@@ -39,6 +39,12 @@ def backfill_range(spark: SparkSession, folder: str, start=RUN_START, end=RUN_EN
     return loads.backfill_range(wh, Sources.read(spark, folder), start, end).select(*MART_COLUMNS)
 
 
+def backfill_from_csv(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
+    """The daily mart after loading the whole window from CSV extracts in `folder`."""
+    wh = new_warehouse(spark, "backfill-csv")
+    return loads.backfill_range(wh, Sources.read_csv(spark, folder), start, end).select(*MART_COLUMNS)
+
+
 def resume_backfill(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END,
                     first_stop: int = 4, stop_after: str = "fact_encounter") -> DataFrame:
     """A backfill that stops twice, then finishes when restarted with the same range.

@@ -98,6 +98,8 @@ def class_median_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 LONG_STAY_CLASSES = ["EMERGENCY", "INPATIENT"]
 
+CODE_HASHES = 4096
+
 
 def long_stay_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Emergency and inpatient encounters with admission-time features and whether the
@@ -123,9 +125,11 @@ def long_stay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """For each held-out emergency or inpatient encounter: the predicted chance that it
     lasts a day or more, the predicted class and the actual outcome."""
     rows = long_stay_rows(spark, folder).persist(StorageLevel.DISK_ONLY)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("cls", "code_key")]
+    # Codes are hashed to a number, so that a code list of any length can be learned from.
+    rows = rows.withColumn("code_hash", F.pmod(F.xxhash64("code_key"), F.lit(CODE_HASHES)).cast("double"))
+    indexers = [StringIndexer(inputCol="cls", outputCol="cls_ix", handleInvalid="keep")]
     assembler = VectorAssembler(
-        inputCols=["cls_ix", "code_key_ix", "base_cost", "start_hour", "start_dow", "has_reason", "age_years",
+        inputCols=["cls_ix", "code_hash", "base_cost", "start_hour", "start_dow", "has_reason", "age_years",
                    "age_known"],
         outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, maxBins=64, seed=SEED)

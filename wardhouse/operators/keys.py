@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from wardhouse.session import checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
-# Up to this many rows are numbered by one sorted window: a proven bound on the work of
-# that single task (a daily load's new versions, say). Larger sets use ranged numbering.
-SINGLE_TASK_LIMIT = 1_000_000
 
 
 def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str, start: int = 1,
@@ -27,16 +24,10 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str, start: i
     partitions. The ranged rows are written once as a Parquet table in the shared
     checkpoint folder, which cuts the lineage: positions cannot shift if a task is
     recomputed after an executor is lost, and the input is computed only once.
-
-    Inputs of at most `SINGLE_TASK_LIMIT` rows (counted first) are numbered by a window
-    sorted on the unique order, which is deterministic and needs no staging.
     """
     spark = df.sparkSession
-    # Kept on local disk, not the heap: the numbered result may be used long after.
+    # Both the sampling of ranges and the sort read the input.
     staged = df.persist(StorageLevel.DISK_ONLY)
-    if staged.count() <= SINGLE_TASK_LIMIT:
-        ordered = Window.orderBy(*order_cols)
-        return staged.withColumn(out_col, (F.row_number().over(ordered) + F.lit(start - 1)).cast("long"))
     path = f"{checkpoint_dir(spark).rstrip('/')}/wardhouse/keys-{uuid.uuid4().hex}"
     (
         # Without a fixed count, adaptive execution sizes the ranges to the data (merging

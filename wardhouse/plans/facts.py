@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardhouse import schemas
 from wardhouse.functions.temporal import as_date, day_of, duration_minutes, in_days, patient_pay, whole_days
+from wardhouse.functions.text import clean_text
 from wardhouse.operators.latest import latest_versions_touching
 from wardhouse.operators.pit import lookup_as_of
 from wardhouse.plans.silver import silver_encounters, silver_procedures
@@ -77,16 +78,17 @@ def fact_encounter(encounters: DataFrame, dim_patient: DataFrame, dim_payer: Dat
 def procedure_candidates(procedures: DataFrame, start, end) -> DataFrame:
     """Distinct procedure rows stopping in [start, end], in silver form with their date,
     flagged when another distinct row anywhere in the feed has the same
-    (encounter_id, code)."""
-    distinct_rows = procedures.distinct()
-    silver = silver_procedures(distinct_rows)
-    in_range = silver.where(in_days("stop_time", start, end)).withColumn("date", day_of("stop_time"))
-    keys = in_range.select("encounter_id", "code").distinct()
+    (encounter_id, code). Only rows with a key of the range are compared, so a daily load
+    doesn't move the rest of the feed."""
+    keyed = procedures.withColumns({"_encounter": clean_text("ENCOUNTER"), "_code": F.col("CODE")})
+    keys = keyed.where(in_days("STOP", start, end)).select(F.col("_encounter").alias("_e"), F.col("_code").alias("_c")).distinct()
+    same_key = F.col("_encounter").eqNullSafe(F.col("_e")) & F.col("_code").eqNullSafe(F.col("_c"))
+    silver = silver_procedures(keyed.join(keys, same_key, "left_semi").drop("_encounter", "_code").distinct())
     clashes = (
-        silver.join(keys, ["encounter_id", "code"], "left_semi")
-        .groupBy("encounter_id", "code").agg(F.count(F.lit(1)).alias("_rows"))
+        silver.groupBy("encounter_id", "code").agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > 1).select("encounter_id", "code", F.lit(True).alias("key_clash"))
     )
+    in_range = silver.where(in_days("stop_time", start, end)).withColumn("date", day_of("stop_time"))
     return in_range.join(clashes, ["encounter_id", "code"], "left").withColumn(
         "key_clash", F.coalesce(F.col("key_clash"), F.lit(False))
     )

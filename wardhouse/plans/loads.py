@@ -15,6 +15,7 @@ backfill resumes it; partial writes of unfinished dates are replaced, never appe
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +51,15 @@ def _day_lit(day) -> F.Column:
 
 # --- bronze and silver ---------------------------------------------------------------
 
-def land_bronze(wh: Warehouse, src: Sources, days: list[dt.date]) -> None:
-    """Land the snapshots and increments of `days` (each table in one write)."""
+def land_bronze(wh: Warehouse, src: Sources, days: list[dt.date], names: Sequence[str] | None = None) -> None:
+    """Land the snapshots and increments of `days` (each table in one write); all tables, or
+    only those named."""
     s, e = days[0], days[-1]
-    wh.bronze_patients.write(bronze.snapshots_between(src.patients, s, e, LOAD_DATE), days)
-    wh.bronze_payers.write(bronze.snapshots_between(src.payers, s, e, LOAD_DATE), days)
-    wh.bronze_encounters.write(bronze.increments_between(src.encounters, s, e, date_col=LOAD_DATE), days)
-    wh.bronze_procedures.write(bronze.increments_between(src.procedures, s, e, date_col=LOAD_DATE), days)
+    for name in names or SILVER:
+        raw = getattr(src, name)
+        rows = (bronze.snapshots_between(raw, s, e, LOAD_DATE) if name in ("patients", "payers")
+                else bronze.increments_between(raw, s, e, date_col=LOAD_DATE))
+        wh.table(f"bronze_{name}").write(rows, days)
 
 
 SILVER = {
@@ -67,8 +70,10 @@ SILVER = {
 }
 
 
-def land_silver(wh: Warehouse, days: list[dt.date], stop_after: str | None = None) -> None:
-    for name, fn in SILVER.items():
+def land_silver(wh: Warehouse, days: list[dt.date], stop_after: str | None = None,
+                names: Sequence[str] | None = None) -> None:
+    for name in names or SILVER:
+        fn = SILVER[name]
         rows = wh.table(f"bronze_{name}").read(days)
         wh.table(f"silver_{name}").write(fn(rows, keep=[LOAD_DATE]), days)
         _stop(f"silver_{name}", stop_after)
@@ -238,13 +243,8 @@ def interrupted_dates(wh: Warehouse) -> list[dt.date]:
     return sorted(touched - done)
 
 
-def gap_free(days: list[dt.date]) -> bool:
-    return all((b - a) == dt.timedelta(days=1) for a, b in zip(days, days[1:]))
-
-
 __all__ = [
-    "DataQualityError", "LoadInterrupted", "LoadRefused", "backfill_range", "completed_dates", "gap_free",
-    "interrupted_dates", "load_day", "STEPS",
+    "DataQualityError", "LoadInterrupted", "LoadRefused", "backfill_range", "completed_dates",     "interrupted_dates", "load_day", "STEPS",
 ]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,7 +64,3 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for one run's tables."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/wardhouse/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", str(os.cpu_count() or 8)))

@@ -23,7 +23,7 @@ MONEY_FIELDS = [n for n, t in schemas.ENCOUNTER_CSV_FIELDS if isinstance(t, T.De
 TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 NUMBER_PATTERN = "^-?[0-9]+([.][0-9]{1,2})?$"
-QUOTED_FIELD = '"(?:[^"]|"")*"'
+QUOTED_FIELD = '"[^"]*"'  # doubled quotes inside a field make two adjacent matches
 
 FIELD_COUNT, BAD_TIMESTAMP, BAD_NUMBER = "field_count", "bad_timestamp", "bad_number"
 PARSED_COLUMNS = ["file_name", "line_no"] + FIELDS

@@ -4,22 +4,38 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardhouse import schemas
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores (one big
-    row group, say) so the per-row cleaning after it runs in parallel. Large inputs,
-    split into many file chunks by the scan, are left as they are."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet` with the declared schema (never inferred)."""
-    return spread(spark.read.schema(schemas.SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    return spark.read.schema(schemas.SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def _typed(name: str, kind: T.DataType) -> Column:
+    """A CSV field in its declared type; a value that doesn't fit, or whose decimals would be
+    rounded, stops the job."""
+    raw = F.col(f"`{name}`")
+    value = raw.cast(kind)
+    if isinstance(kind, T.DecimalType):
+        exact = raw.cast(T.DecimalType(38, 12)) == value
+        value = F.when(raw.isNull() | exact, value).otherwise(
+            F.raise_error(F.concat(F.lit(f"{name} does not fit {kind.simpleString()}: "), raw)).cast(kind))
+    return value.alias(name)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the CSV files of one extract in `path`, each with a header line, in the declared
+    types. Columns are found by name in any case. Quoted fields may hold line breaks, commas
+    and doubled quotes; an empty field is NULL, a quoted empty one the empty string."""
+    # nullValue is what the parser puts for an unquoted empty field; no field can hold it.
+    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', nullValue="\u0000", emptyValue="",
+                         maxCharsPerColumn=-1, mode="FAILFAST")
+    return raw.select(*(_typed(f.name, f.dataType) for f in schemas.SOURCES[name].fields))
 
 
 @dataclass(frozen=True)
@@ -34,3 +50,9 @@ class Sources:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Sources":
         return cls(*(read_table(spark, folder, n) for n in ("patients", "payers", "encounters", "procedures")))
+
+    @classmethod
+    def read_csv(cls, spark: SparkSession, folder: str) -> "Sources":
+        """The extracts as CSV: `<folder>/<name>.csv`, each a file or a folder of files."""
+        return cls(*(read_csv_table(spark, f"{folder.rstrip('/')}/{n}.csv", n)
+                     for n in ("patients", "payers", "encounters", "procedures")))
