@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """df as a Parquet table in the shared checkpoint folder, which goes at the end of the block.
+    What is made from it must be written or checkpointed within the block."""
+    spark = df.sparkSession
+    path = scratch_root(spark, name)
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of all documents that no model may learn from, chosen by the
     CRC-32 of the id. Rows without an id are held out."""

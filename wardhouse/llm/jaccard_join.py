@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.llm.common import staged, text_bytes, text_rows
+from wardhouse.llm.common import passing, staged, text_bytes, text_rows
 from wardhouse.llm.signature_tree import SignatureTree
 from wardhouse.operators.components import linked_components
 
@@ -199,14 +199,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_bytes(text))
     keyed = staged(_keyed(docs, words, percent, common_slots(docs, words, percent)), "jaccard-sets")
     equal = keyed.where("doc_id is not null").groupBy("a", "b").agg(F.min("doc_id").alias("same"))
-    unique = staged(keyed.join(equal.select(F.col("same").alias("doc_id")), "doc_id", "left_semi"), "jaccard-unique")
-
-    shared = _shared_elements(unique, percent).checkpoint()
-    lowest = shared.groupBy("element", "sizes").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    families = linked_components(shared.join(lowest.drop("high"), ["element", "sizes"]).where("doc_id <> low").select("doc_id", "low").distinct(),
-                                 "doc_id", "low")
-    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(
-        unique.select("doc_id", "n"), "doc_id").checkpoint()
+    with passing(keyed.join(equal.select(F.col("same").alias("doc_id")), "doc_id", "left_semi"), "jaccard-unique") as unique:
+        shared = _shared_elements(unique, percent).checkpoint()
+        lowest = shared.groupBy("element", "sizes").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+        pairs = shared.join(lowest.drop("high"), ["element", "sizes"]).where("doc_id <> low").select("doc_id", "low").distinct()
+        families = linked_components(pairs, "doc_id", "low").select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+        members = families.join(unique.select("doc_id", "n"), "doc_id").checkpoint()
 
     large = members.groupBy("family").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("docs")).where(F.col("all") > tile).select(
         "family", "docs", F.ceil(F.col("all") / tile).cast("int").alias("blocks"))
