@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.temporal import as_date, date_range
@@ -56,6 +56,23 @@ def patients_as_of(spark: SparkSession, folder: str, as_of=RUN_DATE, end=RUN_END
     return patient_history(spark, folder, end).where(valid_on(as_of))
 
 
+def changed_attributes(history: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """(key, load_date, attribute, old_value, new_value) for every attribute in which a version
+    differs from the one before it. NULL and the empty string count as equal."""
+    before = Window.partitionBy(key).orderBy("start_date")
+    pairs = history.select(
+        key, F.col("start_date").alias("load_date"), F.row_number().over(before).alias("_place"),
+        F.array(*(F.struct(F.lit(a).alias("attribute"), F.lag(F.col(a).cast("string")).over(before).alias("old_value"),
+                           F.col(a).cast("string").alias("new_value")) for a in attributes)).alias("_values"))
+    rows = pairs.where("_place > 1").select(key, "load_date", F.inline("_values"))
+    return rows.where(F.coalesce("old_value", F.lit("")) != F.coalesce("new_value", F.lit("")))
+
+
+def payer_changes(spark: SparkSession, folder: str, end=RUN_END) -> DataFrame:
+    """What changed about each payer on which load date, with old and new value."""
+    return changed_attributes(payer_history(spark, folder, end), "payer_id", ["payer_name", "address", "city", "zip"])
+
+
 def _prior_state(spark: SparkSession, folder: str, day) -> DataFrame | None:
     d = as_date(day)
     if d <= RUN_START:
@@ -140,7 +157,6 @@ def integrity_problems(dim: DataFrame, natural_key: str = "patient_id") -> DataF
     earlier one when it starts before the latest end seen so far (an open end counts as
     infinite), so no pairs are formed.
     """
-    from pyspark.sql import Window
     by_id = Window.partitionBy(natural_key)
     ordered = by_id.orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
     far = F.lit(dt.date(9999, 12, 31))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.text import clean_text, title_case
+from wardhouse.jobs.dimensions import patient_history
 from wardhouse.operators.components import connected_components
 from wardhouse.sources.tables import read_table
 
@@ -33,3 +34,19 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     sized = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
     return comps.join(sized, "component").select(
         "patient_id", F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long"))
+
+
+def surviving_ids(clusters: DataFrame, history: DataFrame) -> DataFrame:
+    """(patient_id, surviving_id): of each cluster the id whose first version began earliest,
+    ids without any version last, then the smallest id."""
+    first = history.groupBy("patient_id").agg(F.min("start_date").alias("_first"))
+    rank = F.struct(F.col("_first").isNull().alias("_new"), "_first", "patient_id")
+    best = clusters.join(first, "patient_id", "left").groupBy("cluster_id").agg(
+        F.min(rank)["patient_id"].alias("surviving_id"))
+    return clusters.join(best, "cluster_id").select("patient_id", "surviving_id")
+
+
+def patient_merge_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The surviving id of every patient id that was registered more than once, so that facts
+    of duplicate registrations can be rolled up together."""
+    return surviving_ids(patient_identity_clusters(spark, folder), patient_history(spark, folder))
