@@ -6,7 +6,7 @@ import pytest
 
 from wardhouse.session import get_session
 
-TABLES = ["patients", "payers", "encounters", "procedures", "encounter_files"]
+TABLES = ["patients", "payers", "encounters", "procedures", "organizations", "encounter_files"]
 
 
 def data_dir(name: str) -> str:

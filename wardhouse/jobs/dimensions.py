@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.temporal import as_date, date_range
+from wardhouse.jobs.loads import dimension_warehouse
 from wardhouse.jobs.window import RUN_DATE, RUN_END, RUN_START
 from wardhouse.operators import scd2
 from wardhouse.operators.pit import active, valid_on
@@ -28,12 +29,12 @@ def payer_history(spark: SparkSession, folder: str, end=RUN_END) -> DataFrame:
 
 def dim_patient(spark: SparkSession, folder: str, end=RUN_END) -> DataFrame:
     """The patient dimension after loading every snapshot from the window start to `end`."""
-    return patient_history(spark, folder, end)
+    return dimension_warehouse(spark, folder, [dims.PATIENT], end=end).dim_patient.read([end]).drop("as_of")
 
 
 def dim_payer(spark: SparkSession, folder: str, end=RUN_END) -> DataFrame:
     """The payer dimension after loading every snapshot from the window start to `end`."""
-    return payer_history(spark, folder, end)
+    return dimension_warehouse(spark, folder, [dims.PAYER], end=end).dim_payer.read([end]).drop("as_of")
 
 
 def dim_patient_append_only(spark: SparkSession, folder: str, end=RUN_END) -> DataFrame:

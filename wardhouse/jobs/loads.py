@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse import schemas
-from wardhouse.functions.temporal import as_date
+from wardhouse.functions.temporal import as_date, date_range
 from wardhouse.jobs.window import RUN_DATE, RUN_END, RUN_START
-from wardhouse.plans import loads
+from wardhouse.plans import dims, loads
 from wardhouse.session import scratch_root
-from wardhouse.sources.tables import Sources
+from wardhouse.sources.tables import Sources, read_table
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.jobs import sqltext
 
@@ -22,6 +22,21 @@ def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, scratch_root(spark, name))
 
 
+def dimension_warehouse(spark: SparkSession, folder: str, specs: list[dims.DimSpec], start=RUN_START, end=RUN_END) -> Warehouse:
+    """A fresh warehouse that holds the given dimensions, loaded from the snapshots of
+    [start, end] through bronze and silver, with one state for each date."""
+    wh = new_warehouse(spark, specs[0].name)
+    days = date_range(start, end)
+    for spec in specs:
+        table = f"{spec.name.removeprefix('dim_')}s"
+        raw = read_table(spark, folder, table)
+        loads.guard_dimension(wh, spec.name, days[0])
+        loads.land_snapshots(wh, table, raw, days)
+        loads.land_silver(wh, days, names=[table])
+        loads.load_dimension(wh, spec, days).unpersist()
+    return wh
+
+
 def load_day(spark: SparkSession, folder: str, day=RUN_DATE) -> DataFrame:
     """Load every date before `day` from the window start, then run the daily load of
     `day` from raw extracts to mart; returns the mart rows of `day`."""

@@ -81,3 +81,18 @@ def previous_event(stays: DataFrame, entity: str, event_id: str, start: str, sto
     chosen = F.when(F.col("_last").isNull(), F.col("_carry")).when(own, F.col("_last.prev")).otherwise(last_at)
     return admissions.select(entity, F.col("_id").alias(event_id), F.col(start),
                              chosen.getField("id").alias("prev_id"), chosen.getField("t").alias("prev_stop"))
+
+
+def preceding_value(events: DataFrame, entity: str, at: str, event_id: str, value: str, name: str) -> DataFrame:
+    """Every event but an entity's first, with the `value` of the entity's event just before it
+    (by time, then id) as `name`. Events are ordered within each day, and a day's last event
+    is carried to the next one, so a very busy entity is spread over its days."""
+    point = F.struct(F.col(at).alias("t"), F.col(event_id).alias("id"), F.col(value).alias("value"))
+    dated = events.withColumn("_bucket", F.to_date(at))
+    by_day = Window.partitionBy(entity).orderBy("_bucket")
+    carry = dated.groupBy(entity, "_bucket").agg(F.max(point).alias("_last")).select(
+        entity, "_bucket", F.lag("_last").over(by_day).alias("_carry"))
+    in_day = Window.partitionBy(entity, "_bucket").orderBy(at, event_id)
+    before = F.coalesce(F.lag(point).over(in_day), F.col("_carry"))
+    found = dated.join(carry, [entity, "_bucket"]).withColumn("_before", before).where("_before is not null")
+    return found.withColumn(name, F.col("_before.value")).drop("_bucket", "_carry", "_before")

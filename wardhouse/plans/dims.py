@@ -1,4 +1,4 @@
-"""Gold dimensions: the patient and payer type-2 histories built from silver snapshots."""
+"""Gold dimensions: the patient, payer and organization type-2 histories built from silver snapshots."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from wardhouse import schemas
 from wardhouse.functions.text import digits_to_int
 from wardhouse.operators import scd2
 from wardhouse.plans.bronze import snapshots_between
-from wardhouse.plans.silver import silver_patients, silver_payers
+from wardhouse.plans.silver import silver_organizations, silver_patients, silver_payers
 
 PATIENT_ATTRS = [n for n, _ in schemas.DIM_PATIENT_ATTRS]
 PAYER_ATTRS = [n for n, _ in schemas.DIM_PAYER_ATTRS]
@@ -24,12 +24,14 @@ class DimSpec:
 
 PATIENT = DimSpec("dim_patient", "patient_id", "dim_patient_key", PATIENT_ATTRS, ["patient_fullname"], silver_patients)
 PAYER = DimSpec("dim_payer", "payer_id", "dim_payer_key", PAYER_ATTRS, ["payer_name"], silver_payers)
+ORGANIZATION = DimSpec("dim_organization", "organization_id", "dim_organization_key",
+                       schemas.names(schemas.SILVER_ORGANIZATIONS), [], silver_organizations)
 
 
 def conform(silver_rows: DataFrame, spec: DimSpec) -> DataFrame:
     """Cast silver rows to the dimension's types: the zip becomes an integer made from
     its digits (NULL stays NULL)."""
-    return silver_rows.withColumn("zip", digits_to_int("zip"))
+    return silver_rows.withColumn("zip", digits_to_int("zip")) if "zip" in spec.attrs else silver_rows
 
 
 def prepare(silver_rows: DataFrame, spec: DimSpec) -> scd2.Prepared:
@@ -59,5 +61,4 @@ def skipped_between(raw: DataFrame, spec: DimSpec, start, end) -> DataFrame:
 
 
 def order_columns(dim: DataFrame, spec: DimSpec) -> DataFrame:
-    schema = schemas.DIM_PATIENT if spec is PATIENT else schemas.DIM_PAYER
-    return dim.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return dim.select(*[F.col(f.name).cast(f.dataType) for f in schemas.DIMENSIONS[spec.name].fields])

@@ -55,16 +55,23 @@ def land_bronze(wh: Warehouse, src: Sources, days: list[dt.date], names: Sequenc
     """Land the snapshots and increments of `days` (each table in one write); all tables, or
     only those named."""
     s, e = days[0], days[-1]
-    for name in names or SILVER:
+    for name in names or DAILY:
         raw = getattr(src, name)
-        rows = (bronze.snapshots_between(raw, s, e, LOAD_DATE) if name in ("patients", "payers")
-                else bronze.increments_between(raw, s, e, date_col=LOAD_DATE))
-        wh.table(f"bronze_{name}").write(rows, days)
+        if name in ("patients", "payers"):
+            land_snapshots(wh, name, raw, days)
+        else:
+            wh.table(f"bronze_{name}").write(bronze.increments_between(raw, s, e, date_col=LOAD_DATE), days)
 
 
+def land_snapshots(wh: Warehouse, name: str, raw: DataFrame, days: list[dt.date]) -> None:
+    wh.table(f"bronze_{name}").write(bronze.snapshots_between(raw, days[0], days[-1], LOAD_DATE), days)
+
+
+DAILY = ["patients", "payers", "encounters", "procedures"]  # what a daily load takes
 SILVER = {
     "patients": silver.silver_patients,
     "payers": silver.silver_payers,
+    "organizations": silver.silver_organizations,
     "encounters": silver.silver_encounters,
     "procedures": silver.silver_procedures,
 }
@@ -72,7 +79,7 @@ SILVER = {
 
 def land_silver(wh: Warehouse, days: list[dt.date], stop_after: str | None = None,
                 names: Sequence[str] | None = None) -> None:
-    for name in names or SILVER:
+    for name in names or DAILY:
         fn = SILVER[name]
         rows = wh.table(f"bronze_{name}").read(days)
         wh.table(f"silver_{name}").write(fn(rows, keep=[LOAD_DATE]), days)
@@ -138,34 +145,47 @@ def _earlier(wh: Warehouse, name: str, days: list[dt.date]) -> DataFrame | None:
     return table.read(other) if other else None
 
 
-def load_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, dim_payer: DataFrame, days: list[dt.date],
-               replace: bool = False, stop_after: str | None = None) -> None:
-    """Load both facts for `days`: quarantine orphans and key clashes, check required
-    columns and keys (also against other loaded dates), then write. A refused or failed
-    check writes nothing."""
+def load_encounter_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, dim_payer: DataFrame,
+                         days: list[dt.date], replace: bool = False, among_days: bool = False) -> None:
+    """Load the encounter fact for `days`: quarantine orphans, check required columns and keys,
+    then write. Keys are also compared with the other loaded dates, unless `among_days`. A
+    refused or failed load writes nothing."""
     s, e = days[0], days[-1]
     if not replace:
         guard_day_loaded(wh, "fact_encounter", days)
-    enc_rows = facts.encounter_fact_rows(facts.encounter_candidates(src.encounters, s, e), dim_patient, dim_payer, s, e)
-    enc_rows = enc_rows.withColumn("reason", facts.encounter_orphan_reason()).persist()
-    fact_enc = enc_rows.where(F.col("reason").isNull())
-    ensure_batch(fact_enc, schemas.REQUIRED["fact_encounter"], schemas.KEYS["fact_encounter"], "fact_encounter",
-                 _earlier(wh, "fact_encounter", days))
-    wh.fact_encounter_quarantine.write(enc_rows.where(F.col("reason").isNotNull()), days)
-    wh.fact_encounter.write(fact_enc, days)
-    enc_rows.unpersist()
-    _stop("fact_encounter", stop_after)
-
+    candidates = facts.encounter_candidates(src.encounters, s, e).where(F.col("date").isin(days))
+    rows = facts.encounter_fact_rows(candidates, dim_patient, dim_payer, s, e)
+    rows = rows.withColumn("reason", facts.encounter_orphan_reason()).persist()
+    fact = rows.where(F.col("reason").isNull())
+    ensure_batch(fact, schemas.REQUIRED["fact_encounter"], schemas.KEYS["fact_encounter"], "fact_encounter",
+                 None if among_days else _earlier(wh, "fact_encounter", days))
+    wh.fact_encounter_quarantine.write(rows.where(F.col("reason").isNotNull()), days)
+    wh.fact_encounter.write(fact, days)
+    rows.unpersist()
+
+
+def load_procedure_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, days: list[dt.date],
+                         replace: bool = False, among_days: bool = False) -> None:
+    """Load the procedure fact for `days`, likewise; key clashes are quarantined too."""
+    s, e = days[0], days[-1]
     if not replace:
         guard_day_loaded(wh, "fact_procedure", days)
-    proc_rows = facts.procedure_fact_rows(facts.procedure_candidates(src.procedures, s, e), dim_patient, s, e)
-    proc_rows = proc_rows.withColumn("reason", facts.procedure_reject_reason()).persist()
-    fact_proc = proc_rows.where(F.col("reason").isNull())
-    ensure_batch(fact_proc, schemas.REQUIRED["fact_procedure"], schemas.KEYS["fact_procedure"], "fact_procedure",
-                 _earlier(wh, "fact_procedure", days))
-    wh.fact_procedure_quarantine.write(proc_rows.where(F.col("reason").isNotNull()), days)
-    wh.fact_procedure.write(fact_proc, days)
-    proc_rows.unpersist()
+    candidates = facts.procedure_candidates(src.procedures, s, e).where(F.col("date").isin(days))
+    rows = facts.procedure_fact_rows(candidates, dim_patient, s, e)
+    rows = rows.withColumn("reason", facts.procedure_reject_reason()).persist()
+    fact = rows.where(F.col("reason").isNull())
+    ensure_batch(fact, schemas.REQUIRED["fact_procedure"], schemas.KEYS["fact_procedure"], "fact_procedure",
+                 None if among_days else _earlier(wh, "fact_procedure", days))
+    wh.fact_procedure_quarantine.write(rows.where(F.col("reason").isNotNull()), days)
+    wh.fact_procedure.write(fact, days)
+    rows.unpersist()
+
+
+def load_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, dim_payer: DataFrame, days: list[dt.date],
+               replace: bool = False, stop_after: str | None = None) -> None:
+    load_encounter_facts(wh, src, dim_patient, dim_payer, days, replace)
+    _stop("fact_encounter", stop_after)
+    load_procedure_facts(wh, src, dim_patient, days, replace)
     _stop("fact_procedure", stop_after)
 
 
@@ -244,7 +264,7 @@ def interrupted_dates(wh: Warehouse) -> list[dt.date]:
 
 
 __all__ = [
-    "DataQualityError", "LoadInterrupted", "LoadRefused", "backfill_range", "completed_dates",     "interrupted_dates", "load_day", "STEPS",
+    "DataQualityError", "LoadInterrupted", "LoadRefused", "backfill_range", "completed_dates", "interrupted_dates", "load_day", "STEPS",
 ]
 
 
@@ -314,7 +334,10 @@ def stale_dates(src: Sources, start, end) -> DataFrame:
 
 def restate_late_days(wh: Warehouse, src: Sources, start, end) -> DataFrame:
     """Recompute the facts and mart of the stale dates on all rows now known, replacing
-    their partitions; other dates are left untouched. Returns the new mart rows."""
+    their partitions; other dates are left untouched. Returns the new mart rows.
+
+    All stale dates are replaced in one pass, so an encounter may move between them. One that
+    a late row moved away from a date that is not stale keeps its old row there."""
     done = set(completed_dates(wh))
     days = sorted(r["date"] for r in stale_dates(src, start, end).collect() if r["date"] in done)
     if not days:
@@ -323,8 +346,8 @@ def restate_late_days(wh: Warehouse, src: Sources, start, end) -> DataFrame:
     payer = wh.dim_payer.read([max(wh.dim_payer.committed_dates())])
     patient = patient.drop("as_of").persist()
     payer = payer.drop("as_of").persist()
-    for d in days:
-        load_facts(wh, src, patient, payer, [d], replace=True)
+    load_encounter_facts(wh, src, patient, payer, days, replace=True, among_days=True)
+    load_procedure_facts(wh, src, patient, days, replace=True, among_days=True)
     load_mart(wh, days, replace=True)
     patient.unpersist()
     payer.unpersist()

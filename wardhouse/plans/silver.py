@@ -54,6 +54,17 @@ def silver_payers(df: DataFrame, keep: Sequence[str] = (), first_only: bool = Fa
     )
 
 
+def silver_organizations(df: DataFrame, keep: Sequence[str] = (), first_only: bool = False) -> DataFrame:
+    c = _cleaner(first_only)
+    return df.select(
+        *_keep(df, keep),
+        c("id").alias("organization_id"),
+        F.col("NAME").alias("organization_name"),
+        c("CITY").alias("city"),
+        c("TYPE").alias("organization_type"),
+    )
+
+
 def silver_encounters(df: DataFrame, keep: Sequence[str] = (), first_only: bool = False) -> DataFrame:
     c = _cleaner(first_only)
     return df.select(

@@ -38,11 +38,13 @@ PROCEDURES = struct(
     ("START", TS), ("STOP", TS), ("PATIENT", S), ("ENCOUNTER", S), ("CODE", S), ("DESCRIPTION", S),
     ("BASE_COST", MONEY), ("REASONCODE", S), ("REASONDESCRIPTION", S), ("loaded_at", TS),
 )
+ORGANIZATIONS = struct(("extract_date", D), ("id", S), ("NAME", S), ("CITY", S), ("TYPE", S))
 ENCOUNTER_FILES = struct(("file_name", S), ("line_no", L), ("line", S))
 
 SOURCES = {
     "patients": PATIENTS,
     "payers": PAYERS,
+    "organizations": ORGANIZATIONS,
     "encounters": ENCOUNTERS,
     "procedures": PROCEDURES,
     "encounter_files": ENCOUNTER_FILES,
@@ -55,6 +57,7 @@ SILVER_PATIENTS = struct(
     ("address", S), ("city", S), ("state", S), ("county", S), ("zip", S),
 )
 SILVER_PAYERS = struct(("payer_id", S), ("payer_name", S), ("address", S), ("city", S), ("zip", S))
+SILVER_ORGANIZATIONS = struct(("organization_id", S), ("organization_name", S), ("city", S), ("organization_type", S))
 SILVER_ENCOUNTERS = struct(
     ("encounter_id", S), ("start_time", TS), ("stop_time", TS), ("patient_id", S), ("payer_id", S),
     ("encounter_class", S), ("code", S), ("description", S), ("base_cost_amount", MONEY),
@@ -77,6 +80,8 @@ DIM_PATIENT_ATTRS = [
 DIM_PATIENT = struct(("dim_patient_key", L), *DIM_PATIENT_ATTRS, *VALIDITY)
 DIM_PAYER_ATTRS = [("payer_id", S), ("payer_name", S), ("address", S), ("city", S), ("zip", I)]
 DIM_PAYER = struct(("dim_payer_key", L), *DIM_PAYER_ATTRS, *VALIDITY)
+DIM_ORGANIZATION = struct(("dim_organization_key", L), *((f.name, f.dataType) for f in SILVER_ORGANIZATIONS.fields), *VALIDITY)
+DIMENSIONS = {"dim_patient": DIM_PATIENT, "dim_payer": DIM_PAYER, "dim_organization": DIM_ORGANIZATION}
 FACT_ENCOUNTER = struct(
     ("date", D), ("encounter_id", S), ("dim_patient_key", L), ("dim_payer_key", L),
     ("encounter_class", S), ("code", S), ("description", S), ("reason_code", S),

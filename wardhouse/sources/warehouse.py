@@ -201,14 +201,17 @@ SKIPPED = schemas.struct(("load_date", schemas.D), ("natural_key", schemas.S), (
 TABLES = {
     "bronze_patients": ("bronze/patients", _with_date(schemas.PATIENTS, "load_date"), "load_date"),
     "bronze_payers": ("bronze/payers", _with_date(schemas.PAYERS, "load_date"), "load_date"),
+    "bronze_organizations": ("bronze/organizations", _with_date(schemas.ORGANIZATIONS, "load_date"), "load_date"),
     "bronze_encounters": ("bronze/encounters", _with_date(schemas.ENCOUNTERS, "load_date"), "load_date"),
     "bronze_procedures": ("bronze/procedures", _with_date(schemas.PROCEDURES, "load_date"), "load_date"),
     "silver_patients": ("silver/patients", _with_date(schemas.SILVER_PATIENTS, "load_date"), "load_date"),
     "silver_payers": ("silver/payers", _with_date(schemas.SILVER_PAYERS, "load_date"), "load_date"),
+    "silver_organizations": ("silver/organizations", _with_date(schemas.SILVER_ORGANIZATIONS, "load_date"), "load_date"),
     "silver_encounters": ("silver/encounters", _with_date(schemas.SILVER_ENCOUNTERS, "load_date"), "load_date"),
     "silver_procedures": ("silver/procedures", _with_date(schemas.SILVER_PROCEDURES, "load_date"), "load_date"),
     "dim_patient": ("gold/dim_patient", _with_date(schemas.DIM_PATIENT, "as_of"), "as_of"),
     "dim_payer": ("gold/dim_payer", _with_date(schemas.DIM_PAYER, "as_of"), "as_of"),
+    "dim_organization": ("gold/dim_organization", _with_date(schemas.DIM_ORGANIZATION, "as_of"), "as_of"),
     "fact_encounter": ("gold/fact_encounter", schemas.FACT_ENCOUNTER, "date"),
     "fact_procedure": ("gold/fact_procedure", schemas.FACT_PROCEDURE, "date"),
     "daily_encounter": ("gold/daily_encounter", schemas.DAILY_ENCOUNTER, "date"),
@@ -216,6 +219,7 @@ TABLES = {
     "fact_procedure_quarantine": ("quarantine/fact_procedure", QUARANTINE_PROCEDURE, "date"),
     "dim_patient_skipped": ("quarantine/dim_patient_skipped", SKIPPED, "load_date"),
     "dim_payer_skipped": ("quarantine/dim_payer_skipped", SKIPPED, "load_date"),
+    "dim_organization_skipped": ("quarantine/dim_organization_skipped", SKIPPED, "load_date"),
 }
 
 
