@@ -1,5 +1,3 @@
-import math
-
 from pyspark.sql import functions as F
 
 from wardhouse.jobs import estimates, reports
@@ -34,4 +32,4 @@ def test_sample_is_reproducible_and_sized(spark, medium):
     strata = {r.s: r["count"] for r in reports.latest_encounters(spark, medium).groupBy(
         normalized_class().alias("s")).count().collect()}
     for s, n in strata.items():
-        assert abs(sizes.get(s, 0) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+        assert abs(sizes.get(s, 0) - 0.01 * n) <= 1.5, (s, n)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardhouse import schemas
+from wardhouse.functions.text import clean_text
 from wardhouse.plans import loads
 from wardhouse.session import scratch_root
 from wardhouse.sources.tables import Sources
@@ -87,3 +88,20 @@ def test_resume_after_interruption_equals_uninterrupted(spark, small, set_based)
     loads.backfill_range(wh, src, DAYS[0], DAYS[-1])
     for name in GOLD:
         assert rows(wh.table(name)) == rows(set_based.table(name))
+
+
+def test_late_row_may_move_an_encounter_to_an_earlier_day(spark, small):
+    src = Sources.read(spark, small)
+    wh = Warehouse(spark, scratch_root(spark, "test-restate"))
+    loads.backfill_range(wh, src, DAYS[1], DAYS[3])
+    known = wh.dim_patient.read([DAYS[3]]).where(F.col("start_date") == DAYS[1]).select("patient_id")
+    moved = wh.fact_encounter.read([DAYS[3]]).join(
+        wh.dim_patient.read([DAYS[3]]).join(known, "patient_id", "left_semi"), "dim_patient_key", "left_semi").agg(
+        F.min("encounter_id")).first()[0]
+    # A made-up correction: the encounter stopped two days earlier than first recorded.
+    late = src.encounters.where(clean_text("id") == moved).limit(1).withColumns({
+        "STOP": F.lit("2022-01-02 10:00:00").cast("timestamp_ntz"), "loaded_at": F.lit("2022-02-25 00:00:00").cast("timestamp_ntz")})
+    corrected = Sources(src.patients, src.payers, src.encounters.unionByName(late), src.procedures)
+    assert moved not in {r.encounter_id for r in wh.fact_encounter.read([DAYS[1]]).collect()}
+    loads.restate_late_days(wh, corrected, DAYS[1], DAYS[3])
+    assert moved in {r.encounter_id for r in wh.fact_encounter.read([DAYS[1]]).collect()}

@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters the cleaning rule keeps besides ASCII letters and digits: the whitespace
-# space, tab, CR, LF, form feed, and this punctuation.
-KEPT_WHITESPACE = " \t\r\n\f"
-KEPT_PUNCTUATION = ",.'\";:!?()_&%$#@"
-
+# Characters the cleaning rule keeps: ASCII letters and digits, space, tab, CR, LF, form feed
+# and some punctuation.
 _KEPT_CLASS = "A-Za-z0-9 \\t\\r\\n\\f,.'\";:!?()_&%$#@"
 DISALLOWED_CHAR = f"[^{_KEPT_CLASS}]"
 # Everything up to and including the first disallowed character; group 1 keeps the prefix.

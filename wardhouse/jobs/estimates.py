@@ -60,16 +60,26 @@ def approx_top_procedure_codes(spark: SparkSession, folder: str, top: int = 20)
     return best.select(rank.cast("int").alias("rank"), "code", "approx_count")
 
 
-def sample_mask(key: F.Column, fraction: float, seed: int) -> F.Column:
-    """Keep a row when a seeded 64-bit hash of its key falls below `fraction` of the hash
-    range: every key has the same chance, and the same seed gives the same sample on
-    any partitioning, without a shuffle."""
-    buckets = 1_000_000
-    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets)) < F.lit(int(round(fraction * buckets)))
+SLICES = 1 << 20
+
+
+def stratified_sample(rows: DataFrame, key: str, stratum: str, fraction: float, seed: int) -> DataFrame:
+    """A reproducible sample of every stratum, of `fraction` of its rows, rounded; it falls short
+    by less than one slice, about a millionth of the stratum.
+
+    A seeded hash deals the keys into slices, and the first slices of a stratum that fit into
+    its share are taken whole. Only counts per slice are ordered, never the rows."""
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(SLICES)))
+    sizes = dealt.groupBy(F.struct(stratum).alias("_stratum"), "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy("_stratum")
+    upto = F.sum("_n").over(whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0))
+    share = F.round(F.sum("_n").over(whole) * fraction)
+    taken = sizes.select("_stratum", "_slice", (upto <= share).alias("_fits")).where("_fits").drop("_fits")
+    # A struct, so that rows without a stratum form one of their own.
+    return dealt.withColumn("_stratum", F.struct(stratum)).join(taken, ["_stratum", "_slice"], "left_semi").drop("_stratum", "_slice")
 
 
 def stratified_encounter_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of current encounters; every encounter of a class
-    (stratum) has the same chance, so each stratum is sampled at `fraction`."""
-    latest = latest_encounters(spark, folder)
-    return latest.where(sample_mask(F.col("id"), fraction, seed)).withColumn("stratum", normalized_class())
+    """A reproducible sample of the current encounters, `fraction` of each class."""
+    latest = latest_encounters(spark, folder).withColumn("stratum", normalized_class())
+    return stratified_sample(latest, "id", "stratum", fraction, seed)

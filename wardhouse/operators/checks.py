@@ -18,16 +18,6 @@ class DataQualityError(RuntimeError):
     """A batch broke a required-column or key rule; nothing was written."""
 
 
-def null_counts(df: DataFrame, cols: Sequence[str], table_name: str, extra: dict | None = None) -> DataFrame:
-    """One row per column: how many rows hold NULL there (0 included), in one pass."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in cols])
-    long = counts.unpivot([], list(cols), "column_name", "null_count")
-    out = long.select(F.lit(table_name).alias("table_name"), "column_name", "null_count")
-    for k, v in (extra or {}).items():
-        out = out.withColumn(k, v)
-    return out
-
-
 def null_counts_by(df: DataFrame, cols: Sequence[str], table_name: str, group_col: str) -> DataFrame:
     """Null counts per column and per value of group_col (for example the run date)."""
     counts = df.groupBy(group_col).agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in cols])
@@ -65,17 +55,6 @@ def ensure_no_nulls(df: DataFrame, cols: Sequence[str], table_name: str) -> None
         raise DataQualityError(f"{table_name}: NULL in required columns {bad}")
 
 
-def ensure_unique(df: DataFrame, keys: Sequence[str], table_name: str, loaded: DataFrame | None = None) -> None:
-    """Raise DataQualityError when a key repeats in the batch or is already loaded."""
-    dup = repeated_keys(df, keys).limit(5).collect()
-    if dup:
-        raise DataQualityError(f"{table_name}: repeated key values {[tuple(r) for r in dup]}")
-    if loaded is not None:
-        clash = keys_already_loaded(df, loaded, keys).select(*keys).limit(5).collect()
-        if clash:
-            raise DataQualityError(f"{table_name}: key values already loaded {[tuple(r) for r in clash]}")
-
-
 def ensure_batch(df: DataFrame, required: Sequence[str], keys: Sequence[str], table_name: str,
                  loaded: DataFrame | None = None) -> None:
     """Required-column and key checks of a batch in one pass, plus a semi join against

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from wardhouse.functions.temporal import as_date, day_of, in_days, on_day
 
 
-def snapshot_for(df: DataFrame, day) -> DataFrame:
-    """The full snapshot extracted on `day`: every row, unchanged, repeats kept."""
-    return df.where(F.col("extract_date") == F.lit(as_date(day)))
-
-
 def snapshots_between(df: DataFrame, start, end, date_col: str = "load_date") -> DataFrame:
     """Snapshots of every date in [start, end], tagged with their load date."""
     rows = df.where(F.col("extract_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
