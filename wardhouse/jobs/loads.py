@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardhouse import schemas
 from wardhouse.functions.temporal import as_date, date_range
 from wardhouse.jobs.window import RUN_DATE, RUN_END, RUN_START
-from wardhouse.plans import dims, loads
+from wardhouse.plans import dims, erasure, loads
 from wardhouse.session import scratch_root
 from wardhouse.sources.tables import Sources, read_table
 from wardhouse.sources.warehouse import Warehouse
@@ -60,6 +61,21 @@ def backfill_from_csv(spark: SparkSession, folder: str, start=RUN_START, end=RUN
     return loads.backfill_range(wh, Sources.read_csv(spark, folder), start, end).select(*MART_COLUMNS)
 
 
+def backfill_as_written(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
+    """The daily mart under the simpler rules of the original reports, to see what the corrected
+    rules change."""
+    wh = new_warehouse(spark, "as-written")
+    return loads.backfill_range(wh, Sources.read(spark, folder), start, end, as_written=True).select(*MART_COLUMNS)
+
+
+def erase_patients(spark: SparkSession, folder: str, ending: str = "00", start=RUN_START, end=RUN_END) -> DataFrame:
+    """Load the window, erase every patient whose id ends in `ending`, and return the mart."""
+    wh, src = new_warehouse(spark, "erasure"), Sources.read(spark, folder)
+    loads.backfill_range(wh, src, start, end)
+    erasure.erase_patients(wh, src.patients.where(F.col("id").endswith(ending)).select(F.col("id").alias("patient_id")))
+    return wh.daily_encounter.read().select(*MART_COLUMNS)
+
+
 def resume_backfill(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END,
                     first_stop: int = 4, stop_after: str = "fact_encounter") -> DataFrame:
     """A backfill that stops twice, then finishes when restarted with the same range.
@@ -84,7 +100,6 @@ def fact_encounter_upsert(spark: SparkSession, folder: str, start=RUN_START, end
     """Apply the encounter feed (rows loaded up to `cutoff`, all by default) as upserts
     in `batches` batches in arbitrary order, then replay the first batch; returns the
     merged encounter fact, one current row per finished encounter."""
-    from pyspark.sql import functions as F
     from wardhouse.plans import gold
     from wardhouse.sources.warehouse import BucketedTable
     wh = new_warehouse(spark, "upsert")
@@ -106,7 +121,6 @@ def fact_encounter_upsert(spark: SparkSession, folder: str, start=RUN_START, end
 def restate_late_days(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
     """Build the warehouse from the rows that had arrived by the last run of the window,
     then restate the dates that missed late rows; returns the restated mart rows."""
-    from pyspark.sql import functions as F
     from wardhouse.functions.temporal import run_time
     wh = new_warehouse(spark, "restate")
     full = Sources.read(spark, folder)
@@ -121,4 +135,6 @@ def restate_late_days(spark: SparkSession, folder: str, start=RUN_START, end=RUN
 LOAD_DAY_SQL = sqltext.daily_encounter("2022-01-05", "2022-01-05")
 BACKFILL_RANGE_SQL = sqltext.daily_encounter("2022-01-01", "2022-01-12")
 FACT_ENCOUNTER_UPSERT_SQL = sqltext.fact_encounter_rows("2022-01-01", "2022-01-12")
+BACKFILL_AS_WRITTEN_SQL = sqltext.mart_as_written("2022-01-01", "2022-01-12")
+ERASE_PATIENTS_SQL = sqltext.mart_without_patients("2022-01-01", "2022-01-12", "00")
 RESTATE_LATE_DAYS_SQL = sqltext.restated_days("2022-01-01", "2022-01-12")

@@ -11,54 +11,35 @@ from pyspark.sql import functions as F
 from wardhouse import schemas
 from wardhouse.functions.temporal import as_date, date_range, day_of, in_days
 from wardhouse.functions import text
-from wardhouse.jobs.facts import gold_between
+from wardhouse.jobs.loads import new_warehouse
 from wardhouse.jobs.window import RUN_DATE, RUN_END, RUN_START
 from wardhouse.operators.checks import null_counts_by
-from wardhouse.plans import dims, facts
+from wardhouse.plans import audit, dims, facts, loads
 from wardhouse.plans.silver import silver_encounters, silver_procedures
 from wardhouse.sources.tables import Sources, read_table
+from wardhouse.sources.warehouse import Warehouse
 from wardhouse.jobs import sqltext
 
-GOLD_TABLES = ["fact_encounter", "fact_procedure", "daily_encounter"]
 
-
-def _dates(spark: SparkSession, start, end, name: str = "date") -> DataFrame:
-    """A spine of calendar dates, so that dates without rows still report zeros."""
-    return spark.createDataFrame([(d,) for d in date_range(start, end)], f"{name} date")
+def loaded_warehouse(spark: SparkSession, folder: str, start, end) -> Warehouse:
+    """A fresh warehouse loaded for every date of [start, end]."""
+    wh = new_warehouse(spark, "checked")
+    loads.backfill_range(wh, Sources.read(spark, folder), start, end)
+    return wh
 
 
 def guard_day_loaded(spark: SparkSession, folder: str, loaded_through=RUN_DATE, run_date=RUN_DATE) -> DataFrame:
     """For a warehouse loaded through `loaded_through`: may each fact and the mart be
     loaded for `run_date`? Refused when the date already holds rows."""
-    g = gold_between(spark, folder, RUN_START, loaded_through)
-    d = as_date(run_date)
-    out = None
-    for name in GOLD_TABLES:
-        table = getattr(g, name)
-        row = table.where(F.col("date") == F.lit(d)).agg(F.count(F.lit(1)).alias("rows_on_day")).select(
-            F.lit(name).alias("table_name"), F.lit(d).alias("run_date"), "rows_on_day",
-            (F.col("rows_on_day") == 0).alias("allowed"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    wh = loaded_warehouse(spark, folder, RUN_START, loaded_through)
+    return audit.rows_held(wh, run_date, run_date).select(
+        "table_name", F.col("date").alias("run_date"), F.col("row_count").alias("rows_on_day"),
+        (F.col("row_count") == 0).alias("allowed"))
 
 
 def count_on_day(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
     """Rows per gold table and date after the backfill, zeros included."""
-    g = gold_between(spark, folder, start, end)
-    counts = None
-    for name in GOLD_TABLES:
-        c = getattr(g, name).groupBy("date").agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-    spine = _spine(spark, GOLD_TABLES, start, end)
-    return spine.join(counts, ["table_name", "date"], "left").select(
-        "table_name", "date", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
-    )
-
-
-def _spine(spark: SparkSession, names: list[str], start, end, date_name: str = "date") -> DataFrame:
-    rows = [(n, d) for n in names for d in date_range(start, end)]
-    return spark.createDataFrame(rows, f"table_name string, {date_name} date")
+    return audit.rows_held(loaded_warehouse(spark, folder, start, end), start, end)
 
 
 def check_not_null(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
@@ -106,32 +87,8 @@ def check_unique_key(spark: SparkSession, folder: str, start=RUN_START, end=RUN_
 
 def mart_reconciliation(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
     """Per date of the backfill: encounters, claims and same-day procedures counted from
-    the facts and from the mart, and whether all three agree."""
-    g = gold_between(spark, folder, start, end)
-    fe = g.fact_encounter.groupBy("date").agg(
-        F.count(F.lit(1)).alias("fact_encounters"), F.sum("claim_amount").alias("fact_claim"))
-    same_day = g.fact_procedure.join(g.fact_encounter.select("date", "encounter_id"), ["date", "encounter_id"], "left_semi")
-    fp = same_day.groupBy("date").agg(F.count(F.lit(1)).alias("fact_procedures"))
-    m = g.daily_encounter.groupBy("date").agg(
-        F.sum("total_encounter_num").alias("mart_encounters"), F.sum("total_claim_amount").alias("mart_claim"),
-        F.sum("total_procedure_num").alias("mart_procedures"))
-    out = _dates(spark, start, end).join(fe, "date", "left").join(fp, "date", "left").join(m, "date", "left")
-    zero = F.lit(0)
-
-    def money(c: str) -> F.Column:
-        return F.coalesce(F.col(c), zero).cast("decimal(18,2)").alias(c)
-
-    out = out.select(
-        "date",
-        F.coalesce("fact_encounters", zero).cast("long").alias("fact_encounters"),
-        F.coalesce("mart_encounters", zero).cast("long").alias("mart_encounters"),
-        money("fact_claim"), money("mart_claim"),
-        F.coalesce("fact_procedures", zero).cast("long").alias("fact_procedures"),
-        F.coalesce("mart_procedures", zero).cast("long").alias("mart_procedures"),
-    )
-    return out.withColumn("matches", (F.col("fact_encounters") == F.col("mart_encounters"))
-                          & (F.col("fact_claim") == F.col("mart_claim"))
-                          & (F.col("fact_procedures") == F.col("mart_procedures")))
+    the stored facts and from the stored mart, and whether all three agree."""
+    return audit.reconcile_mart(loaded_warehouse(spark, folder, start, end), start, end)
 
 
 def _snapshots(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame]]:

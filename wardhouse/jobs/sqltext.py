@@ -157,16 +157,20 @@ FROM d JOIN dp p ON p.patient_id = d.patient_id AND {valid('p', 'd.date')}"""
 
 
 def daily_encounter(start: str, end: str, fan_out: bool = False) -> str:
+    return mart_of(fact_encounter_rows(start, end), fact_procedure_rows(start, end), fan_out)
+
+
+def mart_of(encounters: str, procedures: str, fan_out: bool = False) -> str:
     if fan_out:
         money = """CAST(sum(e.claim_amount) AS DECIMAL(18,2)) AS total_claim_amount,
   CAST(sum(e.coverage_amount) AS DECIMAL(18,2)) AS total_coverage_amount,
   CAST(sum(e.patient_pay_amount) AS DECIMAL(18,2)) AS total_patient_pay_amount"""
-        return f"""WITH fe AS ({fact_encounter_rows(start, end)}), fp AS ({fact_procedure_rows(start, end)})
+        return f"""WITH fe AS ({encounters}), fp AS ({procedures})
 SELECT e.date, e.dim_patient_key, e.dim_payer_key, count(DISTINCT e.encounter_id) AS total_encounter_num,
   count(p.code) AS total_procedure_num, count(p.code) AS total_diagnosis_num, {money}
 FROM fe e LEFT JOIN fp p ON p.encounter_id = e.encounter_id AND p.date = e.date
 GROUP BY ALL"""
-    return f"""WITH fe AS ({fact_encounter_rows(start, end)}), fp AS ({fact_procedure_rows(start, end)}),
+    return f"""WITH fe AS ({encounters}), fp AS ({procedures}),
 pc AS (SELECT date, encounter_id, count(*) AS n, count(code) AS nd FROM fp GROUP BY ALL)
 SELECT e.date, e.dim_patient_key, e.dim_payer_key, count(DISTINCT e.encounter_id) AS total_encounter_num,
   CAST(coalesce(sum(pc.n), 0) AS BIGINT) AS total_procedure_num,
@@ -178,6 +182,27 @@ FROM fe e LEFT JOIN pc ON pc.encounter_id = e.encounter_id AND pc.date = e.date
 GROUP BY ALL"""
 
 
+def mart_without_patients(start: str, end: str, ending: str) -> str:
+    """The mart from the facts of all patients but those whose id ends in `ending`."""
+    erased = f"""SELECT dim_patient_key FROM ({dim_patient(end)})
+  WHERE patient_id IN (SELECT {clean('id')} FROM patients WHERE id LIKE '%{ending}')"""
+    encounters, procedures = (f"SELECT * FROM ({rows}) WHERE dim_patient_key NOT IN ({erased})"
+                              for rows in (fact_encounter_rows(start, end), fact_procedure_rows(start, end)))
+    return mart_of(encounters, procedures)
+
+
+def mart_as_written(start: str, end: str) -> str:
+    """The mart where only the first disallowed character is deleted, no version is ever closed,
+    and rows that would find several versions are left out."""
+    encounters = f"SELECT * FROM ({fact_encounter_rows(start, end)}) QUALIFY count(*) OVER (PARTITION BY encounter_id) = 1"
+    procedures = f"SELECT * FROM ({fact_procedure_rows(start, end)}) QUALIFY count(*) OVER (PARTITION BY encounter_id, code) = 1"
+    payers = scd2_history(silver_payers_select(), "payer_id", PAYER_COLS, "payer_name", "dim_payer_key", start, end,
+                          append_only=True)
+    sql = mart_of(encounters, procedures, fan_out=True)
+    sql = sql.replace(dim_patient(end), dim_patient_append_only(end)).replace(dim_payer(end), payers)
+    return sql.replace(f"'[^{KEPT_CLASS}]', '', 'g')", f"'[^{KEPT_CLASS}]', '')")
+
+
 def _dates_sql(start: str, end: str, name: str = "date") -> str:
     return f"SELECT CAST(d AS DATE) AS {name} FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"
 

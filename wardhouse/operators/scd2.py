@@ -135,6 +135,23 @@ def scd2_append_only(prepared: DataFrame, natural_key: str, attrs: Sequence[str]
     return keyed_new if prior is None else prior.unionByName(keyed_new)
 
 
+SEVERAL = 0  # stands for the key where several versions are valid; keys begin at 1
+
+
+def only_valid_versions(history: DataFrame, natural_key: str, surrogate: str) -> DataFrame:
+    """An insert-only history in a form for lookups by date, with one row valid at a time.
+
+    As no version is closed, an id has one valid version until its second begins, and several
+    from then on; for that time its key is SEVERAL."""
+    by_id = Window.partitionBy(natural_key).orderBy("start_date")
+    placed = history.select(natural_key, surrogate, "start_date", F.row_number().over(by_id).alias("_place"),
+                            F.lead("start_date").over(by_id).alias("_next")).where("_place <= 2")
+    first = F.col("_place") == 1
+    end = F.when(first, F.col("_next"))
+    return placed.select(natural_key, F.when(first, F.col(surrogate)).otherwise(F.lit(SEVERAL)).alias(surrogate),
+                         "start_date", end.alias("end_date"), end.isNull().alias("is_active"))
+
+
 def state_as_of(history: DataFrame, day) -> DataFrame:
     """The dimension as it stood after loading `day`, taken from a later history:
     versions started by then, with closes that happened later undone."""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardhouse import schemas
 from wardhouse.functions.temporal import as_date, day_of, duration_minutes, in_days, patient_pay, whole_days
-from wardhouse.functions.text import clean_text
+from wardhouse.functions.text import clean
 from wardhouse.operators.latest import latest_versions_touching
 from wardhouse.operators.pit import lookup_as_of
+from wardhouse.operators.scd2 import SEVERAL
 from wardhouse.plans.silver import silver_encounters, silver_procedures
 
 NO_PATIENT = "no_patient"
@@ -17,6 +18,7 @@ NO_PAYER = "no_payer"
 NO_PATIENT_NO_PAYER = "no_patient_no_payer"
 NULL_CLASS = "null_class"
 KEY_CLASH = "key_clash"
+SEVERAL_VERSIONS = "several_versions"
 
 
 def _day_arg(start, end):
@@ -25,14 +27,14 @@ def _day_arg(start, end):
     return as_date(start) if as_date(start) == as_date(end) else "date"
 
 
-def encounter_candidates(encounters: DataFrame, start, end) -> DataFrame:
+def encounter_candidates(encounters: DataFrame, start, end, first_only: bool = False) -> DataFrame:
     """The latest version of every encounter whose latest version stops in [start, end],
     in silver form, dated by its stop date. Only ids with a version stopping in the
     range are gathered, and all their versions are compared."""
     # Only the columns the fact uses travel through the latest-version shuffle.
     used = encounters.drop("ORGANIZATION")
     latest = latest_versions_touching(used, "id", "loaded_at", in_days("STOP", start, end))
-    rows = silver_encounters(latest)
+    rows = silver_encounters(latest, first_only=first_only)
     return rows.withColumn("date", day_of("stop_time")).where(
         F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end)))
     )
@@ -59,6 +61,7 @@ def encounter_orphan_reason() -> F.Column:
         .when(no_pat, F.lit(NO_PATIENT))
         .when(no_pay, F.lit(NO_PAYER))
         .when(F.col("encounter_class").isNull(), F.lit(NULL_CLASS))
+        .when((F.col("dim_patient_key") == SEVERAL) | (F.col("dim_payer_key") == SEVERAL), F.lit(SEVERAL_VERSIONS))
     )
 
 
@@ -75,15 +78,16 @@ def fact_encounter(encounters: DataFrame, dim_patient: DataFrame, dim_payer: Dat
     return split_encounters(rows)[0]
 
 
-def procedure_candidates(procedures: DataFrame, start, end) -> DataFrame:
+def procedure_candidates(procedures: DataFrame, start, end, first_only: bool = False) -> DataFrame:
     """Distinct procedure rows stopping in [start, end], in silver form with their date,
     flagged when another distinct row anywhere in the feed has the same
     (encounter_id, code). Only rows with a key of the range are compared, so a daily load
     doesn't move the rest of the feed."""
-    keyed = procedures.withColumns({"_encounter": clean_text("ENCOUNTER"), "_code": F.col("CODE")})
+    keyed = procedures.withColumns({"_encounter": clean("ENCOUNTER", first_only), "_code": F.col("CODE")})
     keys = keyed.where(in_days("STOP", start, end)).select(F.col("_encounter").alias("_e"), F.col("_code").alias("_c")).distinct()
     same_key = F.col("_encounter").eqNullSafe(F.col("_e")) & F.col("_code").eqNullSafe(F.col("_c"))
-    silver = silver_procedures(keyed.join(keys, same_key, "left_semi").drop("_encounter", "_code").distinct())
+    silver = silver_procedures(keyed.join(keys, same_key, "left_semi").drop("_encounter", "_code").distinct(),
+                               first_only=first_only)
     clashes = (
         silver.groupBy("encounter_id", "code").agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > 1).select("encounter_id", "code", F.lit(True).alias("key_clash"))
@@ -102,7 +106,11 @@ def procedure_fact_rows(candidates: DataFrame, dim_patient: DataFrame, start, en
 
 
 def procedure_reject_reason() -> F.Column:
-    return F.when(F.col("key_clash"), F.lit(KEY_CLASH)).when(F.col("dim_patient_key").isNull(), F.lit(NO_PATIENT))
+    return (
+        F.when(F.col("key_clash"), F.lit(KEY_CLASH))
+        .when(F.col("dim_patient_key").isNull(), F.lit(NO_PATIENT))
+        .when(F.col("dim_patient_key") == SEVERAL, F.lit(SEVERAL_VERSIONS))
+    )
 
 
 def split_procedures(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

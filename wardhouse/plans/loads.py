@@ -10,6 +10,14 @@ each step once for all pending dates: dimension histories come from one window p
 facts join the version valid on their own date, and each table is written in one job.
 Dates whose mart is committed are complete and never reloaded, so rerunning a stopped
 backfill resumes it; partial writes of unfinished dates are replaced, never appended to.
+A daily load that stopped midway is finished by backfill_range too.
+
+reload_from takes a date and all later ones out and loads them again.
+
+With as_written=True a load follows the simpler rules of the original reports: only the
+first disallowed character of a text is deleted, dimension versions are never closed, and
+the mart repeats an encounter's money for each of its procedures. Rows for which several
+versions are valid are quarantined.
 """
 
 from __future__ import annotations
@@ -78,11 +86,11 @@ SILVER = {
 
 
 def land_silver(wh: Warehouse, days: list[dt.date], stop_after: str | None = None,
-                names: Sequence[str] | None = None) -> None:
+                names: Sequence[str] | None = None, as_written: bool = False) -> None:
     for name in names or DAILY:
         fn = SILVER[name]
         rows = wh.table(f"bronze_{name}").read(days)
-        wh.table(f"silver_{name}").write(fn(rows, keep=[LOAD_DATE]), days)
+        wh.table(f"silver_{name}").write(fn(rows, keep=[LOAD_DATE], first_only=as_written), days)
         _stop(f"silver_{name}", stop_after)
 
 
@@ -111,7 +119,7 @@ def guard_dimension(wh: Warehouse, name: str, day) -> None:
         raise LoadRefused(f"{name}: run date {as_date(day)} is not after the last loaded date {loaded[-1]}")
 
 
-def load_dimension(wh: Warehouse, spec: dims.DimSpec, days: list[dt.date]) -> DataFrame:
+def load_dimension(wh: Warehouse, spec: dims.DimSpec, days: list[dt.date], as_written: bool = False) -> DataFrame:
     """Apply the silver snapshots of `days` to the state before them and write one state
     per day. Returns the resulting history."""
     table = wh.table(spec.name)
@@ -119,7 +127,8 @@ def load_dimension(wh: Warehouse, spec: dims.DimSpec, days: list[dt.date]) -> Da
     rows = wh.table(f"silver_{spec.name.split('_')[1]}s").read(days)
     prepared = dims.prepare(rows, spec)
     kept, skipped_rows = prepared.rows.persist(), prepared.skipped.persist()
-    history = scd2.scd2_apply(kept, spec.natural_key, spec.attrs, spec.surrogate, LOAD_DATE, prior)
+    apply = scd2.scd2_append_only if as_written else scd2.scd2_apply
+    history = apply(kept, spec.natural_key, spec.attrs, spec.surrogate, LOAD_DATE, prior)
     history = dims.order_columns(history, spec).persist()
     ensure_no_nulls(history, [spec.natural_key, spec.surrogate] + list(spec.required), spec.name)
     table.write(_states(history, days), days)
@@ -146,14 +155,15 @@ def _earlier(wh: Warehouse, name: str, days: list[dt.date]) -> DataFrame | None:
 
 
 def load_encounter_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, dim_payer: DataFrame,
-                         days: list[dt.date], replace: bool = False, among_days: bool = False) -> None:
+                         days: list[dt.date], replace: bool = False, among_days: bool = False,
+                         as_written: bool = False) -> None:
     """Load the encounter fact for `days`: quarantine orphans, check required columns and keys,
     then write. Keys are also compared with the other loaded dates, unless `among_days`. A
     refused or failed load writes nothing."""
     s, e = days[0], days[-1]
     if not replace:
         guard_day_loaded(wh, "fact_encounter", days)
-    candidates = facts.encounter_candidates(src.encounters, s, e).where(F.col("date").isin(days))
+    candidates = facts.encounter_candidates(src.encounters, s, e, as_written).where(F.col("date").isin(days))
     rows = facts.encounter_fact_rows(candidates, dim_patient, dim_payer, s, e)
     rows = rows.withColumn("reason", facts.encounter_orphan_reason()).persist()
     fact = rows.where(F.col("reason").isNull())
@@ -165,12 +175,12 @@ def load_encounter_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, di
 
 
 def load_procedure_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, days: list[dt.date],
-                         replace: bool = False, among_days: bool = False) -> None:
+                         replace: bool = False, among_days: bool = False, as_written: bool = False) -> None:
     """Load the procedure fact for `days`, likewise; key clashes are quarantined too."""
     s, e = days[0], days[-1]
     if not replace:
         guard_day_loaded(wh, "fact_procedure", days)
-    candidates = facts.procedure_candidates(src.procedures, s, e).where(F.col("date").isin(days))
+    candidates = facts.procedure_candidates(src.procedures, s, e, as_written).where(F.col("date").isin(days))
     rows = facts.procedure_fact_rows(candidates, dim_patient, s, e)
     rows = rows.withColumn("reason", facts.procedure_reject_reason()).persist()
     fact = rows.where(F.col("reason").isNull())
@@ -182,17 +192,20 @@ def load_procedure_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, da
 
 
 def load_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, dim_payer: DataFrame, days: list[dt.date],
-               replace: bool = False, stop_after: str | None = None) -> None:
-    load_encounter_facts(wh, src, dim_patient, dim_payer, days, replace)
+               replace: bool = False, stop_after: str | None = None, as_written: bool = False) -> None:
+    if as_written:
+        dim_patient = scd2.only_valid_versions(dim_patient, "patient_id", "dim_patient_key")
+        dim_payer = scd2.only_valid_versions(dim_payer, "payer_id", "dim_payer_key")
+    load_encounter_facts(wh, src, dim_patient, dim_payer, days, replace, as_written=as_written)
     _stop("fact_encounter", stop_after)
-    load_procedure_facts(wh, src, dim_patient, days, replace)
+    load_procedure_facts(wh, src, dim_patient, days, replace, as_written=as_written)
     _stop("fact_procedure", stop_after)
 
 
-def load_mart(wh: Warehouse, days: list[dt.date], replace: bool = False) -> None:
+def load_mart(wh: Warehouse, days: list[dt.date], replace: bool = False, as_written: bool = False) -> None:
     if not replace:
         guard_day_loaded(wh, "daily_encounter", days)
-    daily = mart.daily_encounter(wh.fact_encounter.read(days), wh.fact_procedure.read(days)).persist()
+    daily = mart.daily_encounter(wh.fact_encounter.read(days), wh.fact_procedure.read(days), fan_out=as_written).persist()
     ensure_batch(daily, schemas.REQUIRED["daily_encounter"], schemas.KEYS["daily_encounter"], "daily_encounter")
     wh.daily_encounter.write(daily, days)
     daily.unpersist()
@@ -227,7 +240,8 @@ def completed_dates(wh: Warehouse) -> list[dt.date]:
     return wh.daily_encounter.committed_dates()
 
 
-def backfill_range(wh: Warehouse, src: Sources, start, end, stop_after: str | None = None) -> DataFrame:
+def backfill_range(wh: Warehouse, src: Sources, start, end, stop_after: str | None = None,
+                   as_written: bool = False) -> DataFrame:
     """Load [start, end] with the result of load_day for each date in order.
 
     Completed dates are skipped; the remaining dates, which must follow them, are loaded
@@ -242,18 +256,31 @@ def backfill_range(wh: Warehouse, src: Sources, start, end, stop_after: str | No
             raise LoadRefused(f"dates {sorted(later_done)} are loaded after the pending date {pending[0]}")
         land_bronze(wh, src, pending)
         _stop("bronze_procedures", stop_after)
-        land_silver(wh, pending, stop_after)
-        patient = load_dimension(wh, dims.PATIENT, pending)
+        land_silver(wh, pending, stop_after, as_written=as_written)
+        patient = load_dimension(wh, dims.PATIENT, pending, as_written)
         _stop("dim_patient", stop_after)
-        payer = load_dimension(wh, dims.PAYER, pending)
+        payer = load_dimension(wh, dims.PAYER, pending, as_written)
         _stop("dim_payer", stop_after)
-        load_facts(wh, src, patient, payer, pending, replace=True, stop_after=stop_after)
-        load_mart(wh, pending, replace=True)
+        load_facts(wh, src, patient, payer, pending, replace=True, stop_after=stop_after, as_written=as_written)
+        load_mart(wh, pending, replace=True, as_written=as_written)
         patient.unpersist()
         payer.unpersist()
     return wh.daily_encounter.read(wanted)
 
 
+def reload_from(wh: Warehouse, src: Sources, day) -> DataFrame:
+    """Load `day` and all later loaded dates again, for snapshots that were wrong; returns their
+    mart rows. Versions begun earlier keep their keys, and facts of earlier dates stay.
+
+    The mart is taken out first. If the load stops, backfill_range over the dates finishes it."""
+    days = [d for d in completed_dates(wh) if d >= as_date(day)]
+    if not days:
+        return wh.daily_encounter.read([])
+    for name in reversed(STEPS):
+        wh.table(name).remove(d for d in wh.table(name).committed_dates() if d >= as_date(day))
+    return backfill_range(wh, src, days[0], days[-1])
+
+
 def interrupted_dates(wh: Warehouse) -> list[dt.date]:
     """Dates with some committed writes but no committed mart: an interrupted load."""
     done = set(completed_dates(wh))
@@ -264,7 +291,8 @@ def interrupted_dates(wh: Warehouse) -> list[dt.date]:
 
 
 __all__ = [
-    "DataQualityError", "LoadInterrupted", "LoadRefused", "backfill_range", "completed_dates", "interrupted_dates", "load_day", "STEPS",
+    "DataQualityError", "LoadInterrupted", "LoadRefused", "backfill_range", "completed_dates", "interrupted_dates", "load_day",
+    "reload_from", "STEPS",
 ]
 
 
@@ -282,7 +310,8 @@ def upsert_encounter_facts(wh: Warehouse, latest_table, batch: DataFrame, dim_pa
     `latest_table` (a BucketedTable of raw encounter rows keyed by id) keeps the newest
     version seen per id; only the buckets of incoming ids are read and rewritten. Ids whose newest version changed are re-derived: their old fact rows are
     removed from the dates they were on and their new rows written to the dates they now
-    stop on, rewriting only those date partitions. Versions older than the stored one,
+    stop on, rewriting only those date partitions; all of them change at once. Finished
+    encounters without a class or a valid version are quarantined likewise. Versions older than the stored one,
     and replays of rows already applied, change nothing. Returns the rewritten dates.
     """
     from wardhouse.operators.latest import latest_versions
@@ -299,17 +328,18 @@ def upsert_encounter_facts(wh: Warehouse, latest_table, batch: DataFrame, dim_pa
         facts.silver_encounters(changed).withColumn("date", F.to_date("stop_time")).where(
             F.col("date").between(F.lit(s), F.lit(e))),
         dim_patient, dim_payer, s, e)
-    new_facts = facts.split_encounters(new_rows)[0].persist()
+    new_facts, refused = (part.persist() for part in facts.split_encounters(new_rows))
     old_days = {r["_old_date"] for r in newer.select("_old_date").distinct().collect() if r["_old_date"]}
-    new_days = {r["date"] for r in new_facts.select("date").distinct().collect()}
+    new_days = {r["date"] for r in new_facts.select("date").union(refused.select("date")).distinct().collect()}
     days = sorted(d for d in old_days | new_days if s <= d <= e)
     if days:
         changed_ids = facts.silver_encounters(changed).select("encounter_id")
-        kept = wh.fact_encounter.read(days).join(changed_ids, "encounter_id", "left_anti")
-        wh.fact_encounter.write(kept.unionByName(new_facts.select(*kept.columns)), days)
+        for table, rows in ((wh.fact_encounter_quarantine, refused), (wh.fact_encounter, new_facts)):
+            kept = table.read(days).join(changed_ids, "encounter_id", "left_anti")
+            table.write(kept.unionByName(rows.select(*kept.columns)), days)
     if newer.limit(1).count():
         latest_table.upsert(changed)
-    for df in (incoming, newer, changed, new_facts):
+    for df in (incoming, newer, changed, new_facts, refused):
         df.unpersist()
     return days
 

@@ -6,8 +6,8 @@ commit log `<root>/_commits` records which write holds each date. Readers take,
 date, the latest committed write. This gives:
 
 * reruns that replace a date (a newer write wins) without deleting anything;
-* atomic loads: files of a failed or refused write are never committed, so readers
-  never see them, and the table is unchanged;
+* atomic loads: all dates of a write become visible at once, by one marker. Files of a
+  failed or refused write are never committed, so readers never see them;
 * readable, typed, empty dates: a commit with no files reads as zero rows;
 * a state is never overwritten while it is read, since every write is new files.
 
@@ -31,6 +31,8 @@ from wardhouse.sources import fs
 
 WRITE_ID = "write_id"
 COMMITS = "_commits"
+WRITES = "_writes"  # one marker for each finished write; only these count
+REMOVED = "-removed"  # ends the id of a write that takes dates out of the table
 
 
 def new_write_id() -> str:
@@ -65,14 +67,16 @@ class DatedTable:
                                       T.StructField(WRITE_ID, T.StringType())])
 
     def pointers(self) -> dict:
-        """Latest committed write per date, from the commit markers `<date>_<write id>`."""
+        """Latest finished write per date, from the markers `<date>_<write id>`. Finished writes
+        are listed first: all their date markers are there by then."""
+        finished = set(fs.list_names(self.spark, f"{self.root}/{WRITES}"))
         latest: dict[dt.date, str] = {}
         for name in fs.list_names(self.spark, self.commits_path):
             day, _, wid = name.partition("_")
             d = self._parse(day)
-            if wid > latest.get(d, ""):
+            if wid in finished and wid > latest.get(d, ""):
                 latest[d] = wid
-        return latest
+        return {d: wid for d, wid in latest.items() if not wid.endswith(REMOVED)}
 
     def committed_dates(self) -> list[dt.date]:
         return sorted(self.pointers())
@@ -92,10 +96,28 @@ class DatedTable:
         # Rebalance by date: adaptive execution merges small outputs into few files and
         # splits a large date over several tasks, so file sizes follow the data.
         out.hint("rebalance", self.date_col).write.mode("append").partitionBy(self.date_col, WRITE_ID).parquet(self.root)
+        self._commit(dates, wid)
+        return wid
+
+    def _commit(self, dates: list, wid: str) -> None:
         for d in dates:
             value = d if self.part_type == "int" else d.isoformat()
             fs.touch(self.spark, f"{self.commits_path}/{value}_{wid}")
-        return wid
+        fs.touch(self.spark, f"{self.root}/{WRITES}/{wid}")
+
+    def remove(self, dates: Iterable) -> None:
+        """Take dates out of the table, as if they had never been loaded."""
+        dates = sorted({self._norm(d) for d in dates} & set(self.pointers()))
+        if dates:
+            self._commit(dates, new_write_id() + REMOVED)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of replaced, removed or unfinished writes. Readers that began earlier may still
+        use them; once none does, they can be deleted."""
+        current = {self._leaf(d, wid) for d, wid in self.pointers().items()}
+        days = [n for n in fs.list_names(self.spark, self.root) if n.startswith(f"{self.date_col}=")]
+        leaves = [f"{self.root}/{day}/{n}" for day in days for n in fs.list_names(self.spark, f"{self.root}/{day}")]
+        return sorted(set(leaves) - current)
 
     def read(self, dates: Iterable | None = None) -> DataFrame:
         """Committed rows of the given dates (all committed dates by default)."""
