@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: wall-clock timestamps without zone shifts, ANSI casts
-# that fail loudly on bad values, and adaptive execution for skewed keys.
+# that fail loudly on bad values, adaptive execution for skewed keys, and streaming state
+# that may outgrow an executor's memory.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -16,6 +17,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
