@@ -128,3 +128,15 @@ def test_passages_are_cut_out(spark, docs):
     assert kept[1].text == f"Before it, {' '.join(f'w{k}' for k in range(12))}; ! After." and kept[1].n_chars == len(kept[1].text)
     assert kept[3].text == "clean text."
     assert decontamination.contamination(docs([(1, "a")]), items.where("false")).first().contaminated is False
+
+
+def test_cuts_do_not_depend_on_the_number_of_blocks(spark, docs):
+    word = [f"w{k}" for k in range(40)]
+    items = spark.createDataFrame([(1, " ".join(word[:14])), (2, " ".join(word[8:22])), (3, " ".join(word[25:39]))], "item_id long, text string")
+    pad = " ".join(f"x{k}" for k in range(30))
+    texts = {1: f"{pad} {' '.join(word[:22])} end", 2: f"{' '.join(word[:12])} a b c d e f g h {' '.join(word[25:37])}",
+             3: f"{pad} {' '.join(word[8:13])} {' '.join(word[25:39])} {' '.join(word[13:22])}", 4: None, 5: "clean"}
+    rows = [*texts.items(), (1, texts[3]), (None, texts[1]), (None, "clean")]
+    once, often = (sorted(map(repr, decontamination.remove_items(docs(rows), items, block_words=n).collect())) for n in (10**6, 10))
+    assert often == once and len(once) == len(rows) - 1
+    assert any(f"text='{pad}  end'" in r for r in often)

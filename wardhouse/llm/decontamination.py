@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.common import arrow_type, text_bytes, text_rows
+from wardhouse.llm.common import arrow_type, staged, text_bytes, text_rows
 
 WINDOW = 10
 BLOCK_WORDS = 200_000  # words of items in one automaton; more items are handled in further passes
@@ -185,23 +185,25 @@ def _joined(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
-               block_words: int = BLOCK_WORDS) -> DataFrame:
-    """doc_id, n_words, spans (word ranges inside any occurrence of a window) and items (their
-    ids as strings) of every document.
+def numbered(docs: DataFrame) -> DataFrame:
+    """docs with a number for each row, _row, in a table of its own so that the numbers last."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "decontamination-rows")
 
-    Null and empty texts have no words. Items that don't fit into one automaton take further
-    passes over the documents, whose results are merged by doc_id; ids must then be unique."""
-    rows = docs.select(F.col(doc_id).alias("doc_id"), text_bytes(text))
-    kind, name = arrow_type(rows, "doc_id")
-    schema = f"doc_id {name}, n_words long, spans {SPANS}, items array<string>"
+
+def _search(rows: DataFrame, blocks: Sequence[ItemAutomaton]) -> DataFrame:
+    """The first column of `rows`, n_words, spans and items (see find_items). The second column is
+    the text as bytes. Several blocks take a pass each, merged by the first column, which must
+    then be unique."""
+    key = rows.columns[0]
+    kind, name = arrow_type(rows, key)
+    schema = f"{key} {name}, n_words long, spans {SPANS}, items array<string>"
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def frame(found: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([x[0] for x in found], kind), pa.array([x[1] for x in found], pa.int64()),
              pa.array([[{"start": a, "end": b} for a, b in x[2]] for x in found], span_type),
-             pa.array([sorted(x[3]) for x in found], pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
+             pa.array([sorted(x[3]) for x in found], pa.list_(pa.string()))], [key, "n_words", "spans", "items"])
 
     def search(automaton: ItemAutomaton):
         def run(batches):
@@ -212,22 +214,30 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
     def merge(batches):
         for batch in batches:
-            yield frame([(r["doc_id"], r["n_words"], _joined((x["start"], x["end"]) for part in r["spans"] for x in part),
+            yield frame([(r[key], r["n_words"], _joined((x["start"], x["end"]) for part in r["spans"] for x in part),
                           {x for part in r["items"] for x in part}) for r in batch.to_pylist()])
 
-    passes = [rows.mapInArrow(search(a), schema) for a in automata(items, window=window, block_words=block_words)]
-    if not passes:
-        passes = [rows.mapInArrow(search(ItemAutomaton([], window)), schema)]
-    found = passes[0]
-    if len(passes) > 1:
-        for more in passes[1:]:
+    found, *others = [rows.mapInArrow(search(a), schema) for a in blocks]
+    if others:
+        for more in others:
             found = found.union(more.where(F.size("items") > 0))
-        found = found.groupBy("doc_id").agg(
+        found = found.groupBy(key).agg(
             F.first("n_words").alias("n_words"), F.collect_list("spans").alias("spans"),
             F.collect_list("items").alias("items")).mapInArrow(merge, schema)
     return found
 
 
+def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
+               block_words: int = BLOCK_WORDS) -> DataFrame:
+    """doc_id, n_words, spans (word ranges inside any occurrence of a window) and items (their
+    ids as strings) of every document.
+
+    Null and empty texts have no words. Items that don't fit into one automaton take further
+    passes over the documents, whose results are merged by doc_id; ids must then be unique."""
+    blocks = list(automata(items, window=window, block_words=block_words)) or [ItemAutomaton([], window)]
+    return _search(docs.select(F.col(doc_id).alias("doc_id"), text_bytes(text)), blocks)
+
+
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: n_words, n_hit (words inside a window), n_items, items_sha256 (of the
     items' ids, sorted as strings and joined by commas) and contaminated (any hit)."""
@@ -250,29 +260,42 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_coverage: float = 0.5,
-                 text: str = "text", n_chars: str = "n_chars") -> DataFrame:
+                 text: str = "text", n_chars: str = "n_chars", block_words: int = BLOCK_WORDS) -> DataFrame:
     """`docs` with every passage cut out that a test item contains too, `window` words or more
     or a whole shorter item. Documents of which such passages make up more than
-    `max_coverage` of the words go. n_chars, where present, follows the text."""
+    `max_coverage` of the words go. n_chars, where present, follows the text.
+
+    The passages of all items are found in the original text before anything is cut."""
     schema = docs.schema
 
-    def clean(automaton: ItemAutomaton):
+    def cleaned(batch: pa.RecordBatch, found: list[tuple[int, list[tuple[int, int]]]]) -> pa.RecordBatch:
+        keep = [sum(b - a for a, b in spans) <= max_coverage * n for n, spans in found]
+        texts = [cut_words(t, spans) if spans and stays else t
+                 for t, stays, (_, spans) in zip(batch.column(text).to_pylist(), keep, found)]
+        at = batch.schema.get_field_index(text)
+        batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+        return batch.filter(pa.array(keep, pa.bool_()))
+
+    def search(automaton: ItemAutomaton):
         def run(batches):
             for batch in batches:
-                texts, keep = batch.column(text).to_pylist(), []
-                for k, t in enumerate(texts):
-                    words = words_of((t or "").encode("utf-8"))
-                    spans, _ = automaton.search(words)
-                    keep.append(sum(b - a for a, b in spans) <= max_coverage * len(words))
-                    if spans and keep[-1]:
-                        texts[k] = cut_words(t, spans)
-                at = batch.schema.get_field_index(text)
-                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-                yield batch.filter(pa.array(keep, pa.bool_()))
+                split = [words_of((t or "").encode("utf-8")) for t in batch.column(text).to_pylist()]
+                yield cleaned(batch, [(len(w), automaton.search(w)[0]) for w in split])
         return run
 
-    for automaton in automata(items, window=window):
-        docs = docs.mapInArrow(clean(automaton), schema)
+    def cut(batches):
+        for batch in batches:
+            spans = [[(x["start"], x["end"]) for x in row] for row in batch.column("_spans").to_pylist()]
+            yield cleaned(batch.select(schema.names), list(zip(batch.column("_n_words").to_pylist(), spans)))
+
+    blocks = list(automata(items, window=window, block_words=block_words))
+    if len(blocks) == 1:
+        docs = docs.mapInArrow(search(blocks[0]), schema)
+    elif blocks:
+        rows = numbered(docs)
+        found = _search(rows.select("_row", text_bytes(text)), blocks).select(
+            "_row", F.col("n_words").alias("_n_words"), F.col("spans").alias("_spans"))
+        docs = rows.join(found, "_row").mapInArrow(cut, schema)
     if n_chars in docs.columns:
         docs = docs.withColumn(n_chars, F.char_length(text).cast(schema[n_chars].dataType))
     return docs
