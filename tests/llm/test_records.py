@@ -68,6 +68,25 @@ def test_tool_calls_meet_their_results(spark):
     assert got[2, "v"].problems == ["no JSON object", "repeated"] and got[2, "w"].problems == ["missing text"]
 
 
+def test_calls_that_share_an_id_all_stay(spark):
+    say = lambda text: json.dumps({"text": text})
+    calls = [(1, 1, "a", None, "say", say("one")), (1, 1, "b", "a", "say", say("two")), (1, 3, "a", "a", "say", say("three")),
+             (1, 3, "b", "a", "say", say("four")), (1, 5, "a", None, "say", say("five")),
+             (2, 1, None, None, "say", say("six")), (2, 1, None, None, "say", say("six")), (None, 1, "a", None, "say", say("seven"))]
+    results = [(1, 2, "a", "r1"), (1, 2, "b", "r2"), (1, 4, "a", "r3"), (1, 4, "b", "r4"), (2, 2, None, "r6"), (2, 2, None, "r6"), (None, 2, "a", "r7")]
+    got = []
+    for r in link_tool_calls(
+            spark.createDataFrame(calls, "conv_id long, turn long, call_id string, after string, name string, arguments string"),
+            spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), TOOLS).collect():
+        m = json.loads(r.message)
+        got.append((r.conv_id, r.turn, r.call_id, r.depth, r.status, (m["arguments"] or {}).get("text"), m["result"]))
+    assert sorted(got, key=repr) == sorted([
+        (1, 1, "a", 0, "ok", "one", "r1"), (1, 1, "b", 1, "ok", "two", "r2"), (1, 3, "a", 1, "ok", "three", "r3"),
+        (1, 3, "b", 2, "ok", "four", "r4"), (1, 5, "a", 0, "unanswered", "five", None),
+        *[(2, 1, None, None, "unanswered", "six", None)] * 2, (None, 1, "a", None, "unanswered", "seven", None),
+        *[(2, 2, None, None, "unasked", None, "r6")] * 2, (None, 2, "a", None, "unasked", None, "r7")], key=repr)
+
+
 def test_long_chain_of_calls(spark):
     calls = [(1, k, f"c{k}", f"c{k - 1}" if k else None, "say", '{"text":"a"}') for k in range(70)]
     got = link_tool_calls(spark.createDataFrame(calls, "conv_id long, turn long, call_id string, after string, name string, arguments string"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.session import checkpoint_dir
@@ -70,6 +70,29 @@ def argument_problems(tools: Mapping[str, Mapping[str, Parameter]], name: Column
     return F.concat(F.array_compact(F.array(*checks)), extra)
 
 
+def _numbered(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that have both ids, identical ones as one with their number n. k counts the rows
+    of an id from 1, by turn."""
+    merged = rows.where("conv_id is not null and call_id is not null").groupBy(*CALL, "turn", *columns).agg(
+        F.count(F.lit(1)).alias("n"))
+    return merged.withColumn("k", F.row_number().over(Window.partitionBy(*CALL).orderBy("turn", *columns)))
+
+
+def _used_calls(asked: DataFrame) -> DataFrame:
+    """conv_id, call_id, k and used: which call of the id in `after` a call uses, where several
+    have that id. It is the last one up to the same turn; a call that names its own id uses
+    one of an earlier turn."""
+    shared = asked.where("k = 2").select("conv_id", F.col("call_id").alias("id"))
+    there = asked.select("conv_id", F.col("call_id").alias("id"), "turn", F.lit(1).alias("place"), F.col("k").alias("there"),
+                         F.lit(None).cast("string").alias("call_id"), F.lit(None).cast("int").alias("k"))
+    users = asked.where("after is not null").select(
+        "conv_id", F.col("after").alias("id"), "turn", F.when(F.col("after") == F.col("call_id"), 0).otherwise(2).alias("place"),
+        F.lit(None).cast("int").alias("there"), "call_id", "k")
+    so_far = Window.partitionBy("conv_id", "id").orderBy("turn", "place", "there").rowsBetween(Window.unboundedPreceding, 0)
+    return there.union(users).join(shared, ["conv_id", "id"], "left_semi").withColumn(
+        "used", F.last("there", ignorenulls=True).over(so_far)).where("k is not null").select(*CALL, "k", "used")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping[str, Parameter]]) -> DataFrame:
     """One row for each call, and for each result of a call that isn't there.
 
@@ -78,26 +101,31 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Ma
     Returns conv_id, depth, turn, call_id, status, problems and message. In the order of
     depth, turn and call_id, each call follows the one it uses. `status` is ok, invalid
     (see problems), unanswered, unasked (a result alone) or circular. `message` is
-    canonical JSON: keys sorted, no white space. Of calls or results that repeat an id, the
-    first by turn counts, and problems says "repeated". Rows without a conversation or call
-    id can't be linked: each group of them counts as one with a null id."""
-    first = lambda df, cols: df.groupBy(*CALL).agg(
-        F.min(F.struct("turn", *cols)).alias("one"), F.count(F.lit(1)).alias("n")).select(*CALL, "n", "one.*")
-    asked = first(calls, ["after", "name", "arguments"]).withColumn("asked", F.lit(True)).checkpoint()
-    answered = first(results, ["content"]).select(
-        F.col("conv_id").alias("answer_conv"), F.col("call_id").alias("answer_call"), F.col("turn").alias("answer_turn"), F.col("n").alias("answers"), "content", F.lit(True).alias("answered"))
-    depths = call_depths(asked.where("conv_id is not null and call_id is not null"))
-    placed = asked.join(depths.hint("shuffle_hash"), CALL, "left")
-    both = placed.join(answered.hint("shuffle_hash"), F.col("conv_id").eqNullSafe(F.col("answer_conv")) & F.col("call_id").eqNullSafe(
-        F.col("answer_call")), "full")
+    canonical JSON: keys sorted, no white space.
+
+    Identical calls or results count as one, and problems says "repeated". Where others share
+    an id, the first call by turn gets the first result, the second call the second result,
+    and so on; a result that is missing moves the later ones of its id. Rows without a
+    conversation or call id can't be linked, and each stays as a row of its own."""
+    asked = _numbered(calls, ["after", "name", "arguments"]).withColumn("asked", F.lit(True)).checkpoint()
+    answered = _numbered(results, ["content"]).select(
+        *CALL, "k", F.col("turn").alias("answer_turn"), F.col("n").alias("answers"), "content", F.lit(True).alias("answered"))
+    one = lambda name, k: F.when(F.col(name).isNotNull(), F.struct(F.col(name).alias("id"), k.alias("k")))
+    depths = call_depths(asked.join(_used_calls(asked), [*CALL, "k"], "left").select(
+        "conv_id", one("call_id", F.col("k")).alias("call_id"), one("after", F.coalesce("used", F.lit(1))).alias("after"))).select(
+        "conv_id", F.col("call_id.id").alias("call_id"), F.col("call_id.k").alias("k"), "depth")
+    placed = asked.join(depths.hint("shuffle_hash"), [*CALL, "k"], "left")
+    loose = lambda rows: rows.where("conv_id is null or call_id is null")
+    both = placed.join(answered.hint("shuffle_hash"), [*CALL, "k"], "full").unionByName(
+        loose(calls).select(*CALL, "turn", "after", "name", "arguments", F.lit(True).alias("asked")), allowMissingColumns=True).unionByName(
+        loose(results).select(*CALL, F.col("turn").alias("answer_turn"), "content", F.lit(True).alias("answered")), allowMissingColumns=True)
     parsed = F.try_parse_json("arguments")
     found = both.select(
-        F.coalesce("conv_id", "answer_conv").alias("conv_id"), F.coalesce("call_id", "answer_call").alias("call_id"),
-        F.coalesce("turn", "answer_turn").alias("turn"), "depth", "asked", "answered", "after", "name", "content", parsed.alias("parsed"),
-        F.when(F.col("asked"), F.concat(
-            argument_problems(tools, F.col("name"), F.col("arguments"), parsed),
+        *CALL, F.coalesce("turn", "answer_turn").alias("turn"), "depth", "asked", "answered", "after", "name", "content", parsed.alias("parsed"),
+        F.concat(
+            F.when(F.col("asked"), argument_problems(tools, F.col("name"), F.col("arguments"), parsed)).otherwise(F.array().cast("array<string>")),
             F.when((F.col("n") > 1) | (F.col("answers") > 1), F.array(F.lit("repeated"))).otherwise(F.array().cast("array<string>")),
-        )).otherwise(F.array().cast("array<string>")).alias("problems"))
+        ).alias("problems"))
     status = (F.when(F.col("asked").isNull(), "unasked").when(F.col("depth").isNull() & F.col("call_id").isNotNull() & F.col("conv_id").isNotNull(), "circular")
               .when(F.size("problems") > 0, "invalid").when(F.col("answered").isNull(), "unanswered").otherwise("ok"))
     message = F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")),
