@@ -76,6 +76,12 @@ def test_one_of_each_group_stays(docs):
     assert jaccard_join.similar_groups(docs([])).count() == 0
 
 
+def test_documents_without_an_id_stay(docs):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (None, "g h i j k l"), (None, "m n o p q r")]
+    kept = jaccard_join.keep_one_of_each(docs(rows)).collect()
+    assert sorted(r.text for r in kept) == ["a b c d e f", "g h i j k l", "m n o p q r"]
+
+
 def test_signature_tree_links_large_groups():
     rnd = random.Random(8)
     texts = [" ".join(edited([f"w{k}" for k in range(120)], rnd, rnd.randrange(9))) for _ in range(150)]

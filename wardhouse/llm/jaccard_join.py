@@ -224,7 +224,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of every component, with all its columns."""
+    """The document with the smallest id of every component, with all its columns. Documents
+    without an id are compared with nothing and all stay."""
     groups = similar_groups(docs, words, percent, doc_id)
     stays = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_stays"))
-    return docs.join(stays, F.col(doc_id) == F.col("_stays"), "left_semi")
+    return docs.join(stays, F.col(doc_id) == F.col("_stays"), "left_semi").union(docs.where(F.col(doc_id).isNull()))
