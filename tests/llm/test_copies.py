@@ -26,6 +26,12 @@ def test_copies_that_differ_in_white_space(spark):
     assert {r.doc_id for r in exact_dedup.drop_copies(df).collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_one_row_of_each_text_stays(docs):
+    rows = [(1, "a b"), (1, "a b"), (1, "ab"), (2, "ab"), (1, "other"), (None, "c"), (None, "c"), (None, "a b"), (3, "d"), (None, "d"), (4, None), (4, "")]
+    kept = [(r.doc_id, r.text or "") for r in exact_dedup.drop_copies(docs(rows)).collect()]
+    assert sorted(kept, key=repr) == sorted([(1, "a b"), (1, "other"), (None, "c"), (3, "d"), (4, "")], key=repr)
+
+
 def test_copies_in_an_empty_table(docs):
     assert exact_dedup.find_copies(docs([])).count() == 0
 

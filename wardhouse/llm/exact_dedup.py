@@ -43,18 +43,23 @@ def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                        F.sha2(body, 256).alias("digest"))
 
 
-def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", salts: int = SALTS) -> DataFrame:
+def _best_copies(docs: DataFrame, doc_id: str, text: str, salts: int = SALTS) -> DataFrame:
     """One row for each distinct normalised text: digest, check (a second hash and the length,
-    to tell texts of one digest apart), keep_id and group_size."""
+    to tell texts of one digest apart), best (see _candidate) and group_size."""
     rows = _keyed(docs, doc_id, text).select(
         "digest", "body", _candidate(F.col("text"), F.col("doc_id")).alias("best"),
         (F.spark_partition_id() % salts).alias("salt"))
     salted = rows.groupBy("digest", "salt", "body").agg(F.max("best").alias("best"), F.count(F.lit(1)).alias("n"))
     groups = salted.groupBy("digest", "body").agg(F.max("best").alias("best"), F.sum("n").alias("n"))
-    return groups.select("digest", _check("body"), _id_of(F.col("best")).alias("keep_id"), F.col("n").alias("group_size"))
+    return groups.select("digest", _check("body"), "best", F.col("n").alias("group_size"))
+
 
+def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", salts: int = SALTS) -> DataFrame:
+    """One row for each distinct normalised text: digest, check, keep_id and group_size."""
+    return _best_copies(docs, doc_id, text, salts).select("digest", "check", _id_of(F.col("best")).alias("keep_id"), "group_size")
 
-def _check(body: str) -> Column:
+
+def _check(body: str | Column) -> Column:
     return F.struct(F.xxhash64(body).alias("hash"), F.octet_length(body).alias("bytes")).alias("check")
 
 
@@ -73,6 +78,11 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sal
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of `docs` that stay, with all their columns. Ids must be unique."""
-    stays = copy_groups(docs, doc_id, text).select(F.col("keep_id").alias("_keep_id"))
-    return docs.join(stays, F.col(doc_id).eqNullSafe(F.col("_keep_id")), "left_semi")
+    """One row of `docs` for each distinct text, with all its columns: the longest original
+    text, then the smallest id. Of rows that repeat both, any one stays."""
+    body = normalized(F.col(text))
+    key = ["_digest", "_check", "_best"]
+    stays = _best_copies(docs, doc_id, text).select(*(F.col(k[1:]).alias(k) for k in key))
+    rows = docs.withColumns({"_digest": F.sha2(body, 256), "_check": _check(body), "_best": _candidate(F.col(text), F.col(doc_id).cast("long"))})
+    # The join has dealt the rows by this key, so what repeats is dropped where it lies.
+    return rows.join(stays, key, "left_semi").dropDuplicates(key).select(docs.columns)
