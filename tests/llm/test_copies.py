@@ -131,6 +131,13 @@ def test_contamination_equals_every_window(spark, docs, block_words):
             assert tuple(r)[1:] == hits(texts[r.doc_id], items, 5)
 
 
+def test_every_row_has_its_own_leaks(spark, docs):
+    items = spark.createDataFrame([(1, "a b c"), (2, "d e f"), (3, "g h i")], "item_id long, text string")
+    rows = [(1, "a b c x"), (1, "x d e f"), (None, "g h i"), (None, "none"), (None, "a b c d e f"), (2, None)]
+    once, often = (sorted(map(repr, decontamination.find_items(docs(rows), items, block_words=n).collect())) for n in (10**6, 3))
+    assert often == once and len(once) == len(rows)
+
+
 def test_passages_are_cut_out(spark, docs):
     item = "The quick brown fox jumps over the lazy dog again"
     items = spark.createDataFrame([(1, item)], "item_id long, text string")

@@ -230,12 +230,16 @@ def _search(rows: DataFrame, blocks: Sequence[ItemAutomaton]) -> DataFrame:
 def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
                block_words: int = BLOCK_WORDS) -> DataFrame:
     """doc_id, n_words, spans (word ranges inside any occurrence of a window) and items (their
-    ids as strings) of every document.
+    ids as strings) of every row of `docs`.
 
     Null and empty texts have no words. Items that don't fit into one automaton take further
-    passes over the documents, whose results are merged by doc_id; ids must then be unique."""
+    passes over the documents, whose results are merged row by row."""
+    rows = docs.select(F.col(doc_id).alias("doc_id"), text_bytes(text))
     blocks = list(automata(items, window=window, block_words=block_words)) or [ItemAutomaton([], window)]
-    return _search(docs.select(F.col(doc_id).alias("doc_id"), text_bytes(text)), blocks)
+    if len(blocks) == 1:
+        return _search(rows, blocks)
+    rows = numbered(rows)
+    return rows.select("_row", "doc_id").join(_search(rows.select("_row", "text"), blocks), "_row").drop("_row")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
