@@ -1,13 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from wardhouse.session import get_session
 
-TABLES = ["patients", "payers", "encounters", "procedures", "organizations", "encounter_files"]
-
 
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -36,10 +33,3 @@ def odd():
 @pytest.fixture(scope="session")
 def medium():
     return data_dir("sf0.01")
-
-
-def duck(folder: str, sql: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con.execute(sql).fetch_df()

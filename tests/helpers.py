@@ -2,9 +2,19 @@ import datetime
 import decimal
 import math
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = ["patients", "payers", "encounters", "procedures", "organizations", "encounter_files"]
+
+
+def duck(folder: str, sql: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con.execute(sql).fetch_df()
+
 
 def _value(v):
     if v is None or v is pd.NaT or v is pd.NA:
