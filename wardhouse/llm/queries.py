@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm import (decontamination, exact_dedup, jaccard_join, language, packing, quality, token_counts,
-                           toxicity, warc)
+from wardhouse.llm import (decontamination, exact_dedup, jaccard_join, language, line_frequency, packing, phrases, quality,
+                           token_counts, toxicity, warc)
 from wardhouse.session import scratch_root
 
 
@@ -60,3 +60,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents contain passages of benchmark items, and how much of them."""
     return decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are too short, too repetitive, or mostly lines that their host repeats everywhere."""
+    return line_frequency.judge(_table(spark, folder, "documents"))
