@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than apart, for each language.
 
-Phrases are counted one length at a time. A phrase can be frequent only if it is frequent without
-its last and without its first word, so each pass counts only phrases of which both are. Which
-shorter phrases are frequent is told by a bit array of fixed size: it never denies a frequent
-one, and what it lets through by mistake is counted and dropped. However large the corpus is,
-tasks receive no more than this array.
+Words are counted first, then pairs, then longer phrases. A phrase can be frequent only if all
+its words and pairs are, so each pass counts only such phrases. Which words and pairs are
+frequent is told by a bit array of fixed size: it never denies a frequent one, and what it lets
+through by mistake is counted and dropped. However large the corpus is, tasks receive no more
+than this array.
 
 Within a task, counts lie in a trie of word numbers whose containers are hash tables. A container
 that grows too large bursts into one for each next word. When the trie is full, its largest
@@ -119,68 +119,83 @@ class _Numbers(dict):
 
 
 class _Counter:
-    """The trie and the numbered words of one language within a task."""
+    """The tries and the numbered words of one language within a task, for phrases of `shortest` to
+    `longest` words; `likely` tells which shorter ones are frequent."""
 
-    def __init__(self, lang: str, length: int, likely: np.ndarray | None):
-        self.lang, self.length, self.bits = lang, length, likely
-        self.trie, self.numbers = PhraseTrie(length), _Numbers()
+    def __init__(self, lang: str, shortest: int, longest: int, likely: np.ndarray | None):
+        self.lang, self.shortest, self.longest, self.bits = lang, shortest, longest, likely
+        self.tries = {size: PhraseTrie(size) for size in range(shortest, longest + 1)}
+        self.numbers = _Numbers()
+
+    @property
+    def size(self) -> int:
+        return sum(trie.size for trie in self.tries.values())
 
     def count(self, texts: list[bytes]) -> None:
         tokens = words_and_breaks(b"\xff".join(texts))
         coded = np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))
         at = np.flatnonzero(coded)  # where phrases begin that may be frequent
-        if self.length > 1:
-            word_hash = np.array(self.numbers.hashes)[coded]
-            phrase_hash = np.full(len(coded), crc32(self.lang.encode()))
-            begins = np.zeros(len(coded) + 1, bool)
-            for size in range(1, self.length):
-                phrase_hash[at] = _next_hash(phrase_hash[at], word_hash[at + size - 1], 8 * len(self.bits))
-                bit = phrase_hash[at]
-                at = at[self.bits[bit >> 3] >> (bit & 7) & 1 == 1]
+        if self.shortest > 1:
+            word_hash, phrase_hash = np.array(self.numbers.hashes)[coded], np.full(len(coded), crc32(self.lang.encode()))
+        begins = np.zeros(len(coded) + 1, bool)
+        for size in range(1, self.longest + 1):
+            if size > 1:  # likely if it is so without its first and without its last word
                 begins[:] = False
                 begins[at] = True
-                at = at[begins[at + 1]]  # the next longer phrase is likely if it is without either end
+                at = at[begins[at + 1]]
+            if size >= self.shortest:
+                self._add(coded, at, size)
+                continue
+            phrase_hash[at] = bit = _next_hash(phrase_hash[at], word_hash[at + size - 1], 8 * len(self.bits))
+            at = at[self.bits[bit >> 3] >> (bit & 7) & 1 == 1]
+
+    def _add(self, coded: np.ndarray, at: np.ndarray, size: int) -> None:
         top = len(self.numbers.words)
         name, phrases = coded[at], np.arange(top)[:, None]
-        for size in range(2, self.length + 1):
-            named, name = np.unique(name * top + coded[at + size - 1], return_inverse=True)
+        for k in range(1, size):
+            named, name = np.unique(name * top + coded[at + k], return_inverse=True)
             phrases = np.column_stack([phrases[named // top], named % top])
         counts = np.bincount(name, minlength=len(phrases))
         met = np.flatnonzero(counts)
-        self.trie.add(list(zip(*phrases[met].T.tolist())), counts[met].tolist())
+        self.tries[size].add(list(zip(*phrases[met].T.tolist())), counts[met].tolist())
 
     def runs(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
-        """What leaves the trie, in sorted runs of whole subtrees."""
-        words, run = pa.array(self.numbers.words, pa.binary()).cast(pa.string()), []
-        for subtree in self.trie.spill(keep):
-            run += subtree
-            if len(run) > 100_000:
-                yield self._run(words, run)
-                run = []
-        if run:
-            yield self._run(words, run)
-
-    def _run(self, words: pa.Array, run: list[tuple[tuple[int, ...], int]]) -> pa.RecordBatch:
+        """What leaves the tries, in sorted runs of whole subtrees, until each has at most `keep` phrases."""
+        words = pa.array(self.numbers.words, pa.binary()).cast(pa.string())
+        for size, trie in self.tries.items():
+            run = []
+            for subtree in trie.spill(keep):
+                run += subtree
+                if len(run) > 100_000:
+                    yield self._run(words, size, run)
+                    run = []
+            if run:
+                yield self._run(words, size, run)
+
+    def _run(self, words: pa.Array, size: int, run: list[tuple[tuple[int, ...], int]]) -> pa.RecordBatch:
         phrases, counts = zip(*run)
         phrase = pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in zip(*phrases)), " ")
-        batch = pa.record_batch([pa.repeat(self.lang, len(run)), phrase, pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
-        return batch.take(pc.sort_indices(phrase))
+        columns = [pa.repeat(self.lang, len(run)), phrase, pa.repeat(pa.scalar(size, pa.int32()), len(run)), pa.array(counts, pa.int64())]
+        return pa.record_batch(columns, ["lang", "phrase", "size", "n"]).take(pc.sort_indices(phrase))
 
 
-def count_phrases(docs: DataFrame, length: int, likely=None, phrases: int = TRIE_PHRASES, text_size: int = TRIE_BYTES) -> DataFrame:
-    """lang, phrase and n: how often each phrase of `length` words occurs, of those that `likely` (a
-    broadcast bit array of shorter phrases) lets through."""
+def count_phrases(docs: DataFrame, shortest: int, longest: int, likely=None, phrases: int = TRIE_PHRASES,
+                  text_size: int = TRIE_BYTES) -> DataFrame:
+    """lang, phrase, size (in words) and n: how often each phrase of `shortest` to `longest` words
+    occurs. `likely`, a broadcast bit array of all shorter phrases that are frequent, lets those out
+    that can't be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, _Counter] = {}
+        bits = np.frombuffer(likely.value, np.uint8) if likely is not None else None
         for langs, texts in text_rows(batches):
             for lang in dict.fromkeys(langs):
                 if lang not in counters:
-                    counters[lang] = _Counter(lang, length, np.frombuffer(likely.value, np.uint8) if likely is not None else None)
+                    counters[lang] = _Counter(lang, shortest, longest, bits)
                 counters[lang].count([t for t, of in zip(texts, langs) if of == lang and t])
-            if sum(c.trie.size for c in counters.values()) > phrases:
+            if sum(c.size for c in counters.values()) > phrases:
                 for c in counters.values():
-                    yield from c.runs(c.trie.size // 2)
+                    yield from c.runs(c.size // (2 * len(c.tries)))
             if sum(c.numbers.bytes for c in counters.values()) > text_size:
                 for c in counters.values():
                     yield from c.runs()
@@ -189,8 +204,8 @@ def count_phrases(docs: DataFrame, length: int, likely=None, phrases: int = TRIE
             yield from c.runs()
 
     rows = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), text_bytes())
-    runs = rows.mapInArrow(count, "lang string, phrase string, n long")
-    return runs.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    runs = rows.mapInArrow(count, "lang string, phrase string, size int, n long")
+    return runs.repartition("lang", "phrase").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def _bit_array(frequent: DataFrame, bits: int) -> np.ndarray:
@@ -211,17 +226,15 @@ def _spaced(words: Column | str, start, length) -> Column:
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to `longest` words that occur at least `least` times in their language
     (lang, phrase, size, n), and the number of words of each language (lang, words)."""
-    words = staged(count_phrases(docs, 1), "words")
-    levels, likely = [], 0
-    for size in range(1, longest + 1):
-        if size == 1:
-            found = words.where(F.col("n") >= least)
-        else:
-            bits_so_far = docs.sparkSession.sparkContext.broadcast(likely.tobytes())
-            found = staged(count_phrases(docs, size, bits_so_far).where(F.col("n") >= least), f"phrases-{size}")
-        levels.append(found.select("lang", "phrase", F.lit(size).alias("size"), "n"))
-        if size < longest:
+    words = staged(count_phrases(docs, 1, 1), "words")
+    levels = [words.where(F.col("n") >= least)]
+    likely = 0
+    # Few phrases of three words or more are left once their pairs are known: one pass for all.
+    for shortest, last in [(2, 2), (3, longest)]:
+        if shortest <= min(last, longest):
             likely = likely | _bit_array(levels[-1], bits)
+            told = docs.sparkSession.sparkContext.broadcast(likely.tobytes())
+            levels.append(staged(count_phrases(docs, shortest, last, told).where(F.col("n") >= least), f"phrases-{shortest}"))
     return reduce(DataFrame.unionByName, levels), words.groupBy("lang").agg(F.sum("n").alias("words"))
 
 
