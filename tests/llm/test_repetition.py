@@ -143,7 +143,8 @@ def test_rules_equal_plain_counts(docs):
 
 
 def test_lines_of_one_host_go(spark):
-    body = lambda k, n: "\n".join(" ".join(f"w{k}x{i}y{j}" for j in range(10)) for i in range(n))
+    name = lambda k: chr(97 + k // 26) + chr(97 + k % 26)  # numbers don't tell lines apart
+    body = lambda k, n: "\n".join(" ".join(f"w-{name(k)}-{name(i)}-{name(j)}" for j in range(10)) for i in range(n))
     menu, notice = "Home | News  | Page 1", " ".join(f"cookie{i}" for i in range(60))
     rows = [(k, f"{menu.replace('1', str(k))}\n{body(k, 6)}", "a.example") for k in range(30)]
     rows += [(100 + k, f"{notice}\nown words {k}", "a.example") for k in range(15)]  # little of their own
