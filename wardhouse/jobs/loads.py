@@ -49,6 +49,18 @@ def load_day(spark: SparkSession, folder: str, day=RUN_DATE) -> DataFrame:
     return loads.load_day(wh, src, d).select(*MART_COLUMNS)
 
 
+def load_date(spark: SparkSession, folder: str, warehouse: str, day, rules: str = loads.CORRECTED) -> DataFrame:
+    """The daily run: load `day` from the extracts in `folder` into the warehouse stored in the
+    folder `warehouse`, which is begun if it is empty; returns the mart rows of `day`.
+
+    A date that is loaded already, and rules other than those the warehouse was loaded by, are
+    refused before anything is written."""
+    if rules not in (loads.CORRECTED, loads.AS_WRITTEN):
+        raise ValueError(f"unknown rules: {rules}")
+    wh = Warehouse(spark, warehouse)
+    return loads.load_day(wh, Sources.read(spark, folder), day, as_written=rules == loads.AS_WRITTEN).select(*MART_COLUMNS)
+
+
 def backfill_range(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
     """Load [start, end] from an empty warehouse; returns the mart rows of the range."""
     wh = new_warehouse(spark, "backfill")
@@ -135,6 +147,7 @@ def restate_late_days(spark: SparkSession, folder: str, start=RUN_START, end=RUN
 LOAD_DAY_SQL = sqltext.daily_encounter("2022-01-05", "2022-01-05")
 BACKFILL_RANGE_SQL = sqltext.daily_encounter("2022-01-01", "2022-01-12")
 FACT_ENCOUNTER_UPSERT_SQL = sqltext.fact_encounter_rows("2022-01-01", "2022-01-12")
+LOAD_DAY_AS_WRITTEN_SQL = f"SELECT * FROM ({sqltext.mart_as_written('2022-01-01', '2022-01-05')}) WHERE date = DATE '2022-01-05'"
 BACKFILL_AS_WRITTEN_SQL = sqltext.mart_as_written("2022-01-01", "2022-01-12")
 ERASE_PATIENTS_SQL = sqltext.mart_without_patients("2022-01-01", "2022-01-12", "00")
 RESTATE_LATE_DAYS_SQL = sqltext.restated_days("2022-01-01", "2022-01-12")

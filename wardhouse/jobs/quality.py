@@ -49,8 +49,8 @@ def check_not_null(spark: SparkSession, folder: str, start=RUN_START, end=RUN_EN
     pat_rows = dims.silver_snapshots(src.patients, dims.PATIENT, start, end).distinct()
     pat = null_counts_by(pat_rows.withColumnRenamed("load_date", "run_date"), schemas.REQUIRED["dim_patient"],
                          "dim_patient", "run_date")
-    dp = dims.history_between(src.patients, dims.PATIENT, start, end)
-    dy = dims.history_between(src.payers, dims.PAYER, start, end)
+    dp = dims.known_between(src.patients, dims.PATIENT, start, end)
+    dy = dims.known_between(src.payers, dims.PAYER, start, end)
     enc = facts.encounter_fact_rows(facts.encounter_candidates(src.encounters, start, end), dp, dy, start, end)
     enc_n = null_counts_by(enc.withColumnRenamed("date", "run_date"), schemas.REQUIRED["fact_encounter"],
                            "fact_encounter", "run_date")

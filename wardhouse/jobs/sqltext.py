@@ -514,11 +514,14 @@ def increments_all_dates() -> str:
 UNION ALL SELECT *, CAST(STOP AS DATE) FROM encounters WHERE STOP IS NOT NULL AND CAST(STOP AS DATE) <> CAST(START AS DATE)"""
 
 
-def stream_daily_counts(hours: int = 48) -> str:
-    return f"""WITH c AS (SELECT * FROM encounters WHERE STOP IS NOT NULL AND loaded_at <= STOP + INTERVAL {hours} HOUR
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1)
-SELECT CAST(STOP AS DATE) AS date, trim(upper(ENCOUNTERCLASS)) AS class, count(DISTINCT id) AS encounters,
-  CAST(sum(TOTAL_CLAIM_COST) AS DECIMAL(18,2)) AS claim_amount FROM c GROUP BY ALL"""
+def stream_daily_counts(hours: int = 48, closes_after_days: int = 3) -> str:
+    """Each day as it stood when it closed: an encounter counts where its last row by then stops."""
+    return f"""WITH c AS (SELECT DISTINCT id, loaded_at, CAST(STOP AS DATE) AS date, trim(upper(ENCOUNTERCLASS)) AS class, TOTAL_CLAIM_COST AS claim
+  FROM encounters WHERE STOP IS NOT NULL AND loaded_at <= STOP + INTERVAL {hours} HOUR),
+days AS (SELECT DISTINCT date AS day FROM c),
+last AS (SELECT day, c.* FROM days JOIN c ON c.loaded_at < day + INTERVAL {closes_after_days} DAY
+  QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY loaded_at DESC) = 1)
+SELECT date, class, count(*) AS encounters, CAST(sum(claim) AS DECIMAL(18,2)) AS claim_amount FROM last WHERE date = day GROUP BY ALL"""
 
 
 def restated_days(start: str, end: str) -> str:

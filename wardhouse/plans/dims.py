@@ -56,6 +56,15 @@ def history_between(raw: DataFrame, spec: DimSpec, start, end, prior: DataFrame
     return history(silver_snapshots(raw, spec, start, end), spec, prior, append_only)
 
 
+def known_between(raw: DataFrame, spec: DimSpec, start, end) -> DataFrame:
+    """From which date on each id has a valid version, as one open version without a number. Enough
+    to tell which facts find a version, and much cheaper than the history."""
+    rows = prepare(silver_snapshots(raw, spec, start, end), spec).rows
+    return rows.groupBy(spec.natural_key).agg(F.min(LOAD_DATE).alias("start_date")).select(
+        spec.natural_key, F.lit(1).cast("long").alias(spec.surrogate), "start_date",
+        F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("is_active"))
+
+
 def skipped_between(raw: DataFrame, spec: DimSpec, start, end) -> DataFrame:
     return prepare(silver_snapshots(raw, spec, start, end), spec).skipped
 

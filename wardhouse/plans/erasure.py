@@ -21,7 +21,7 @@ PATIENT_COLUMNS = {
 
 def dates_with(table: DatedTable, condition, chosen: DataFrame) -> list:
     """The dates on which a table has rows that meet `condition` with a row of `chosen`."""
-    return [r[0] for r in table.read().join(chosen, condition, "left_semi").select(table.date_col).distinct().collect()]
+    return [r[0] for r in table.stored().join(chosen, condition, "left_semi").select(table.date_col).distinct().collect()]
 
 
 def erase_patients(wh: Warehouse, patients: DataFrame) -> None:
@@ -50,6 +50,6 @@ def erase_patients(wh: Warehouse, patients: DataFrame) -> None:
         table, same_patient = wh.table(name), clean_text(column) == F.col("_chosen")
         dates = dates_with(table, same_patient, chosen)
         if dates:
-            table.write(table.read(dates).join(chosen, same_patient, "left_anti"), dates)
+            table.write(table.stored(dates).join(chosen, same_patient, "left_anti"), dates)
     versions.unpersist()
     chosen.unpersist()

@@ -17,7 +17,7 @@ reload_from takes a date and all later ones out and loads them again.
 With as_written=True a load follows the simpler rules of the original reports: only the
 first disallowed character of a text is deleted, dimension versions are never closed, and
 the mart repeats an encounter's money for each of its procedures. Rows for which several
-versions are valid are quarantined.
+versions are valid are quarantined. A warehouse keeps to the rules of its first load.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from wardhouse.sources.tables import Sources
 from wardhouse.sources.warehouse import Warehouse
 
 LOAD_DATE = "load_date"
+CORRECTED, AS_WRITTEN = "corrected", "as_written"  # the rules of a warehouse
 STEPS = [
     "bronze_patients", "bronze_payers", "bronze_encounters", "bronze_procedures",
     "silver_patients", "silver_payers", "silver_encounters", "silver_procedures",
@@ -96,23 +97,6 @@ def land_silver(wh: Warehouse, days: list[dt.date], stop_after: str | None = Non
 
 # --- dimensions ----------------------------------------------------------------------
 
-def _states(history: DataFrame, days: list[dt.date]) -> DataFrame:
-    """The dimension state after each of `days`, tagged as_of, from one history.
-
-    A version belongs to the state of every day from its start (or the first day) on;
-    in states before its close it is active with no end date.
-    """
-    first, last = days[0], days[-1]
-    exploded = history.withColumn(
-        "as_of", F.explode(F.sequence(F.greatest(F.col("start_date"), F.lit(first)), F.lit(last)))
-    )
-    later = F.col("end_date").isNotNull() & (F.col("end_date") > F.col("as_of"))
-    return (
-        exploded.withColumn("is_active", F.when(later, F.lit(True)).otherwise(F.col("is_active")))
-        .withColumn("end_date", F.when(later, F.lit(None).cast("date")).otherwise(F.col("end_date")))
-    )
-
-
 def guard_dimension(wh: Warehouse, name: str, day) -> None:
     loaded = wh.table(name).committed_dates()
     if loaded and loaded[-1] >= as_date(day):
@@ -120,10 +104,12 @@ def guard_dimension(wh: Warehouse, name: str, day) -> None:
 
 
 def load_dimension(wh: Warehouse, spec: dims.DimSpec, days: list[dt.date], as_written: bool = False) -> DataFrame:
-    """Apply the silver snapshots of `days` to the state before them and write one state
-    per day. Returns the resulting history."""
+    """Apply the silver snapshots of `days` to the state before them and store what changed on
+    each day. Returns the resulting history."""
     table = wh.table(spec.name)
-    prior_day, prior = table.read_latest_before(days[0])
+    _, prior = table.read_latest_before(days[0])
+    if prior is not None:
+        prior = prior.drop(table.date_col)
     rows = wh.table(f"silver_{spec.name.split('_')[1]}s").read(days)
     prepared = dims.prepare(rows, spec)
     kept, skipped_rows = prepared.rows.persist(), prepared.skipped.persist()
@@ -131,7 +117,7 @@ def load_dimension(wh: Warehouse, spec: dims.DimSpec, days: list[dt.date], as_wr
     history = apply(kept, spec.natural_key, spec.attrs, spec.surrogate, LOAD_DATE, prior)
     history = dims.order_columns(history, spec).persist()
     ensure_no_nulls(history, [spec.natural_key, spec.surrogate] + list(spec.required), spec.name)
-    table.write(_states(history, days), days)
+    table.write_changes(history, days)
     skipped = skipped_rows.select(LOAD_DATE, F.col(spec.natural_key).alias("natural_key"), "reason")
     wh.table(f"{spec.name}_skipped").write(skipped, days)
     kept.unpersist()
@@ -213,23 +199,33 @@ def load_mart(wh: Warehouse, days: list[dt.date], replace: bool = False, as_writ
 
 # --- whole loads -------------------------------------------------------------------------
 
-def load_day(wh: Warehouse, src: Sources, day, stop_after: str | None = None) -> DataFrame:
+def guard_rules(wh: Warehouse, as_written: bool) -> str:
+    """All dates of a warehouse are loaded by the same rules; refuse others."""
+    rules = AS_WRITTEN if as_written else CORRECTED
+    if wh.rules not in (None, rules):
+        raise LoadRefused(f"the warehouse is loaded by the rules {wh.rules}, not {rules}")
+    return rules
+
+
+def load_day(wh: Warehouse, src: Sources, day, stop_after: str | None = None, as_written: bool = False) -> DataFrame:
     """Run one date from raw extracts to mart; returns the mart rows of that date."""
     d = as_date(day)
     days = [d]
+    rules = guard_rules(wh, as_written)
     guard_dimension(wh, "dim_patient", d)
     guard_dimension(wh, "dim_payer", d)
     for name in ("fact_encounter", "fact_procedure", "daily_encounter"):
         guard_day_loaded(wh, name, days)
+    wh.settle_rules(rules)
     land_bronze(wh, src, days)
     _stop("bronze_procedures", stop_after)
-    land_silver(wh, days, stop_after)
-    patient = load_dimension(wh, dims.PATIENT, days)
+    land_silver(wh, days, stop_after, as_written=as_written)
+    patient = load_dimension(wh, dims.PATIENT, days, as_written)
     _stop("dim_patient", stop_after)
-    payer = load_dimension(wh, dims.PAYER, days)
+    payer = load_dimension(wh, dims.PAYER, days, as_written)
     _stop("dim_payer", stop_after)
-    load_facts(wh, src, patient, payer, days, stop_after=stop_after)
-    load_mart(wh, days)
+    load_facts(wh, src, patient, payer, days, stop_after=stop_after, as_written=as_written)
+    load_mart(wh, days, as_written=as_written)
     patient.unpersist()
     payer.unpersist()
     return wh.daily_encounter.read(days)
@@ -248,12 +244,14 @@ def backfill_range(wh: Warehouse, src: Sources, start, end, stop_after: str | No
     in one set-based pass that replaces any partial writes of an interrupted run.
     """
     wanted = date_range(start, end)
+    rules = guard_rules(wh, as_written)
     done = set(completed_dates(wh))
     pending = [d for d in wanted if d not in done]
     if pending:
         later_done = [d for d in done if d > pending[0]]
         if later_done:
             raise LoadRefused(f"dates {sorted(later_done)} are loaded after the pending date {pending[0]}")
+        wh.settle_rules(rules)
         land_bronze(wh, src, pending)
         _stop("bronze_procedures", stop_after)
         land_silver(wh, pending, stop_after, as_written=as_written)
@@ -278,7 +276,7 @@ def reload_from(wh: Warehouse, src: Sources, day) -> DataFrame:
         return wh.daily_encounter.read([])
     for name in reversed(STEPS):
         wh.table(name).remove(d for d in wh.table(name).committed_dates() if d >= as_date(day))
-    return backfill_range(wh, src, days[0], days[-1])
+    return backfill_range(wh, src, days[0], days[-1], as_written=wh.rules == AS_WRITTEN)
 
 
 def interrupted_dates(wh: Warehouse) -> list[dt.date]:

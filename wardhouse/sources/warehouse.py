@@ -27,11 +27,13 @@ from pyspark.sql import types as T
 
 from wardhouse import schemas
 from wardhouse.functions.temporal import as_date
+from wardhouse.operators.latest import latest_versions
 from wardhouse.sources import fs
 
 WRITE_ID = "write_id"
 COMMITS = "_commits"
 WRITES = "_writes"  # one marker for each finished write; only these count
+RULES = "_rules"  # holds one empty file, named after the rules of all loads
 REMOVED = "-removed"  # ends the id of a write that takes dates out of the table
 
 
@@ -130,6 +132,10 @@ class DatedTable:
         data = self.spark.read.schema(self._full_schema()).option("basePath", self.root).parquet(*leaves)
         return data.select(*schemas.names(self.schema))
 
+    def stored(self, dates: Iterable | None = None) -> DataFrame:
+        """The rows as they are stored, to be written back after a correction."""
+        return self.read(dates)
+
     def read_latest_before(self, day) -> tuple[dt.date | None, DataFrame | None]:
         """The latest committed date strictly before `day` and its rows."""
         d = as_date(day)
@@ -140,6 +146,35 @@ class DatedTable:
         return last, self.read([last])
 
 
+class HistoryTable(DatedTable):
+    """A versioned dimension, stored as changes: a date holds only the versions that it opened or
+    closed. `read` gives the whole dimension as it stood after each date, worked out from the
+    changes up to then, so a date without changes stores no rows."""
+
+    @property
+    def key(self) -> str:
+        return next(f.name for f in self.schema.fields if f.name != self.date_col)  # the surrogate key leads
+
+    def stored(self, dates: Iterable | None = None) -> DataFrame:
+        return DatedTable.read(self, dates)
+
+    def write_changes(self, history: DataFrame, days: list[dt.date]) -> None:
+        """Store what the versions of `history` that begin or end on `days` changed."""
+        date, kept = self.date_col, [f.name for f in self.schema.fields if f.name not in (self.date_col, "end_date", "is_active")]
+        opened = F.struct(F.col("start_date").alias(date), F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("is_active"))
+        closed = F.struct(F.col("end_date").alias(date), "end_date", "is_active")
+        self.write(history.select(*kept, F.inline(F.array(opened, closed))).where(F.col(date).isin(days)), days)
+
+    def read(self, dates: Iterable | None = None) -> DataFrame:
+        loaded = self.committed_dates()
+        wanted = loaded if dates is None else sorted(set(loaded) & {self._norm(d) for d in dates})
+        changes = self.stored([d for d in loaded if wanted and d <= wanted[-1]])
+        later = F.filter(F.array(*map(F.lit, wanted)).cast("array<date>"), lambda d: d >= F.col(self.date_col))
+        states = changes.withColumn("_state", F.explode(later))
+        return latest_versions(states, [self.key, "_state"], self.date_col).withColumn(self.date_col, F.col("_state")).select(
+            *schemas.names(self.schema))
+
+
 class BucketedTable:
     """A keyed table split into hash buckets of its key; an upsert rewrites only the
     buckets its rows fall into (copy-on-write per bucket), so a micro-batch that touches
@@ -194,8 +229,9 @@ class SnapshotTable:
         v = self._versions()
         return max(v) if v else None
 
-    def read(self) -> DataFrame:
-        v = self._versions()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current version, or the last one before the version `before`."""
+        v = {k: wid for k, wid in self._versions().items() if before is None or k < before}
         if not v:
             return self.spark.createDataFrame([], self.schema)
         top = max(v)
@@ -250,7 +286,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._tables = {n: DatedTable(spark, f"{self.root}/{p}", s, c) for n, (p, s, c) in TABLES.items()}
+        self._tables = {n: (HistoryTable if c == "as_of" else DatedTable)(spark, f"{self.root}/{p}", s, c)
+                        for n, (p, s, c) in TABLES.items()}
 
     def __getattr__(self, name: str) -> DatedTable:
         tables = self.__dict__.get("_tables", {})
@@ -260,3 +297,12 @@ class Warehouse:
 
     def table(self, name: str) -> DatedTable:
         return self._tables[name]
+
+    @property
+    def rules(self) -> str | None:
+        """By which rules the warehouse is loaded; None before its first load."""
+        return next(iter(fs.list_names(self.spark, f"{self.root}/{RULES}")), None)
+
+    def settle_rules(self, rules: str) -> None:
+        if self.rules is None:
+            fs.touch(self.spark, f"{self.root}/{RULES}/{rules}")
