@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardhouse import schemas
+from wardhouse.sources.csv_files import read_csv
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,9 +33,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the CSV files of one extract in `path`, each with a header line, in the declared
     types. Columns are found by name in any case. Quoted fields may hold line breaks, commas
     and doubled quotes; an empty field is NULL, a quoted empty one the empty string."""
-    # nullValue is what the parser puts for an unquoted empty field; no field can hold it.
-    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', nullValue="\u0000", emptyValue="",
-                         maxCharsPerColumn=-1, mode="FAILFAST")
+    raw = read_csv(spark, path)
     return raw.select(*(_typed(f.name, f.dataType) for f in schemas.SOURCES[name].fields))
 
 
