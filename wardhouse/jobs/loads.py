@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse import schemas
 from wardhouse.functions.temporal import as_date, date_range
 from wardhouse.jobs.window import RUN_DATE, RUN_END, RUN_START
-from wardhouse.plans import dims, erasure, loads
+from wardhouse.plans import active_patients, dims, erasure, loads
 from wardhouse.session import scratch_root
 from wardhouse.sources.tables import Sources, read_table
 from wardhouse.sources.warehouse import Warehouse
@@ -67,6 +67,14 @@ def backfill_range(spark: SparkSession, folder: str, start=RUN_START, end=RUN_EN
     return loads.backfill_range(wh, Sources.read(spark, folder), start, end).select(*MART_COLUMNS)
 
 
+def payer_active_patients(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
+    """Each payer's distinct patients per day, over seven days and to date, after a backfill."""
+    wh, days = new_warehouse(spark, "active-patients"), date_range(start, end)
+    loads.backfill_range(wh, Sources.read(spark, folder), start, end)
+    active_patients.store_payer_patients(wh, days)
+    return active_patients.payer_active_patients(wh, days)
+
+
 def backfill_from_csv(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
     """The daily mart after loading the whole window from CSV extracts in `folder`."""
     wh = new_warehouse(spark, "backfill-csv")
@@ -149,5 +157,6 @@ BACKFILL_RANGE_SQL = sqltext.daily_encounter("2022-01-01", "2022-01-12")
 FACT_ENCOUNTER_UPSERT_SQL = sqltext.fact_encounter_rows("2022-01-01", "2022-01-12")
 LOAD_DAY_AS_WRITTEN_SQL = f"SELECT * FROM ({sqltext.mart_as_written('2022-01-01', '2022-01-05')}) WHERE date = DATE '2022-01-05'"
 BACKFILL_AS_WRITTEN_SQL = sqltext.mart_as_written("2022-01-01", "2022-01-12")
+PAYER_ACTIVE_PATIENTS_SQL = sqltext.payer_active_patients("2022-01-01", "2022-01-12")
 ERASE_PATIENTS_SQL = sqltext.mart_without_patients("2022-01-01", "2022-01-12", "00")
 RESTATE_LATE_DAYS_SQL = sqltext.restated_days("2022-01-01", "2022-01-12")

@@ -182,6 +182,16 @@ FROM fe e LEFT JOIN pc ON pc.encounter_id = e.encounter_id AND pc.date = e.date
 GROUP BY ALL"""
 
 
+def payer_active_patients(start: str, end: str) -> str:
+    return f"""WITH f AS (SELECT fe.date, p.patient_id, y.payer_id FROM ({fact_encounter_rows(start, end)}) fe
+  JOIN ({dim_patient(end)}) p USING (dim_patient_key) JOIN ({dim_payer(end)}) y USING (dim_payer_key)),
+g AS (SELECT * FROM f UNION ALL SELECT date, patient_id, NULL FROM f),
+s AS (SELECT d.date, p.payer_id FROM ({_dates_sql(start, end)}) d, (SELECT DISTINCT payer_id FROM g) p)
+SELECT s.date, s.payer_id, count(DISTINCT CASE WHEN g.date = s.date THEN patient_id END) AS patients_day,
+  count(DISTINCT CASE WHEN g.date > s.date - 7 THEN patient_id END) AS patients_week, count(DISTINCT patient_id) AS patients_to_date
+FROM s LEFT JOIN g ON g.payer_id IS NOT DISTINCT FROM s.payer_id AND g.date <= s.date GROUP BY ALL"""
+
+
 def mart_without_patients(start: str, end: str, ending: str) -> str:
     """The mart from the facts of all patients but those whose id ends in `ending`."""
     erased = f"""SELECT dim_patient_key FROM ({dim_patient(end)})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.text import clean_text
 from wardhouse.plans import mart
+from wardhouse.plans.active_patients import store_payer_patients
 from wardhouse.sources.warehouse import DatedTable, Warehouse
 
 # The column that names the patient. The dimension comes last: it leads to the facts, so an
@@ -46,6 +47,9 @@ def erase_patients(wh: Warehouse, patients: DataFrame) -> None:
     for table, dates in zip(facts, touched):
         if dates:
             table.write(table.read(dates).join(versions, same_version, "left_anti"), dates)
+    counted = sorted(set(touched[0]) & set(wh.payer_patients.committed_dates()))
+    if counted:
+        store_payer_patients(wh, counted)
     for name, column in PATIENT_COLUMNS.items():
         table, same_patient = wh.table(name), clean_text(column) == F.col("_chosen")
         dates = dates_with(table, same_patient, chosen)

@@ -255,6 +255,8 @@ QUARANTINE_PROCEDURE = T.StructType(
 )
 SKIPPED = schemas.struct(("load_date", schemas.D), ("natural_key", schemas.S), ("reason", schemas.S))
 
+PAYER_PATIENTS = schemas.struct(("date", schemas.D), ("payer_id", schemas.S), ("bucket", schemas.L), ("members", T.BinaryType()))
+
 # name -> (layer folder, schema, date column)
 TABLES = {
     "bronze_patients": ("bronze/patients", _with_date(schemas.PATIENTS, "load_date"), "load_date"),
@@ -273,6 +275,7 @@ TABLES = {
     "fact_encounter": ("gold/fact_encounter", schemas.FACT_ENCOUNTER, "date"),
     "fact_procedure": ("gold/fact_procedure", schemas.FACT_PROCEDURE, "date"),
     "daily_encounter": ("gold/daily_encounter", schemas.DAILY_ENCOUNTER, "date"),
+    "payer_patients": ("gold/payer_patients", PAYER_PATIENTS, "date"),
     "fact_encounter_quarantine": ("quarantine/fact_encounter", QUARANTINE_ENCOUNTER, "date"),
     "fact_procedure_quarantine": ("quarantine/fact_procedure", QUARANTINE_PROCEDURE, "date"),
     "dim_patient_skipped": ("quarantine/dim_patient_skipped", SKIPPED, "load_date"),
