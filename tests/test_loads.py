@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from wardhouse import schemas
 from wardhouse.functions.text import clean_text
+from wardhouse.jobs.loads import load_date
+from wardhouse.operators import scd2
 from wardhouse.plans import loads
 from wardhouse.session import scratch_root
 from wardhouse.sources.tables import Sources
@@ -67,14 +69,38 @@ def test_empty_day_loads_no_rows_and_reads_typed(spark, small):
 
 
 def test_bad_batch_is_rejected_before_any_write(spark, small):
-    wh = Warehouse(spark, scratch_root(spark, "test-bad"))
-    src = Sources.read(spark, small)
-    dupes = Sources(src.patients, src.payers, src.encounters, src.procedures)
-    loads.backfill_range(wh, dupes, S, S)
+    """Made-up damage: a wrong row in the stored fact holds the keys of the day to be loaded."""
+    wh, src = Warehouse(spark, scratch_root(spark, "test-bad")), Sources.read(spark, small)
+    loads.load_day(wh, src, S)
+    coming = src.encounters.where(F.to_date("STOP") == DAYS[1]).select(clean_text("id").alias("_id"))
+    wrong = wh.fact_encounter.read([S]).limit(1).drop("encounter_id").crossJoin(coming.select(F.col("_id").alias("encounter_id")))
+    wh.fact_encounter.write(wrong, [S])
     with pytest.raises(loads.DataQualityError):
-        from wardhouse.operators.checks import ensure_batch
-        fact = wh.fact_encounter.read([S])
-        ensure_batch(fact.unionByName(fact), schemas.REQUIRED["fact_encounter"], ["encounter_id"], "fact_encounter")
+        loads.load_day(wh, src, DAYS[1])
+    assert wh.fact_encounter.committed_dates() == wh.daily_encounter.committed_dates() == [S]
+
+
+def test_dimensions_are_stored_as_changes(day_by_day, set_based):
+    for wh in (day_by_day, set_based):
+        table, last = wh.dim_patient, wh.dim_patient.read([DAYS[-1]]).drop("as_of")
+        for day in DAYS:
+            state = table.read([day]).drop("as_of")
+            assert sorted(map(tuple, state.collect())) == sorted(map(tuple, scd2.state_as_of(last, day).select(*state.columns).collect()))
+        changed = last.where(F.col("start_date").isin(DAYS)).count() + last.where(F.col("end_date").isin(DAYS)).count()
+        assert table.stored().count() == changed < table.read().count()
+        assert wh.dim_payer.stored([DAYS[1]]).count() == 0 < wh.dim_payer.read([DAYS[1]]).count()
+
+
+def test_daily_loads_as_written_equal_the_backfill(spark, small):
+    once, daily = (Warehouse(spark, scratch_root(spark, name)) for name in ("test-w1", "test-w2"))
+    loads.backfill_range(once, Sources.read(spark, small), DAYS[0], DAYS[1], as_written=True)
+    for day in DAYS[:2]:
+        load_date(spark, small, daily.root, day, "as_written")
+    for name in GOLD:
+        assert rows(once.table(name)) == rows(daily.table(name))
+    with pytest.raises(loads.LoadRefused, match="rules"):
+        load_date(spark, small, daily.root, DAYS[2])
+    assert daily.bronze_patients.committed_dates() == DAYS[:2]
 
 
 def test_resume_after_interruption_equals_uninterrupted(spark, small, set_based):
