@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 import os
 
 import pytest
@@ -87,6 +88,34 @@ def test_calls_that_share_an_id_all_stay(spark):
         *[(2, 2, None, None, "unasked", None, "r6")] * 2, (None, 2, "a", None, "unasked", None, "r7")], key=repr)
 
 
+def test_results_answer_the_last_call_before_them(spark):
+    """Against a plain walk through random logs in which results are missing, early or doubled."""
+    rnd = random.Random(5)
+    calls, results, want = [], [], []
+    for conv in range(60):
+        waiting = {}
+        for turn in range(rnd.randrange(12)):
+            key = rnd.choice("ab")
+            if rnd.random() < 0.5:
+                calls.append((conv, turn, key, None, "say", json.dumps({"text": f"t{turn}"})))
+                want.append([conv, turn, key, f"t{turn}", None])
+                waiting[key] = want[-1]
+            else:
+                results.append((conv, turn, key, f"r{turn}"))
+                call = waiting.pop(key, None)
+                if call:
+                    call[4] = f"r{turn}"
+                else:
+                    want.append([conv, turn, key, None, f"r{turn}"])
+    got = []
+    for r in link_tool_calls(
+            spark.createDataFrame(calls, "conv_id long, turn long, call_id string, after string, name string, arguments string"),
+            spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), TOOLS).collect():
+        m = json.loads(r.message)
+        got.append([r.conv_id, r.turn, r.call_id, (m["arguments"] or {}).get("text"), m["result"]])
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_long_chain_of_calls(spark):
     calls = [(1, k, f"c{k}", f"c{k - 1}" if k else None, "say", '{"text":"a"}') for k in range(70)]
     got = link_tool_calls(spark.createDataFrame(calls, "conv_id long, turn long, call_id string, after string, name string, arguments string"),

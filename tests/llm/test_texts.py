@@ -74,6 +74,18 @@ def test_packing_covers_every_token_once(docs, tokenizer):
     assert sum(map(packing.padding, sequences.values())) < 0.02 * sum(map(len, ids))
 
 
+def test_most_cuts_keep_sentences_whole(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    encoder = packing.load_encoder("byte_bpe_50k", None)
+    texts = [encoder.encode(r.text or "") for r in spark.read.parquet(f"{folder}/documents.parquet").select("text").collect()]
+    ids = np.concatenate([np.append(t, packing.END) for t in texts]).astype(np.int64)
+    doc_ends = np.cumsum([len(t) + 1 for t in texts])
+    sentence_ends = np.flatnonzero(encoder.ends_sentence[ids]) + 1
+    cuts = packing.pack_stream(ids, doc_ends, sentence_ends)
+    assert np.isin(cuts, [*sentence_ends, *doc_ends]).mean() > 0.75
+    assert sum(map(packing.padding, np.diff([0, *cuts]).tolist())) < 0.012 * len(ids)
+
+
 def test_cuts_are_the_cheapest():
     rnd = random.Random(5)
     for _ in range(60):

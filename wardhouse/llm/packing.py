@@ -26,7 +26,7 @@ from wardhouse.llm.token_counts import WORDS
 LENGTH = 1024
 END = 0  # id after each document
 STEP = 32  # inside a sentence, a cut may fall after every so many tokens
-SENTENCE_PENALTY, INSIDE_PENALTY = 2, 8  # in tokens of padding
+SENTENCE_PENALTY, INSIDE_PENALTY = 2, 32  # in tokens of padding
 SEGMENT = 1 << 19  # tokens that are packed at a time
 _SEQUENCES_BITS = 40  # a sequence id is the task's number, then the sequence's
 

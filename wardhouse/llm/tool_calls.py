@@ -93,6 +93,17 @@ def _used_calls(asked: DataFrame) -> DataFrame:
         "used", F.last("there", ignorenulls=True).over(so_far)).where("k is not null").select(*CALL, "k", "used")
 
 
+def _answers(asked: DataFrame, results: DataFrame) -> DataFrame:
+    """The results with both ids and the number k of the call that each answers: the last call of
+    its id up to its turn, unless a result between them did so already; then k is null."""
+    merged = results.where("conv_id is not null and call_id is not null").groupBy(*CALL, "turn", "content").agg(
+        F.count(F.lit(1)).alias("answers"), F.lit(1).alias("place"))
+    events = merged.unionByName(asked.select(*CALL, "turn", "k", F.lit(0).alias("place")), allowMissingColumns=True)
+    before = Window.partitionBy(*CALL).orderBy("turn", "place", "k", "content")
+    return events.withColumn("k", F.lag("k").over(before)).where("place = 1").select(
+        *CALL, "k", F.col("turn").alias("answer_turn"), "answers", "content", F.lit(True).alias("answered"))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping[str, Parameter]]) -> DataFrame:
     """One row for each call, and for each result of a call that isn't there.
 
@@ -104,12 +115,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Ma
     canonical JSON: keys sorted, no white space.
 
     Identical calls or results count as one, and problems says "repeated". Where others share
-    an id, the first call by turn gets the first result, the second call the second result,
-    and so on; a result that is missing moves the later ones of its id. Rows without a
-    conversation or call id can't be linked, and each stays as a row of its own."""
+    an id, a result answers the last call of its id before it, so a missing result moves no
+    other. A second result of one call is unasked. Rows without a conversation or call id can't
+    be linked, and each stays as a row of its own."""
     asked = _numbered(calls, ["after", "name", "arguments"]).withColumn("asked", F.lit(True)).checkpoint()
-    answered = _numbered(results, ["content"]).select(
-        *CALL, "k", F.col("turn").alias("answer_turn"), F.col("n").alias("answers"), "content", F.lit(True).alias("answered"))
+    answered = _answers(asked, results)
     one = lambda name, k: F.when(F.col(name).isNotNull(), F.struct(F.col(name).alias("id"), k.alias("k")))
     depths = call_depths(asked.join(_used_calls(asked), [*CALL, "k"], "left").select(
         "conv_id", one("call_id", F.col("k")).alias("call_id"), one("after", F.coalesce("used", F.lit(1))).alias("after"))).select(
