@@ -1,9 +1,12 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardhouse.operators import scd2
-from wardhouse.plans.loads import _states
+from wardhouse.schemas import D, struct
+from wardhouse.session import scratch_root
+from wardhouse.sources.warehouse import HistoryTable
 
 D1, D2, D3 = dt.date(2022, 1, 1), dt.date(2022, 1, 2), dt.date(2022, 1, 3)
 ATTRS = ["key", "name", "city"]
@@ -75,7 +78,9 @@ def test_one_active_version_and_no_overlap(spark, small):
 def test_states_per_day_match_state_as_of(spark):
     rows = [(D1, "k", "n", "A"), (D2, "k", "n", "B"), (D3, "k", "n", "A")]
     hist = apply(spark, rows)
-    states = _states(hist, [D1, D2, D3])
+    table = HistoryTable(spark, scratch_root(spark, "test-states"), T.StructType([*hist.schema.fields, *struct(("as_of", D)).fields]), "as_of")
+    table.write_changes(hist, [D1, D2, D3])
+    states = table.read()
     for d in (D1, D2, D3):
         got = versions(states.where(F.col("as_of") == d).drop("as_of"))
         assert got == versions(scd2.state_as_of(hist, d))
