@@ -149,6 +149,19 @@ def test_passages_are_cut_out(spark, docs):
     assert decontamination.contamination(docs([(1, "a")]), items.where("false")).first().contaminated is False
 
 
+@pytest.mark.parametrize("block_words", [10**6, 3])
+def test_columns_of_any_name_pass_through(spark, docs, block_words):
+    names = ["_digest", "_stays", "_row", "digest", "check", "best", "doc", "row", "spans", "n_words", "stays", "items", "block"]
+    table = docs([(1, "one two three x y"), (2, "one two three x y"), (3, "four five six seven")]).withColumns(
+        {n: F.concat(F.lit(n), "doc_id") for n in names})
+    items = spark.createDataFrame([(1, "x y"), (2, "v w"), (3, "t u")], "item_id long, text string")
+    for kept, ids in [(exact_dedup.drop_copies(table), [1, 3]), (jaccard_join.keep_one_of_each(table), [1, 3]),
+                      (decontamination.remove_items(table, items, block_words=block_words), [1, 2, 3])]:
+        rows = kept.collect()
+        assert kept.columns == table.columns and sorted(r.doc_id for r in rows) == ids
+        assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_cuts_do_not_depend_on_the_number_of_blocks(spark, docs):
     word = [f"w{k}" for k in range(40)]
     items = spark.createDataFrame([(1, " ".join(word[:14])), (2, " ".join(word[8:22])), (3, " ".join(word[25:39]))], "item_id long, text string")

@@ -32,6 +32,17 @@ def test_archives_give_back_what_was_written(spark):
                     None if r.payload is None else bytes(r.payload)) for r in got], key=key) == sorted(want, key=key)
 
 
+def test_archives_are_cut_by_bytes(spark):
+    rnd = random.Random(3)
+    pages = [(k, "u", "".join(rnd.choices("abcdefghij", k=rnd.choice([0, 50, 3000])))) for k in range(900)] + [(999, "u", "é" * 2_000_000)]
+    path = scratch_root(spark, "warc-test")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), path, archive_bytes=100_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("length").collect()]
+    assert len(sizes) > 3 and max(sizes) <= 100_000 + len(warc.SEPARATOR)
+    got = {int(r.page_id): (bytes(r.payload).decode(), r.problem) for r in warc.read_archives(spark, path).collect()}
+    assert got == {k: (html, None) for k, _, html in pages}
+
+
 def test_archives_of_no_pages(spark):
     path = scratch_root(spark, "warc-test")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
@@ -44,6 +55,7 @@ def test_damaged_records_are_named():
     assert warc.parse_record(good.replace(b"body", b"bodi"))["problem"] == "payload digest"
     assert warc.parse_record(good[:-5] + good[-4:])["problem"] == "content length"
     assert warc.parse_record(good.replace(b"WARC-Date", b"X-Date"))["problem"] == "missing warc-date"
+    assert warc.parse_record(good.replace(b"utf-8\r\nContent-Length: 4", b"utf-8\r\nContent-Length: x"))["problem"] == "HTTP content length"
     assert warc.parse_record(b"")["problem"]
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.common import arrow_type, staged, text_bytes, text_rows
+from wardhouse.session import scratch_root
 
 WINDOW = 10
 BLOCK_WORDS = 200_000  # words of items in one automaton; more items are handled in further passes
@@ -154,21 +156,30 @@ class ItemAutomaton:
         return [(a, b) for a, b in spans], items
 
 
-def automata(items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW,
-             block_words: int = BLOCK_WORDS) -> Iterator[ItemAutomaton]:
-    """Automata over all items, in blocks of about `block_words` words, so that each has a
-    bounded size. Null texts and texts without words have no windows."""
-    block, n = [], 0
-    rows = items.where(F.col(text).isNotNull()).select(F.col(item_id).alias("item"), text_bytes(text))
-    for r in rows.toLocalIterator():
-        words = words_of(bytes(r["text"]))
-        block.append((r["item"], words))
-        n += len(words)
-        if n >= block_words:
-            yield ItemAutomaton(block, window)
-            block, n = [], 0
-    if n:
-        yield ItemAutomaton(block, window)
+@lru_cache(maxsize=1)
+def _automaton(items: tuple[tuple[object, bytes], ...], window: int) -> ItemAutomaton:
+    """Built by the tasks, once in each worker process."""
+    return ItemAutomaton([(item, words_of(text)) for item, text in items], window)
+
+
+def item_blocks(items: DataFrame, item_id: str = "item_id", text: str = "text", block_words: int = BLOCK_WORDS) -> list[DataFrame]:
+    """The items (id and text), dealt by hash into blocks of about `block_words` words, so that
+    an automaton has a bounded size. Null texts have no windows."""
+    spark = items.sparkSession
+    rows = items.where(F.col(text).isNotNull()).select(F.col(item_id).alias("item"), F.col(text).alias("text")).distinct()
+    words = rows.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
+    n = -(-words // block_words)
+    if n <= 1:
+        return [rows]
+    path = scratch_root(spark, "benchmark-blocks")
+    numbered = rows.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(n)).cast("int"))
+    numbered.repartition("block").write.partitionBy("block").parquet(path)
+    dealt = spark.read.schema(numbered.schema).parquet(path)
+    return [dealt.where(F.col("block") == k).select("item", "text") for k in range(n)]
+
+
+def _content(block: DataFrame) -> tuple[tuple[object, bytes], ...]:
+    return tuple((r["item"], bytes(r["text"])) for r in block.select("item", text_bytes()).collect())
 
 
 SPANS = "array<struct<start:int,end:int>>"
@@ -185,15 +196,17 @@ def _joined(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """docs with a number for each row, _row, in a table of its own so that the numbers last."""
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "decontamination-rows")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows of docs as `doc`, each with a number `row`, in a table of its own so that the
+    numbers last."""
+    return staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "decontamination-rows")
 
 
-def _search(rows: DataFrame, blocks: Sequence[ItemAutomaton]) -> DataFrame:
+def _search(rows: DataFrame, blocks: Sequence[DataFrame], window: int) -> DataFrame:
     """The first column of `rows`, n_words, spans and items (see find_items). The second column is
     the text as bytes. Several blocks take a pass each, merged by the first column, which must
-    then be unique."""
+    then be unique. Each pass is written before the next block is read: Spark's driver holds the
+    items of one block at a time."""
     key = rows.columns[0]
     kind, name = arrow_type(rows, key)
     schema = f"{key} {name}, n_words long, spans {SPANS}, items array<string>"
@@ -205,8 +218,9 @@ def _search(rows: DataFrame, blocks: Sequence[ItemAutomaton]) -> DataFrame:
              pa.array([[{"start": a, "end": b} for a, b in x[2]] for x in found], span_type),
              pa.array([sorted(x[3]) for x in found], pa.list_(pa.string()))], [key, "n_words", "spans", "items"])
 
-    def search(automaton: ItemAutomaton):
+    def search(items: tuple[tuple[object, bytes], ...]):
         def run(batches):
+            automaton = _automaton(items, window)
             for ids, texts in text_rows(batches):
                 split = [words_of(t or b"") for t in texts]
                 yield frame([(i, len(w), a, map(str, b)) for i, w, (a, b) in zip(ids, split, map(automaton.search, split))])
@@ -217,14 +231,15 @@ def _search(rows: DataFrame, blocks: Sequence[ItemAutomaton]) -> DataFrame:
             yield frame([(r[key], r["n_words"], _joined((x["start"], x["end"]) for part in r["spans"] for x in part),
                           {x for part in r["items"] for x in part}) for r in batch.to_pylist()])
 
-    found, *others = [rows.mapInArrow(search(a), schema) for a in blocks]
-    if others:
-        for more in others:
-            found = found.union(more.where(F.size("items") > 0))
-        found = found.groupBy(key).agg(
-            F.first("n_words").alias("n_words"), F.collect_list("spans").alias("spans"),
-            F.collect_list("items").alias("items")).mapInArrow(merge, schema)
-    return found
+    if len(blocks) == 1:
+        return rows.mapInArrow(search(_content(blocks[0])), schema)
+    path = scratch_root(rows.sparkSession, "decontamination-hits")
+    for k, block in enumerate(blocks):
+        hits = rows.mapInArrow(search(_content(block)), schema)
+        (hits.where(F.size("items") > 0) if k else hits).write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(schema).parquet(path).groupBy(key).agg(
+        F.first("n_words").alias("n_words"), F.collect_list("spans").alias("spans"),
+        F.collect_list("items").alias("items")).mapInArrow(merge, schema)
 
 
 def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
@@ -235,11 +250,11 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     Null and empty texts have no words. Items that don't fit into one automaton take further
     passes over the documents, whose results are merged row by row."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_bytes(text))
-    blocks = list(automata(items, window=window, block_words=block_words)) or [ItemAutomaton([], window)]
+    blocks = item_blocks(items, block_words=block_words)
     if len(blocks) == 1:
-        return _search(rows, blocks)
-    rows = numbered(rows)
-    return rows.select("_row", "doc_id").join(_search(rows.select("_row", "text"), blocks), "_row").drop("_row")
+        return _search(rows, blocks, window)
+    rows = _numbered(rows)
+    return rows.select("row", "doc.doc_id").join(_search(rows.select("row", "doc.text"), blocks, window), "row").drop("row")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -280,8 +295,9 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_co
         batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
         return batch.filter(pa.array(keep, pa.bool_()))
 
-    def search(automaton: ItemAutomaton):
+    def search(known: tuple[tuple[object, bytes], ...]):
         def run(batches):
+            automaton = _automaton(known, window)
             for batch in batches:
                 split = [words_of((t or "").encode("utf-8")) for t in batch.column(text).to_pylist()]
                 yield cleaned(batch, [(len(w), automaton.search(w)[0]) for w in split])
@@ -289,17 +305,16 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_co
 
     def cut(batches):
         for batch in batches:
-            spans = [[(x["start"], x["end"]) for x in row] for row in batch.column("_spans").to_pylist()]
-            yield cleaned(batch.select(schema.names), list(zip(batch.column("_n_words").to_pylist(), spans)))
+            spans = [[(x["start"], x["end"]) for x in row] for row in batch.column("spans").to_pylist()]
+            yield cleaned(pa.RecordBatch.from_struct_array(batch.column("doc")), list(zip(batch.column("n_words").to_pylist(), spans)))
 
-    blocks = list(automata(items, window=window, block_words=block_words))
+    blocks = item_blocks(items, block_words=block_words)
     if len(blocks) == 1:
-        docs = docs.mapInArrow(search(blocks[0]), schema)
-    elif blocks:
-        rows = numbered(docs)
-        found = _search(rows.select("_row", text_bytes(text)), blocks).select(
-            "_row", F.col("n_words").alias("_n_words"), F.col("spans").alias("_spans"))
-        docs = rows.join(found, "_row").mapInArrow(cut, schema)
+        docs = docs.mapInArrow(search(_content(blocks[0])), schema)
+    else:
+        rows = _numbered(docs)
+        found = _search(rows.select("row", F.col("doc")[text].cast("binary").alias("text")), blocks, window)
+        docs = rows.join(found.select("row", "n_words", "spans"), "row").mapInArrow(cut, schema)
     if n_chars in docs.columns:
         docs = docs.withColumn(n_chars, F.char_length(text).cast(schema[n_chars].dataType))
     return docs

@@ -81,8 +81,8 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """One row of `docs` for each distinct text, with all its columns: the longest original
     text, then the smallest id. Of rows that repeat both, any one stays."""
     body = normalized(F.col(text))
-    key = ["_digest", "_check", "_best"]
-    stays = _best_copies(docs, doc_id, text).select(*(F.col(k[1:]).alias(k) for k in key))
-    rows = docs.withColumns({"_digest": F.sha2(body, 256), "_check": _check(body), "_best": _candidate(F.col(text), F.col(doc_id).cast("long"))})
+    key = ["digest", "check", "best"]
+    rows = docs.select(F.struct("*").alias("doc"), F.sha2(body, 256).alias("digest"), _check(body),
+                       _candidate(F.col(text), F.col(doc_id).cast("long")).alias("best"))
     # The join has dealt the rows by this key, so what repeats is dropped where it lies.
-    return rows.join(stays, key, "left_semi").dropDuplicates(key).select(docs.columns)
+    return rows.join(_best_copies(docs, doc_id, text), key, "left_semi").dropDuplicates(key).select("doc.*")

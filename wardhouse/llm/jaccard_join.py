@@ -227,5 +227,6 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     """The document with the smallest id of every component, with all its columns. Documents
     without an id are compared with nothing and all stay."""
     groups = similar_groups(docs, words, percent, doc_id)
-    stays = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_stays"))
-    return docs.join(stays, F.col(doc_id) == F.col("_stays"), "left_semi").union(docs.where(F.col(doc_id).isNull()))
+    stays = groups.where("doc_id = component_id").select("doc_id")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).cast("long").alias("doc_id"))
+    return rows.join(stays, "doc_id", "left_semi").select("doc.*").union(docs.where(F.col(doc_id).isNull()))

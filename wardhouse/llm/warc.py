@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from wardhouse.llm.common import sampled
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 SEPARATOR = "P*M\x18\0\0\0\0"  # a skippable frame without content
 DICTIONARY_BYTES, DICTIONARY_SAMPLES, SAMPLE_BYTES = 64_000, 500, 16_000
-RECORDS_PER_ARCHIVE = 10_000
+ARCHIVE_BYTES = 64_000_000  # compressed; an archive is read back as one value
 REVISIT_FROM = 1000  # bytes of payload from which a repeated payload is not stored again
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -54,8 +55,10 @@ def record(page_id: str | None, url: str | None, payload: bytes, size: int, dige
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Write one record for each page to the new folder `path`.
+def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write one record for each page to the new folder `path`, in archives of at most
+    `archive_bytes`, unless a single record is larger.
 
     The payload is the page in UTF-8; null counts as empty. Of equal payloads of at least
     REVISIT_FROM bytes only that of the largest id is stored, the other records refer to it;
@@ -79,20 +82,25 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     def frames(batches):
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(dict_data=known, write_checksum=True, write_content_size=True)
-        n = 0
+        first = dictionary_frame(dictionary)
+        archive, place, size = -1, 0, archive_bytes
         for batch in batches:
-            out: list[bytes] = []
+            out: list[tuple[bytes, int, int]] = []
             for name, address, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
-                if n % RECORDS_PER_ARCHIVE == 0:  # the writer starts a new archive here
-                    out.append(dictionary_frame(dictionary))
-                    n += 1
                 digest = hashlib.sha1(payload).hexdigest()
-                out.append(compressor.compress(record(name, address, payload, len(payload), digest, refers_to, date)))
-                n += 1
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
+                frame = compressor.compress(record(name, address, payload, len(payload), digest, refers_to, date))
+                if size + len(SEPARATOR) + len(frame) > archive_bytes:
+                    archive, place, size = archive + 1, 0, len(first)
+                    out.append((first, archive, place))
+                place, size = place + 1, size + len(SEPARATOR) + len(frame)
+                out.append((frame, archive, place))
+            yield pa.RecordBatch.from_pylist([dict(zip(("frame", "archive", "place"), x)) for x in out], pa.schema(
+                [("frame", pa.binary()), ("archive", pa.int32()), ("place", pa.int32())]))
 
-    planned.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.option(
-        "lineSep", SEPARATOR).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    # Sorted, so that each archive is written in one go and begins with its dictionary.
+    planned.mapInArrow(frames, "frame binary, archive int, place int").select(
+        F.col("frame").cast("string").alias("frame"), "archive", "place").sortWithinPartitions("archive", "place").select(
+        "frame", "archive").write.partitionBy("archive").option("lineSep", SEPARATOR).text(path)
 
 
 def frame_end(data: memoryview, at: int) -> int:
@@ -142,7 +150,10 @@ def parse_record(raw: bytes) -> dict:
     if fields["content-length"] != str(len(block)) or rest[-4:] != b"\r\n\r\n":
         return out | {"problem": "content length"}
     http, _, payload = block.partition(b"\r\n\r\n")
-    sizes = [int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
+    stated = [x.split(b":", 1)[1].strip() for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
+    if not all(re.fullmatch(rb"[0-9]{1,18}", x) for x in stated):
+        return out | {"problem": "HTTP content length"}
+    sizes = [int(x) for x in stated]
     out |= {"payload_bytes": sizes[0] if sizes else len(payload)}
     if out["record_type"] == "revisit":
         return out | {"problem": None if out["refers_to"] else "revisit of nothing"}
