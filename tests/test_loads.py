@@ -80,6 +80,20 @@ def test_bad_batch_is_rejected_before_any_write(spark, small):
     assert wh.fact_encounter.committed_dates() == wh.daily_encounter.committed_dates() == [S]
 
 
+def test_missing_required_values_keep_a_write_invisible(spark):
+    table = Warehouse(spark, scratch_root(spark, "test-null")).fact_procedure
+    row = {"encounter_id": "e", "code": "c", "dim_patient_key": 1, "date": S}  # made up
+    empty = {f.name: None for f in table.schema.fields}
+    good, bad = (spark.createDataFrame([{**empty, **row, "code": code}], table.schema) for code in ("c", None))
+    required = schemas.REQUIRED["fact_procedure"]
+    with pytest.raises(loads.DataQualityError, match="'code': 1"):
+        table.write(good.union(bad), [S], required)
+    assert table.committed_dates() == [] and table.read().count() == 0
+    table.write(good.where("false"), [DAYS[1]], required)
+    table.write(good, [S], required, lambda written: written.collect())
+    assert table.committed_dates() == DAYS[:2] and table.read().count() == 1
+
+
 def test_dimensions_are_stored_as_changes(day_by_day, set_based):
     for wh in (day_by_day, set_based):
         table, last = wh.dim_patient, wh.dim_patient.read([DAYS[-1]]).drop("as_of")

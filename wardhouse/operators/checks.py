@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.pit import active
@@ -47,28 +47,23 @@ def rows_on_day(table: DataFrame, date_col: str, day) -> DataFrame:
     return table.where(F.col(date_col) == F.lit(as_date(day))).agg(F.count(F.lit(1)).alias("rows_on_day"))
 
 
-def ensure_no_nulls(df: DataFrame, cols: Sequence[str], table_name: str) -> None:
+def null_counts(cols: Sequence[str]) -> list[Column]:
+    """Aggregates that count the NULLs of each column, to be observed while rows are written."""
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in cols]
+
+
+def ensure_no_nulls(counts: Mapping[str, int], table_name: str) -> None:
     """Raise DataQualityError when a required column holds NULL."""
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    bad = {c: row[c] for c in cols if row[c]}
+    bad = {c: n for c, n in counts.items() if n}
     if bad:
         raise DataQualityError(f"{table_name}: NULL in required columns {bad}")
 
 
-def ensure_batch(df: DataFrame, required: Sequence[str], keys: Sequence[str], table_name: str,
-                 loaded: DataFrame | None = None) -> None:
-    """Required-column and key checks of a batch in one pass, plus a semi join against
-    already loaded rows when there are any. Raises DataQualityError."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.struct(*keys)).alias("_keys"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in required],
-    ).first()
-    bad = {c: row[c] for c in required if row[c]}
-    if bad:
-        raise DataQualityError(f"{table_name}: NULL in required columns {bad}")
-    if row["_rows"] != row["_keys"]:
-        dup = repeated_keys(df, keys).limit(5).collect()
+def ensure_new_keys(df: DataFrame, keys: Sequence[str], table_name: str, loaded: DataFrame | None = None) -> None:
+    """Raise DataQualityError when rows of a batch share a key, or hold one of a row that is
+    loaded already."""
+    dup = repeated_keys(df, keys).limit(5).collect()
+    if dup:
         raise DataQualityError(f"{table_name}: repeated key values {[tuple(r) for r in dup]}")
     if loaded is not None:
         clash = keys_already_loaded(df, loaded, keys).select(*keys).limit(5).collect()

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from wardhouse import schemas
 from wardhouse.functions.temporal import as_date, date_range
 from wardhouse.operators import scd2
-from wardhouse.operators.checks import DataQualityError, LoadRefused, ensure_batch, ensure_no_nulls
+from wardhouse.operators.checks import DataQualityError, LoadRefused, ensure_new_keys
 from wardhouse.plans import bronze, dims, facts, mart, silver
 from wardhouse.sources.tables import Sources
 from wardhouse.sources.warehouse import Warehouse
@@ -116,8 +116,7 @@ def load_dimension(wh: Warehouse, spec: dims.DimSpec, days: list[dt.date], as_wr
     apply = scd2.scd2_append_only if as_written else scd2.scd2_apply
     history = apply(kept, spec.natural_key, spec.attrs, spec.surrogate, LOAD_DATE, prior)
     history = dims.order_columns(history, spec).persist()
-    ensure_no_nulls(history, [spec.natural_key, spec.surrogate] + list(spec.required), spec.name)
-    table.write_changes(history, days)
+    table.write_changes(history, days, [spec.natural_key, spec.surrogate, *spec.required])
     skipped = skipped_rows.select(LOAD_DATE, F.col(spec.natural_key).alias("natural_key"), "reason")
     wh.table(f"{spec.name}_skipped").write(skipped, days)
     kept.unpersist()
@@ -140,23 +139,29 @@ def _earlier(wh: Warehouse, name: str, days: list[dt.date]) -> DataFrame | None:
     return table.read(other) if other else None
 
 
+def _write_facts(wh: Warehouse, name: str, rows: DataFrame, days: list[dt.date], among_days: bool) -> None:
+    """Write the rows without a `reason` as facts and the others to the quarantine, whose rows
+    are there by the time the facts become visible."""
+    def check(written: DataFrame) -> None:
+        ensure_new_keys(written, schemas.KEYS[name], name, None if among_days else _earlier(wh, name, days))
+        wh.table(f"{name}_quarantine").write(rows.where(F.col("reason").isNotNull()), days)
+
+    wh.table(name).write(rows.where(F.col("reason").isNull()), days, schemas.REQUIRED[name], check)
+
+
 def load_encounter_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, dim_payer: DataFrame,
                          days: list[dt.date], replace: bool = False, among_days: bool = False,
                          as_written: bool = False) -> None:
-    """Load the encounter fact for `days`: quarantine orphans, check required columns and keys,
-    then write. Keys are also compared with the other loaded dates, unless `among_days`. A
-    refused or failed load writes nothing."""
+    """Load the encounter fact for `days` and quarantine orphans. Required columns and keys are
+    checked before the rows become visible, keys also against the other loaded dates, unless
+    `among_days`. Of a refused or failed load nothing is seen."""
     s, e = days[0], days[-1]
     if not replace:
         guard_day_loaded(wh, "fact_encounter", days)
     candidates = facts.encounter_candidates(src.encounters, s, e, as_written).where(F.col("date").isin(days))
     rows = facts.encounter_fact_rows(candidates, dim_patient, dim_payer, s, e)
     rows = rows.withColumn("reason", facts.encounter_orphan_reason()).persist()
-    fact = rows.where(F.col("reason").isNull())
-    ensure_batch(fact, schemas.REQUIRED["fact_encounter"], schemas.KEYS["fact_encounter"], "fact_encounter",
-                 None if among_days else _earlier(wh, "fact_encounter", days))
-    wh.fact_encounter_quarantine.write(rows.where(F.col("reason").isNotNull()), days)
-    wh.fact_encounter.write(fact, days)
+    _write_facts(wh, "fact_encounter", rows, days, among_days)
     rows.unpersist()
 
 
@@ -169,11 +174,7 @@ def load_procedure_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, da
     candidates = facts.procedure_candidates(src.procedures, s, e, as_written).where(F.col("date").isin(days))
     rows = facts.procedure_fact_rows(candidates, dim_patient, s, e)
     rows = rows.withColumn("reason", facts.procedure_reject_reason()).persist()
-    fact = rows.where(F.col("reason").isNull())
-    ensure_batch(fact, schemas.REQUIRED["fact_procedure"], schemas.KEYS["fact_procedure"], "fact_procedure",
-                 None if among_days else _earlier(wh, "fact_procedure", days))
-    wh.fact_procedure_quarantine.write(rows.where(F.col("reason").isNotNull()), days)
-    wh.fact_procedure.write(fact, days)
+    _write_facts(wh, "fact_procedure", rows, days, among_days)
     rows.unpersist()
 
 
@@ -191,10 +192,9 @@ def load_facts(wh: Warehouse, src: Sources, dim_patient: DataFrame, dim_payer: D
 def load_mart(wh: Warehouse, days: list[dt.date], replace: bool = False, as_written: bool = False) -> None:
     if not replace:
         guard_day_loaded(wh, "daily_encounter", days)
-    daily = mart.daily_encounter(wh.fact_encounter.read(days), wh.fact_procedure.read(days), fan_out=as_written).persist()
-    ensure_batch(daily, schemas.REQUIRED["daily_encounter"], schemas.KEYS["daily_encounter"], "daily_encounter")
-    wh.daily_encounter.write(daily, days)
-    daily.unpersist()
+    daily = mart.daily_encounter(wh.fact_encounter.read(days), wh.fact_procedure.read(days), fan_out=as_written)
+    wh.daily_encounter.write(daily, days, schemas.REQUIRED["daily_encounter"],
+                             lambda written: ensure_new_keys(written, schemas.KEYS["daily_encounter"], "daily_encounter"))
 
 
 # --- whole loads -------------------------------------------------------------------------

@@ -19,14 +19,15 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardhouse import schemas
 from wardhouse.functions.temporal import as_date
+from wardhouse.operators.checks import ensure_no_nulls, null_counts
 from wardhouse.operators.latest import latest_versions
 from wardhouse.sources import fs
 
@@ -87,9 +88,13 @@ class DatedTable:
         value = d if self.part_type == "int" else d.isoformat()
         return f"{self.root}/{self.date_col}={value}/{WRITE_ID}={wid}"
 
-    def write(self, df: DataFrame, dates: Iterable) -> str:
+    def write(self, df: DataFrame, dates: Iterable, required: Sequence[str] = (),
+              check: Callable[[DataFrame], None] | None = None) -> str:
         """Write the rows of `dates` (df carries date_col) as one new version of each date,
-        then commit it. Dates without rows are committed too and read back empty."""
+        then commit it. Dates without rows are committed too and read back empty.
+
+        NULLs in `required` columns are counted while the rows are written, and `check` is given
+        the written rows. If either raises, the write is not committed and stays invisible."""
         dates = sorted({self._norm(d) for d in dates})
         wid = new_write_id()
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields if f.name != self.date_col]
@@ -97,7 +102,15 @@ class DatedTable:
         out = out.where(F.col(self.date_col).isin(dates))
         # Rebalance by date: adaptive execution merges small outputs into few files and
         # splits a large date over several tasks, so file sizes follow the data.
-        out.hint("rebalance", self.date_col).write.mode("append").partitionBy(self.date_col, WRITE_ID).parquet(self.root)
+        out = out.hint("rebalance", self.date_col)
+        nulls = Observation()
+        if required:
+            out = out.observe(nulls, *null_counts(required))
+        out.write.mode("append").partitionBy(self.date_col, WRITE_ID).parquet(self.root)
+        if required:
+            ensure_no_nulls(nulls.get, self.root.rpartition("/")[2])
+        if check:
+            check(self._rows({d: wid for d in dates}))
         self._commit(dates, wid)
         return wid
 
@@ -125,7 +138,11 @@ class DatedTable:
         """Committed rows of the given dates (all committed dates by default)."""
         ptr = self.pointers()
         wanted = ptr if dates is None else {d: ptr[d] for d in (self._norm(x) for x in dates) if d in ptr}
-        leaves = [self._leaf(d, w) for d, w in sorted(wanted.items())]
+        return self._rows(wanted)
+
+    def _rows(self, writes: dict) -> DataFrame:
+        """What the given write of each date holds."""
+        leaves = [self._leaf(d, w) for d, w in sorted(writes.items())]
         leaves = [p for p in leaves if fs.exists(self.spark, p)]
         if not leaves:
             return self.spark.createDataFrame([], self._full_schema()).select(*schemas.names(self.schema))
@@ -158,12 +175,12 @@ class HistoryTable(DatedTable):
     def stored(self, dates: Iterable | None = None) -> DataFrame:
         return DatedTable.read(self, dates)
 
-    def write_changes(self, history: DataFrame, days: list[dt.date]) -> None:
+    def write_changes(self, history: DataFrame, days: list[dt.date], required: Sequence[str] = ()) -> None:
         """Store what the versions of `history` that begin or end on `days` changed."""
         date, kept = self.date_col, [f.name for f in self.schema.fields if f.name not in (self.date_col, "end_date", "is_active")]
         opened = F.struct(F.col("start_date").alias(date), F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("is_active"))
         closed = F.struct(F.col("end_date").alias(date), "end_date", "is_active")
-        self.write(history.select(*kept, F.inline(F.array(opened, closed))).where(F.col(date).isin(days)), days)
+        self.write(history.select(*kept, F.inline(F.array(opened, closed))).where(F.col(date).isin(days)), days, required)
 
     def read(self, dates: Iterable | None = None) -> DataFrame:
         loaded = self.committed_dates()
