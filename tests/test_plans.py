@@ -1,8 +1,15 @@
 """Physical-plan properties: pushed filters, no Python evaluation, no all-pairs joins."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from wardhouse.jobs import dimensions, facts, reports
-from wardhouse.plans import bronze
-from wardhouse.sources.tables import read_table
+from wardhouse.jobs.loads import new_warehouse
+from wardhouse.operators.latest import latest_versions_touching
+from wardhouse.plans import audit, bronze, erasure, loads
+from wardhouse.sources.tables import Sources, read_table
+from wardhouse.sources.warehouse import DatedTable
 
 
 def plan(df) -> str:
@@ -26,3 +33,33 @@ def test_core_plans_have_no_python_or_cartesian(spark, small):
 def test_projection_is_pruned_at_the_scan(spark, small):
     df = reports.procedure_code_daily(spark, small)
     assert "ReadSchema" in plan(df)
+
+
+def stages_of_jobs(spark, name, action):
+    """How many stages each Spark job of `action` has."""
+    spark.sparkContext.setJobGroup(name, name)
+    action()
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    return [len(tracker.getJobInfo(job).stageIds) for job in sorted(tracker.getJobIdsForGroup(name))]
+
+
+def test_rows_are_landed_and_cleaned_without_a_shuffle(spark, small):
+    wh, days = new_warehouse(spark, "landed"), [dt.date(2022, 1, 1), dt.date(2022, 1, 2)]
+
+    def land():
+        loads.land_bronze(wh, Sources.read(spark, small), days)
+        loads.land_silver(wh, days)
+
+    assert set(stages_of_jobs(spark, "land", land)) == {1}
+    assert wh.silver_encounters.read().count() == wh.bronze_encounters.read().count() > 0
+
+
+def test_only_repeated_keys_are_compared(spark):
+    rows = spark.range(2000).selectExpr("id", "0 AS at", "id < 1900 AS here", "'text' AS text").union(
+        spark.createDataFrame([(5, 1, False, "later"), (6, 0, True, "text"), (1950, 1, False, "later")], "id long, at int, here boolean, text string"))
+    latest = latest_versions_touching(rows, "id", "at", F.col("here"))
+    found = {r.id: r.text for r in latest.collect()}
+    assert len(found) == 1900 and latest.count() == 1900 and found[5] == "later" and found[6] == "text"
+    single = plan(latest).split("SortAggregate")[0]
+    assert "BroadcastHashJoin" in single and "LeftAnti" in single
