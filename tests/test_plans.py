@@ -63,3 +63,8 @@ def test_only_repeated_keys_are_compared(spark):
     assert len(found) == 1900 and latest.count() == 1900 and found[5] == "later" and found[6] == "text"
     single = plan(latest).split("SortAggregate")[0]
     assert "BroadcastHashJoin" in single and "LeftAnti" in single
+
+
+def test_stale_dates_leave_texts_unread(spark, small):
+    p = plan(loads.stale_dates(Sources.read(spark, small), "2022-01-01", "2022-01-12"))
+    assert "ReadSchema" in p and "DESCRIPTION" not in p
