@@ -68,3 +68,12 @@ def test_only_repeated_keys_are_compared(spark):
 def test_stale_dates_leave_texts_unread(spark, small):
     p = plan(loads.stale_dates(Sources.read(spark, small), "2022-01-01", "2022-01-12"))
     assert "ReadSchema" in p and "DESCRIPTION" not in p
+
+
+def test_audit_shuffles_fingerprints_only(spark):
+    rows = spark.createDataFrame([(dt.date(2022, 1, 1), "a", None), (dt.date(2022, 1, 1), None, "a")], "date date, x string, y string")
+    other = rows.where("x IS NULL").union(rows.where("x IS NULL"))
+    found = audit.row_differences(rows, other, "date")
+    exchanges = [line for line in plan(found).splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any(" x#" in line or "(x#" in line for line in exchanges)
+    assert tuple(found.first())[1:] == (2, 2, 1, 1)

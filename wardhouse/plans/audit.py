@@ -60,13 +60,18 @@ def reconcile_mart(wh: Warehouse, start, end) -> DataFrame:
 def row_differences(expected: DataFrame, stored: DataFrame, date_col: str) -> DataFrame:
     """Per date: expected and stored rows, and how many of each have no equal on the other side.
 
-    Rows are compared in all columns, NULL equal to NULL; a row stored twice matches once."""
+    Rows are compared in all columns, NULL equal to NULL; a row stored twice matches once. Only
+    their 128-bit fingerprints are brought together."""
     sides = [df.select(*expected.columns, F.lit(e).alias("_expected"), F.lit(s).alias("_stored"))
              for df, e, s in ((expected, 1, 0), (stored, 0, 1))]
-    rows = sides[0].unionByName(sides[1]).groupBy(*expected.columns).agg(
+    columns = expected.columns
+    # Hashes skip NULLs, so which columns are NULL counts too.
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
+    rows = sides[0].unionByName(sides[1]).groupBy(
+        F.col(date_col).alias("date"), F.xxhash64(nulls, *columns).alias("_a"), F.xxhash64(*reversed(columns), nulls).alias("_b")).agg(
         F.sum("_expected").alias("_expected"), F.sum("_stored").alias("_stored"))
     surplus = F.col("_expected") - F.col("_stored")
-    return rows.groupBy(F.col(date_col).alias("date")).agg(
+    return rows.groupBy("date").agg(
         F.sum("_expected").alias("expected_rows"), F.sum("_stored").alias("stored_rows"),
         F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"), F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"))
 
@@ -76,6 +81,8 @@ def audit_warehouse(wh: Warehouse, src: Sources, start, end) -> DataFrame:
     extra or altered against a fresh computation from the raw extracts. Dimension versions are
     dated by their start, and taken from the latest stored state."""
     fresh = gold.build_gold(src, start, end)
+    for facts in (fresh.fact_encounter, fresh.fact_procedure):  # the mart is made from them too
+        facts.persist()
     found = None
     for name in DATED + DIMENSIONS:
         table = wh.table(name)
