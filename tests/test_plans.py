@@ -77,3 +77,16 @@ def test_audit_shuffles_fingerprints_only(spark):
     exchanges = [line for line in plan(found).splitlines() if "hashpartitioning" in line]
     assert exchanges and not any(" x#" in line or "(x#" in line for line in exchanges)
     assert tuple(found.first())[1:] == (2, 2, 1, 1)
+
+
+def test_erasure_rewrites_tables_without_a_shuffle(spark, small, monkeypatch):
+    wh, days = new_warehouse(spark, "erased"), [dt.date(2022, 1, 1), dt.date(2022, 1, 2)]
+    loads.land_bronze(wh, Sources.read(spark, small), days)
+    wh.dim_patient.write(spark.createDataFrame([], wh.dim_patient.schema), days)
+    rows = wh.bronze_patients.read().count()
+    write, stages = DatedTable.write, []
+    monkeypatch.setattr(DatedTable, "write", lambda table, *args, **more: stages.append(
+        stages_of_jobs(spark, f"erase {table.root}", lambda: write(table, *args, **more))[-1]))
+    erasure.erase_patients(wh, wh.bronze_patients.read().agg(F.min("id").alias("patient_id")))
+    assert wh.bronze_patients.read().count() < rows
+    assert stages and set(stages) == {1}

@@ -35,8 +35,10 @@ def erase_patients(wh: Warehouse, patients: DataFrame) -> None:
     in superseded_folders() are deleted."""
     chosen = patients.select(clean_text("patient_id").alias("_chosen")).where("_chosen is not null").distinct().persist()
     states = wh.dim_patient.committed_dates()
+    chosen.count()  # Once their size is known, joins with few patients leave the tables where they are.
     versions = wh.dim_patient.read(states[-1:]).join(chosen, F.col("patient_id") == F.col("_chosen"), "left_semi").select(
         F.col("dim_patient_key").alias("_version")).persist()
+    versions.count()
     same_version = F.col("dim_patient_key") == F.col("_version")
     facts = [wh.fact_encounter, wh.fact_procedure]
     touched = [dates_with(table, same_version, versions) for table in facts]
@@ -46,7 +48,7 @@ def erase_patients(wh: Warehouse, patients: DataFrame) -> None:
             *(table.read(days).join(versions, same_version, "left_anti") for table in facts)), days)
     for table, dates in zip(facts, touched):
         if dates:
-            table.write(table.read(dates).join(versions, same_version, "left_anti"), dates)
+            table.write(table.read(dates).join(versions, same_version, "left_anti"), dates, in_place=True)
     counted = sorted(set(touched[0]) & set(wh.payer_patients.committed_dates()))
     if counted:
         store_payer_patients(wh, counted)
@@ -54,6 +56,6 @@ def erase_patients(wh: Warehouse, patients: DataFrame) -> None:
         table, same_patient = wh.table(name), clean_text(column) == F.col("_chosen")
         dates = dates_with(table, same_patient, chosen)
         if dates:
-            table.write(table.stored(dates).join(chosen, same_patient, "left_anti"), dates)
+            table.write(table.stored(dates).join(chosen, same_patient, "left_anti"), dates, in_place=True)
     versions.unpersist()
     chosen.unpersist()
