@@ -7,7 +7,10 @@ import tempfile
 
 import pytest
 
+from wardhouse.jobs import loads
+from wardhouse.session import scratch_root
 from wardhouse.sources.csv_files import csv_records, read_csv
+from wardhouse.sources.tables import Sources
 
 
 def write(folder, name, rows, end):
@@ -49,3 +52,12 @@ def test_files_without_rows(spark):
     folder = tempfile.mkdtemp(prefix="wardhouse-csv-")
     write(folder, "a.csv", [["id", "b"]], "\n")
     assert read_csv(spark, folder).count() == 0
+
+
+def test_extracts_are_parsed_once_and_loaded_from_parquet(spark, small):
+    source = Sources.read(spark, small)
+    stored = source.stored(spark, scratch_root(spark, "extracts"))
+    for name in ("patients", "payers", "encounters", "procedures"):
+        before, after = getattr(source, name), getattr(stored, name)
+        assert before.schema == after.schema and before.exceptAll(after).isEmpty() and before.count() == after.count()
+    assert "stored" in loads.backfill_from_csv.__code__.co_names
