@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.temporal import as_date, day_of, in_days
 from wardhouse.functions.text import clean_text
+from wardhouse.operators.latest import repeated_hashes
 from wardhouse.plans.silver import silver_encounters, silver_procedures
 
 
@@ -24,15 +25,19 @@ def arrived_encounters(encounters: DataFrame, start, end) -> DataFrame:
     """Per date of [start, end], the encounters whose latest version then known stops on it, in
     silver form. An encounter whose stop date was changed later can be on two dates."""
     used = encounters.drop("ORGANIZATION")
-    touched = used.where(in_days("STOP", start, end)).select("id").distinct()
     others = [c for c in used.columns if c not in ("id", "loaded_at")]
-    versions = used.join(touched, "id", "left_semi").groupBy("id", "loaded_at").agg(
+    in_range, hashed = in_days("STOP", start, end), used.withColumn("_hash", F.xxhash64("id"))
+    repeated = repeated_hashes(used, F.xxhash64("id"), in_range)
+    # An encounter's only version is never replaced.
+    single = hashed.where(in_range & F.col("id").isNotNull()).join(repeated, "_hash", "left_anti").withColumn(
+        "date", day_of("STOP")).where(known_from() <= F.col("date"))
+    versions = hashed.join(repeated, "_hash", "left_semi").where("id is not null").groupBy("id", "loaded_at").agg(
         F.min(F.struct(*others)).alias("_row")).select("id", "loaded_at", "_row.*")
     replaced = F.lead(known_from()).over(Window.partitionBy("id").orderBy("loaded_at"))
     dated = versions.withColumns({"date": day_of("STOP"), "_known": known_from(), "_replaced": replaced})
-    current = dated.where(in_days("STOP", start, end) & (F.col("_known") <= F.col("date"))
+    current = dated.where(in_range & (F.col("_known") <= F.col("date"))
                           & (F.col("_replaced").isNull() | (F.col("_replaced") > F.col("date"))))
-    return silver_encounters(current, keep=["date"])
+    return silver_encounters(current, keep=["date"]).unionByName(silver_encounters(single, keep=["date"]))
 
 
 def arrived_procedures(procedures: DataFrame, start, end) -> DataFrame:
@@ -41,11 +46,12 @@ def arrived_procedures(procedures: DataFrame, start, end) -> DataFrame:
 
     Rows are counted per key and first date known, at most one count for each date of the
     range, so a key of very many rows stays small."""
-    keyed = procedures.withColumns({"_encounter": clean_text("ENCOUNTER"), "_code": F.col("CODE")})
-    keys = keyed.where(in_days("STOP", start, end)).select(
-        F.col("_encounter").alias("_e"), F.col("_code").alias("_c")).distinct()
-    same = F.col("_encounter").eqNullSafe(F.col("_e")) & F.col("_code").eqNullSafe(F.col("_c"))
-    rows = silver_procedures(keyed.join(keys, same, "left_semi").drop("_encounter", "_code").distinct())
+    key, in_range = F.xxhash64(clean_text("ENCOUNTER"), "CODE"), in_days("STOP", start, end)
+    hashed, repeated = procedures.withColumn("_hash", key), repeated_hashes(procedures, key, in_range)
+    # A key's only row clashes with none.
+    single = silver_procedures(hashed.where(in_range).join(repeated, "_hash", "left_anti")).withColumn(
+        "date", day_of("stop_time")).where(known_from() <= F.col("date"))
+    rows = silver_procedures(hashed.join(repeated, "_hash", "left_semi").drop("_hash").distinct())
     first = F.greatest(known_from(), F.lit(as_date(start)))
     per_date = rows.where(first <= F.lit(as_date(end))).groupBy("encounter_id", "code", first.alias("known")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -55,4 +61,4 @@ def arrived_procedures(procedures: DataFrame, start, end) -> DataFrame:
     seen = F.aggregate(F.filter("_counts", lambda c: c["known"] <= F.col("date")), F.lit(0).cast("long"),
                        lambda n, c: n + c["n"])
     return arrived.join(counts, ["encounter_id", "code"], "left").withColumn(
-        "key_clash", F.coalesce(seen > 1, F.lit(False))).drop("_counts")
+        "key_clash", F.coalesce(seen > 1, F.lit(False))).drop("_counts").unionByName(single.withColumn("key_clash", F.lit(False)))
