@@ -99,6 +99,15 @@ def test_signature_tree_links_large_groups():
     assert {i: v for i, v in enumerate(low)} == {i: v[2] for i, v in linked(texts, 4, 85).items()}
 
 
+def test_texts_that_share_only_a_passage_are_not_compared():
+    rnd = random.Random(4)
+    passage = " ".join(f"p{k}" for k in range(30))
+    texts = [f"{passage} {' '.join(f'u{rnd.randrange(10**6)}' for _ in range(20))}" for _ in range(3000)]
+    texts += [f"{texts[k]} end" for k in (5, 70, 70)]
+    groups = jaccard_join.related([jaccard_join.shingles(t.encode(), 4) for t in texts], 85)
+    assert [list(g) for g in groups] == [[5, 3000], [70, 3001, 3002]]
+
+
 def hits(text, items, window):
     """Word marks and items by trying every window at every place."""
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

@@ -4,7 +4,9 @@
    of all elements. Here elements of a single document come first. They match nothing, so a
    document that has enough of them is like no other, whatever passages it quotes. Of the
    others, those that share a first element form families.
-2. A signature tree finds the links inside a family. Very large families are cut into tiles.
+2. A family grows with the number of documents, though most of its members share little. So its
+   elements are counted once more, now all of them, which leaves small groups. A signature tree
+   finds the links inside each. Very large families are cut into tiles first.
 3. Links are joined to components.
 Documents with equal sets are represented by one of them throughout.
 """
@@ -143,12 +145,53 @@ def _shared_elements(unique: DataFrame, percent: int) -> DataFrame:
         "doc_id", "element", F.explode(F.array("size", F.col("size") + 1)).alias("sizes"))
 
 
+def related(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Numbers of the sets that may be similar to others, in groups; sets of different groups are
+    not similar. No set may be empty."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    need = sizes + -percent * sizes // 100 + 1  # as first_length
+    elements = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    while True:
+        times = np.bincount(elements)
+        alone = np.bincount(owner[times[elements] == 1], minlength=len(sets))
+        stays = (alone < need)[owner]
+        if stays.all():
+            break
+        # The others match nothing, and so their elements need not be counted either.
+        elements, owner = elements[stays], owner[stays]
+    order = np.lexsort((elements, times[elements], owner))
+    elements, owner = elements[order], owner[order]
+    first = np.arange(len(owner)) - np.searchsorted(owner, owner) < need[owner]
+    elements, owner = elements[first & (times[elements] > 1)], owner[first & (times[elements] > 1)]
+    if not len(owner):
+        return []
+    order = np.argsort(elements, kind="stable")
+    owner = owner[order]
+    _, starts, counts = np.unique(elements[order], return_index=True, return_counts=True)
+    group = np.arange(len(sets))
+    while True:
+        lower = group.copy()
+        np.minimum.at(lower, owner, np.repeat(np.minimum.reduceat(group[owner], starts), counts))
+        lower = lower[lower]
+        if (lower == group).all():
+            break
+        group = lower
+    members = np.unique(owner)
+    members = members[np.argsort(group[members], kind="stable")]
+    parts = np.split(members, np.flatnonzero(np.diff(group[members])) + 1)
+    return [p for p in parts if len(p) > 1]
+
+
 def _tile_links(docs: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (src, dst) inside each tile. tiles: family, tile, doc_id and label."""
     def link(rows: list[tuple]) -> list[tuple[int, int]]:
         rows = list({r[0]: r for r in rows}.values())
-        tree = SignatureTree([shingles(t, words) for _, _, t in rows], percent)
-        return [(rows[a][0], rows[b][0]) for a, b in tree.links([r[1] for r in rows])]
+        sets, found = [shingles(t, words) for _, _, t in rows], []
+        for part in related(sets, percent):
+            tree = SignatureTree([sets[k] for k in part], percent)
+            found += [(rows[part[a]][0], rows[part[b]][0]) for a, b in tree.links([rows[k][1] for k in part])]
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]):
         at, rows = None, []
