@@ -15,15 +15,6 @@ FAN_OUT = 8
 BITMAP_BYTES = 64_000_000  # of all bitmaps of a tree's sets together, at most
 
 
-def overlap(x: np.ndarray, y: np.ndarray) -> int:
-    """Number of common elements of two ascending arrays without repeats."""
-    if len(x) > len(y):
-        x, y = y, x
-    at = np.searchsorted(y, x)
-    at[at == len(y)] = 0
-    return int(np.count_nonzero(y[at] == x))
-
-
 class _Groups:
     """Union-find over the sets' numbers."""
 
@@ -48,13 +39,19 @@ class SignatureTree:
         # By their least element: similar sets mostly have the same one, and so lie close together.
         self.order = sorted(range(len(sets)), key=lambda k: (sets[k][0], len(sets[k])))
         self.sets = [sets[k] for k in self.order]
+        self.sizes = np.fromiter(map(len, self.sets), np.int64, len(self.sets))
         self.percent = percent
+        # All elements in a row, as numbers from 0, and where each set begins.
+        self.elements = np.unique(np.concatenate(self.sets), return_inverse=True)[1]
+        self.starts = np.concatenate(([0], np.cumsum(self.sizes)))
+        self.marks = np.zeros(int(self.elements.max()) + 1, np.uint8)  # one bit for each set of the marked leaf
+        self.marked = -1
         self.levels: list[tuple[np.ndarray, ...]] = []
         if len(sets) > FAN_OUT:
             self._build()
 
     def _build(self) -> None:
-        sizes = np.fromiter(map(len, self.sets), np.int64, len(self.sets))
+        sizes = self.sizes
         bits = 512
         while bits < 8 * sizes.max() and 2 * bits * len(self.sets) <= 8 * BITMAP_BYTES:
             bits *= 2
@@ -81,12 +78,25 @@ class SignatureTree:
         most = int(np.bitwise_count(maps[a] & maps[b]).sum(dtype=np.int64)) + min(spare[a], spare[b])
         return (100 + p) * min(most, high[a], high[b]) >= p * (low[a] + low[b])
 
-    def similar(self, i: int, j: int) -> bool:
-        x, y = self.sets[i], self.sets[j]
-        if 100 * min(len(x), len(y)) < self.percent * max(len(x), len(y)):
-            return False
-        both = overlap(x, y)
-        return 100 * both >= self.percent * (len(x) + len(y) - both)
+    def _leaf(self, leaf: int) -> range:
+        return range(leaf * FAN_OUT, min((leaf + 1) * FAN_OUT, len(self.sets)))
+
+    def similar(self, a: int, b: int) -> list[tuple[int, int]]:
+        """Pairs of similar sets, one of leaf `a` and one of leaf `b`."""
+        x, y = self._leaf(a), self._leaf(b)
+        if self.marked != a:
+            if self.marked >= 0:
+                old = self._leaf(self.marked)
+                self.marks[self.elements[self.starts[old.start]:self.starts[old.stop]]] = 0
+            for k in x:
+                self.marks[self.elements[self.starts[k]:self.starts[k + 1]]] |= np.uint8(1 << k - x.start)
+            self.marked = a
+        begin = self.starts[y.start]
+        marks = self.marks[self.elements[begin:self.starts[y.stop]]]
+        hits = np.unpackbits(marks[:, None], axis=1, count=len(x), bitorder="little")
+        both = np.add.reduceat(hits, self.starts[y.start:y.stop] - begin, axis=0, dtype=np.int64).T
+        sizes = self.sizes[x.start:x.stop, None] + self.sizes[None, y.start:y.stop]
+        return [(x.start + i, y.start + j) for i, j in np.argwhere((100 + self.percent) * both >= self.percent * sizes).tolist()]
 
     def links(self, known: Sequence = ()) -> list[tuple[int, int]]:
         """Links that connect all sets that any chain of similar pairs connects; pairs that are
@@ -113,11 +123,10 @@ class SignatureTree:
             return one
 
         def compare(a: int, b: int) -> None:
-            for i in range(a * FAN_OUT, min((a + 1) * FAN_OUT, len(self.sets))):
-                for j in range(max(i + 1, b * FAN_OUT), min((b + 1) * FAN_OUT, len(self.sets))):
-                    if groups.find(i) != groups.find(j) and self.similar(i, j):
-                        groups.union(i, j)
-                        found.append((self.order[i], self.order[j]))
+            for i, j in self.similar(a, b):
+                if groups.find(i) != groups.find(j):
+                    groups.union(i, j)
+                    found.append((self.order[i], self.order[j]))
 
         if not self.levels:
             compare(0, 0)
