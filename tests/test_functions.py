@@ -1,10 +1,11 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from wardhouse.functions import (
     clean_text, clean_text_first_only, decode_gender, decode_marital, duration_minutes, full_name, row_hash,
-    title_case, whole_days,
+    text, title_case, whole_days,
 )
 
 
@@ -66,3 +67,16 @@ def test_durations(spark):
     out = df.select(whole_days("s", "e").alias("d"), duration_minutes("s", "e").alias("m")).collect()
     assert [r.d for r in out] == [0, 2, 0, 0, 0, -1]
     assert [r.m for r in out][2:5] == [2, 2, 4]
+
+
+def test_kept_characters_are_listed_singly(spark):
+    """Ranges in a class make Java try one after the other for every character."""
+    assert not re.search(r"\w-\w", text.DISALLOWED_CHAR + text.FIRST_DISALLOWED)
+    values = [f"x{chr(n)}y" for n in range(1, 0x250)]
+    kept = "[^A-Za-z0-9 \t\r\n\f,.'\";:!?()_&%$#@]"
+    assert one_col(spark, values, clean_text) == [re.sub(kept, "", v) for v in values]
+
+
+def test_plain_words_are_capitalised_like_others(spark):
+    values = ["mARY", "Z", "", "mary\n", "mary ann", "élan", "o'NEIL", None]
+    assert one_col(spark, values, title_case) == ["Mary", "Z", "", "Mary\n", "Mary Ann", "Élan", "O'Neil", None]
