@@ -92,3 +92,11 @@ def test_numbering_follows_the_global_order(spark):
     for partitions in (None, 7):
         got = [r.n for r in keys.number_rows(df, ["g", "k"], "n", start=10, partitions=partitions).orderBy("g", "k").collect()]
         assert got == list(range(10, 5010))
+
+
+def test_ids_that_occur_once_stay_where_they_are(spark):
+    day = F.lit(dt.date(2022, 1, 1)).alias("load_date")
+    rows = spark.range(0, 400, 1, 4).select(day, F.concat(F.lit("p"), "id").alias("id"), F.expr("id div 100").alias("task"))
+    kept = scd2.prepare_snapshots(rows, "id", ["id", "task"], "load_date").rows
+    got = kept.select("task", F.spark_partition_id().alias("now")).collect()
+    assert len(got) == 400 and all(r.task == r.now for r in got)
