@@ -1,4 +1,5 @@
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,28 @@ def test_late_row_may_move_an_encounter_to_an_earlier_day(spark, small):
     assert moved not in {r.encounter_id for r in wh.fact_encounter.read([DAYS[1]]).collect()}
     loads.restate_late_days(wh, corrected, DAYS[1], DAYS[3])
     assert moved in {r.encounter_id for r in wh.fact_encounter.read([DAYS[1]]).collect()}
+
+
+def test_loads_run_side_by_side_and_commit_in_turn():
+    begun, done = threading.Event(), []
+
+    def first(turn):
+        assert begun.wait(30)
+        turn()
+        done.append("first")
+        return 1
+
+    def second(turn):
+        begun.set()
+        turn()
+        done.append("second")
+        return 2
+
+    def refused(turn):
+        turn()
+        raise loads.LoadRefused("second")
+
+    assert loads.in_turn(first, second) == [1, 2] and done == ["first", "second"]
+    with pytest.raises(loads.LoadRefused):
+        loads.in_turn(first, refused, second)
+    assert done == ["first", "second", "first"]
