@@ -54,6 +54,11 @@ def test_full_tries_give_the_same_counts(spark):
     assert phrases.mine_phrases(docs.where("false")).count() == 0
 
 
+def test_texts_are_gathered_by_language():
+    slices = [(["en", "fr"], [b"one", b"un"]), (["en", "de"], [b"two", None]), (["fr"], [b"deux"])]
+    assert list(phrases._gathered(iter(slices), 8)) == [{"en": [b"one", b"two"], "fr": [b"un"]}, {"fr": [b"deux"]}]
+
+
 def test_trie_bursts_and_spills():
     rnd = random.Random(2)
     trie, want = phrases.PhraseTrie(4, burst=8), Counter()

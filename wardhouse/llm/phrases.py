@@ -32,6 +32,7 @@ FILTER_BITS = 1 << 26  # 8 MB; more let fewer infrequent phrases of very large c
 BURST = 4096  # phrases in a container before it bursts
 TRIE_PHRASES = 1_000_000  # phrases that a task holds before subtrees leave
 TRIE_BYTES = 64 << 20  # bytes of words that a task holds
+GATHERED_BYTES = 4 << 20  # bytes of text that are counted at once
 _BLOCK = 32768  # bits of one bitmap of Spark's
 _BREAK = 0xFF  # between pieces; no byte of UTF-8
 _PIECES = bytes(c + 32 if 65 <= c <= 90 else _BREAK if c in b".,;:!?\x0a\x0b\x0c\x0d" else c for c in range(256))
@@ -89,13 +90,16 @@ class PhraseTrie:
     def _phrases(self, below: dict) -> Iterator[tuple[tuple[int, ...], int]]:
         return chain.from_iterable(map(self._phrases, below.values())) if type(below) is _Node else iter(below.items())
 
+    def _held(self, below: dict) -> int:
+        return sum(map(self._held, below.values())) if type(below) is _Node else len(below)
+
     def spill(self, keep: int = 0) -> Iterator[list[tuple[tuple[int, ...], int]]]:
         """Take whole subtrees out, the largest first, until at most `keep` phrases are left."""
         if self.length == 1:
             whole, self.root, self.size = self.root, {}, 0
             yield list(whole.items())
             return
-        for word, _ in sorted(((w, sum(1 for _ in self._phrases(b))) for w, b in self.root.items()), key=lambda s: -s[1]):
+        for word in sorted(self.root, key=lambda w: -self._held(self.root[w])) if keep else list(self.root):
             if self.size <= keep:
                 return
             subtree = list(self._phrases(self.root.pop(word)))
@@ -174,11 +178,27 @@ class _Counter:
 
     def _run(self, words: pa.Array, size: int, run: list[tuple[tuple[int, ...], int]]) -> pa.RecordBatch:
         phrases, counts = zip(*run)
-        phrase = pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in zip(*phrases)), " ")
+        numbers = np.fromiter(chain.from_iterable(phrases), np.int64, len(run) * size).reshape(-1, size)
+        phrase = pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in numbers.T), " ")
         columns = [pa.repeat(self.lang, len(run)), phrase, pa.repeat(pa.scalar(size, pa.int32()), len(run)), pa.array(counts, pa.int64())]
         return pa.record_batch(columns, ["lang", "phrase", "size", "n"]).take(pc.sort_indices(phrase))
 
 
+def _gathered(slices: Iterator[tuple[list[str], list[bytes]]], size: int) -> Iterator[dict[str, list[bytes]]]:
+    """The texts of each language, as soon as they have `size` bytes in all. The more are counted at
+    once, the fewer phrases reach the tries one by one."""
+    gathered, held = {}, 0
+    for langs, texts in slices:
+        for lang, text in zip(langs, texts):
+            if text:
+                gathered.setdefault(lang, []).append(text)
+                held += len(text)
+        if held >= size:
+            yield gathered
+            gathered, held = {}, 0
+    yield gathered
+
+
 def count_phrases(docs: DataFrame, shortest: int, longest: int, likely=None, phrases: int = TRIE_PHRASES,
                   text_size: int = TRIE_BYTES) -> DataFrame:
     """lang, phrase, size (in words) and n: how often each phrase of `shortest` to `longest` words
@@ -188,11 +208,11 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, likely=None, phr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, _Counter] = {}
         bits = np.frombuffer(likely.value, np.uint8) if likely is not None else None
-        for langs, texts in text_rows(batches):
-            for lang in dict.fromkeys(langs):
+        for gathered in _gathered(text_rows(batches), min(text_size, GATHERED_BYTES)):
+            for lang, texts in gathered.items():
                 if lang not in counters:
                     counters[lang] = _Counter(lang, shortest, longest, bits)
-                counters[lang].count([t for t, of in zip(texts, langs) if of == lang and t])
+                counters[lang].count(texts)
             if sum(c.size for c in counters.values()) > phrases:
                 for c in counters.values():
                     yield from c.runs(c.size // (2 * len(c.tries)))
