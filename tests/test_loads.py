@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from wardhouse import schemas
 from wardhouse.functions.text import clean_text
 from wardhouse.jobs.loads import load_date
-from wardhouse.operators import scd2
+from wardhouse.operators import checks, scd2
 from wardhouse.plans import loads
 from wardhouse.session import scratch_root
 from wardhouse.sources.tables import Sources
@@ -171,3 +171,15 @@ def test_loads_run_side_by_side_and_commit_in_turn():
     with pytest.raises(loads.LoadRefused):
         loads.in_turn(first, refused, second)
     assert done == ["first", "second", "first"]
+
+
+def test_keys_are_shuffled_only_if_hashes_repeat(spark, monkeypatch):
+    grouped, repeated = [], checks.repeated_keys
+    monkeypatch.setattr(checks, "repeated_keys", lambda df, keys: grouped.append(list(keys)) or repeated(df, keys))
+    batch = spark.createDataFrame([("a", "1"), ("a", None), (None, "a")], "id string, code string")
+    checks.ensure_new_keys(batch.where("id = 'a'"), ["id", "code"], "t", batch.where("id is null"))
+    assert grouped == [["_hash"]]
+    with pytest.raises(checks.DataQualityError, match="repeated"):
+        checks.ensure_new_keys(batch.union(batch.where("code is null")), ["id", "code"], "t")
+    with pytest.raises(checks.DataQualityError, match="already loaded"):
+        checks.ensure_new_keys(batch, ["id", "code"], "t", batch.where("code = '1'"))
