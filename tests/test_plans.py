@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardhouse.jobs import dimensions, facts, reports
 from wardhouse.jobs.loads import new_warehouse
 from wardhouse.operators.latest import latest_versions_touching
-from wardhouse.plans import audit, bronze, erasure, loads
+from wardhouse.plans import audit, bronze, erasure, gold, loads
 from wardhouse.sources.tables import Sources, read_table
 from wardhouse.sources.warehouse import DatedTable
 
@@ -90,3 +91,25 @@ def test_erasure_rewrites_tables_without_a_shuffle(spark, small, monkeypatch):
     erasure.erase_patients(wh, wh.bronze_patients.read().agg(F.min("id").alias("patient_id")))
     assert wh.bronze_patients.read().count() < rows
     assert stages and set(stages) == {1}
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Lets Spark take every table for one that is too large to be sent to all tasks."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_facts_stay_where_they_are_for_their_keys(spark, small, monkeypatch, large_tables):
+    wh, src, day = new_warehouse(spark, "in-place"), Sources.read(spark, small), dt.date(2022, 1, 1)
+    patient, payer = gold.build_dimensions(src, day, day)
+    write, plans = DatedTable.write, {}
+    monkeypatch.setattr(DatedTable, "write", lambda table, df, *args, **more: (
+        plans.update({table.root.rpartition("/")[2]: (plan(df), more.get("in_place"))}) if "/gold/" in table.root else None,
+        write(table, df, *args, **more)))
+    loads.load_facts(wh, src, patient, payer, [day])
+    for name in ("fact_encounter", "fact_procedure"):
+        p, in_place = plans[name]
+        assert in_place and "BroadcastHashJoin [patient_id" in p and "SortMergeJoin [patient_id" not in p
+    assert wh.fact_encounter.read().count() > 0

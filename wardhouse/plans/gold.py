@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wardhouse.operators.pit import for_lookups
 from wardhouse.plans import dims, facts, mart
 from wardhouse.sources.tables import Sources
 
@@ -34,11 +35,12 @@ def build_dimensions(sources: Sources, start, end, prior_patient: DataFrame | No
 
 
 def build_facts(sources: Sources, dim_patient: DataFrame, dim_payer: DataFrame, start, end) -> Gold:
+    patient_keys, payer_keys = for_lookups(dim_patient), for_lookups(dim_payer)
     enc_rows = facts.encounter_fact_rows(facts.encounter_candidates(sources.encounters, start, end),
-                                         dim_patient, dim_payer, start, end)
+                                         patient_keys, payer_keys, start, end)
     fact_enc, enc_q = facts.split_encounters(enc_rows)
     proc_rows = facts.procedure_fact_rows(facts.procedure_candidates(sources.procedures, start, end),
-                                          dim_patient, start, end)
+                                          patient_keys, start, end)
     fact_proc, proc_q = facts.split_procedures(proc_rows)
     daily = mart.daily_encounter(fact_enc, fact_proc)
     return Gold(dim_patient, dim_payer, fact_enc, fact_proc, daily, enc_q, proc_q)
