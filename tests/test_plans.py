@@ -113,3 +113,9 @@ def test_facts_stay_where_they_are_for_their_keys(spark, small, monkeypatch, lar
         p, in_place = plans[name]
         assert in_place and "BroadcastHashJoin [patient_id" in p and "SortMergeJoin [patient_id" not in p
     assert wh.fact_encounter.read().count() > 0
+
+
+def test_persisted_rows_lie_in_few_partitions(spark):
+    few = spark.range(100).groupBy(F.col("id") % 50).count().persist()
+    assert few.count() == 50 and few.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    few.unpersist()
