@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from wardhouse.jobs import dimensions, facts, reports
+from wardhouse.jobs import dimensions, facts, models, reports
 from wardhouse.jobs.loads import new_warehouse
 from wardhouse.operators.latest import latest_versions_touching
 from wardhouse.plans import audit, bronze, erasure, gold, loads
@@ -115,6 +115,11 @@ def test_facts_stay_where_they_are_for_their_keys(spark, small, monkeypatch, lar
     assert wh.fact_encounter.read().count() > 0
 
 
+def test_patient_ids_are_looked_up_without_moving_facts(spark, small, large_tables):
+    p = plan(models.patient_cost_profiles(spark, small))
+    assert "BroadcastHashJoin [dim_patient_key" in p and "SortMergeJoin [dim_patient_key" not in p
+
+
 def test_persisted_rows_lie_in_few_partitions(spark):
     few = spark.range(100).groupBy(F.col("id") % 50).count().persist()
     assert few.count() == 50 and few.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))

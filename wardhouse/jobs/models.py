@@ -20,7 +20,7 @@ from wardhouse.jobs.facts import gold_between
 from wardhouse.jobs.reports import latest_encounters, normalized_class
 from wardhouse.jobs.window import RUN_END, RUN_START
 from wardhouse.plans import dims
-from wardhouse.operators.pit import lookup_as_of
+from wardhouse.operators.pit import for_lookups, lookup_as_of
 from wardhouse.sources.tables import read_table
 
 SEED = 7
@@ -150,7 +150,7 @@ SEGMENT_FEATURES = ["encounters", "procedures", "claim_total", "patient_pay_tota
 def patient_cost_profiles(spark: SparkSession, folder: str, start=RUN_START, end=RUN_END) -> DataFrame:
     """Per patient over the window: volumes, money and care mix from the gold facts."""
     g = gold_between(spark, folder, start, end)
-    key_to_id = g.dim_patient.select("dim_patient_key", "patient_id")
+    key_to_id = for_lookups(g.dim_patient).select("dim_patient_key", "patient_id")
     enc = g.fact_encounter.join(key_to_id, "dim_patient_key").groupBy("patient_id").agg(
         F.count(F.lit(1)).cast("double").alias("encounters"),
         F.coalesce(F.sum("claim_amount"), F.lit(0)).cast("double").alias("claim_total"),
